@@ -1,0 +1,21 @@
+"""Broadcast decisions behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped whole to every task; past
+# it, the join is left to Spark's shuffle strategies (with adaptive skew
+# splitting), so a growing dictionary never overflows executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+
+    The count runs one small job over a dimension table; the cutoff keeps the
+    hash table of a broadcast join bounded whatever the data grows to.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
