@@ -12,7 +12,8 @@ TAG_PATTERN = r"<[^>]+>"
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 # One left-to-right pass over three alternatives, first match wins: a mention,
 # a character outside ASCII letters, digits, space and tab, and a URL.
-POST_NOISE_PATTERN = r"(?U)(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|(\w+://\S+)"
+# A URL's scheme is a run of letters, digits or underscores, Unicode included.
+POST_NOISE_PATTERN = r"(?U)(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|([\p{L}\p{N}_]+://\S+)"
 
 
 def _col(c) -> Column:

@@ -51,7 +51,7 @@ def _with_context(tokens, depth: int) -> F.Column:
 
 
 def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
-                       text_col: str = "clean_text") -> DataFrame:
+                       text_col: str = "clean_text", carry_cols=()) -> DataFrame:
     """Mean lexicon polarity per text, in [-1, 1], and its sign label.
 
     Tokens are lower-cased runs of ASCII letters. A word token has its
@@ -61,8 +61,9 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     """
     lex = broadcast_if_small(lexicon)
     tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
-    rows = posts.select(id_col, F.explode_outer(_with_context(tokens, 2)).alias("t"))
-    rows = rows.select(id_col, F.col("t.tok").alias("tok"), F.col("t.p1").alias("p1"),
+    carry = list(carry_cols)
+    rows = posts.select(id_col, *carry, F.explode_outer(_with_context(tokens, 2)).alias("t"))
+    rows = rows.select(id_col, *carry, F.col("t.tok").alias("tok"), F.col("t.p1").alias("p1"),
                        F.col("t.p2").alias("p2"))
     rows = (rows.join(_lookup(lex, "w"), F.col("tok") == F.col("w_token"), "left")
             .join(_lookup(lex, "a"), F.col("p1") == F.col("a_token"), "left")
@@ -75,10 +76,11 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     value = F.when(F.coalesce(boosted, F.lit(False)), value * (1 + F.col("a_weight"))).otherwise(value)
     value = F.when(negated, value * POLARITY_NEGATION).otherwise(value)
     value = F.when(F.col("w_kind") == "word", value)
-    scored = rows.groupBy(id_col).agg(F.avg(value).alias("_mean"))
+    scored = rows.groupBy(id_col).agg(F.avg(value).alias("_mean"),
+                                      *[F.any_value(c).alias(c) for c in carry])
     polarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
                                                 F.coalesce(F.col("_mean") / POLARITY_SCALE, F.lit(0.0))))
-    out = scored.select(id_col, polarity.alias("polarity"))
+    out = scored.select(id_col, *carry, polarity.alias("polarity"))
     return out.withColumn("label", polarity_to_label("polarity"))
 
 

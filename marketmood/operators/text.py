@@ -13,12 +13,13 @@ ANCHOR_LENGTH = 3
 
 def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFrame,
                   term_cols=("symbol", "company"), priority_col: str = "priority",
-                  label_col: str = "symbol") -> DataFrame:
+                  label_col: str = "symbol", carry_cols=()) -> DataFrame:
     """For each text, the dictionary entry of lowest priority whose terms occur
     in it as case-sensitive substrings, also inside longer words.
 
     Returns ``id_cols`` plus ``mentioned_<label_col>`` and
-    ``mentioned_priority``; texts with no match, or empty, give no row.
+    ``mentioned_priority`` (and ``mentioned_<c>`` for each of ``carry_cols``,
+    taken from the winning entry); texts with no match, or empty, give no row.
 
     Substring matches cannot be found by token equality, and testing every
     text against every term is quadratic. Instead every position of a text
@@ -30,6 +31,7 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
     terms = (dictionary
              .select(F.col(priority_col).alias("_prio"), F.col(label_col).alias("_label"),
+                     *[F.col(c).alias(f"_carry_{c}") for c in carry_cols],
                      F.explode(F.array(*[F.col(c) for c in term_cols])).alias("_term"))
              .filter(F.col("_term").isNotNull() & (F.length("_term") > 0))
              .withColumn("_tlen", F.length("_term"))
@@ -49,14 +51,17 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
                  .withColumn("_glen", F.lit(g)))
         candidates = grams if candidates is None else candidates.unionByName(grams)
     if candidates is None:
-        return texts.select(*ids).limit(0).withColumns(
+        empty = texts.select(*ids).limit(0).withColumns(
             {f"mentioned_{label_col}": F.lit(None).cast("string"),
              "mentioned_priority": F.lit(None).cast("int")})
+        return empty.withColumns({f"mentioned_{c}": F.lit(None).cast("string") for c in carry_cols})
     hits = (candidates.join(terms, ["_anchor", "_glen"])
             .filter(F.substring("_text", F.col("_pos"), F.col("_tlen")) == F.col("_term")))
-    best = hits.groupBy(*ids).agg(F.min(F.struct("_prio", "_label")).alias("_best"))
+    carried = [f"_carry_{c}" for c in carry_cols]
+    best = hits.groupBy(*ids).agg(F.min(F.struct("_prio", "_label", *carried)).alias("_best"))
     return best.select(*ids, F.col("_best._label").alias(f"mentioned_{label_col}"),
-                       F.col("_best._prio").cast("int").alias("mentioned_priority"))
+                       F.col("_best._prio").cast("int").alias("mentioned_priority"),
+                       *[F.col(f"_best._carry_{c}").alias(f"mentioned_{c}") for c in carry_cols])
 
 
 TOKEN_PATTERN = r"[#$]?[A-Za-z0-9]+"
