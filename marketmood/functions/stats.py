@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The vectorised helpers below run inside Python workers; shipping this module
 # by value means workers need only numpy and pandas, not this package.
@@ -83,7 +84,7 @@ def regularized_incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) ->
     return out
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_two_sided_p(r: pd.Series, n: pd.Series) -> pd.Series:
     rv = r.to_numpy(dtype=float, na_value=np.nan)
     nv = n.to_numpy(dtype=float, na_value=np.nan)
