@@ -108,3 +108,22 @@ def pearson_p_value(r, n) -> Column:
     Python step costs nothing.
     """
     return _t_two_sided_p(_col(r), _col(n).cast("double"))
+
+
+def softmax_probabilities(logits) -> Column:
+    """Softmax of a logits array, the top logit subtracted first so no exp overflows."""
+    lg = _col(logits)
+    top = F.array_max(lg)
+    ex = F.transform(lg, lambda x: F.exp(x - top))
+    total = F.aggregate(ex, F.lit(0.0), lambda acc, x: acc + x)
+    return F.transform(ex, lambda x: x / total)
+
+
+def label_probabilities(logits, labels) -> Column:
+    """A label-to-probability map from logits in the model's label order."""
+    return F.map_from_arrays(_col(labels), softmax_probabilities(logits))
+
+
+def softmax_confidence(logits) -> Column:
+    """The largest softmax probability: the model's confidence in its label."""
+    return F.array_max(softmax_probabilities(logits))
