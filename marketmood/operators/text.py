@@ -22,11 +22,12 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
     taken from the winning entry); texts with no match, or empty, give no row.
 
     Substring matches cannot be found by token equality, and testing every
-    text against every term is quadratic. Instead every position of a text
-    yields its three-character anchor, which is equi-joined to the anchors of
-    the terms (a broadcast hash join while the dictionary is small, a shuffle
-    join beyond), and each candidate is verified by comparing the full term at
-    that position. Work grows with text length, not with dictionary size.
+    text against every term is quadratic. Instead each distinct
+    three-character substring of a text (its anchors) is equi-joined to the
+    first three characters of the terms (a broadcast hash join while the
+    dictionary is small, a shuffle join beyond), and each candidate term is
+    confirmed by a substring search of the text. Work grows with text length
+    and true candidates, not with dictionary size.
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
     terms = (dictionary
@@ -34,8 +35,7 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
                      *[F.col(c).alias(f"_carry_{c}") for c in carry_cols],
                      F.explode(F.array(*[F.col(c) for c in term_cols])).alias("_term"))
              .filter(F.col("_term").isNotNull() & (F.length("_term") > 0))
-             .withColumn("_tlen", F.length("_term"))
-             .withColumn("_glen", F.least(F.col("_tlen"), F.lit(ANCHOR_LENGTH)))
+             .withColumn("_glen", F.least(F.length("_term"), F.lit(ANCHOR_LENGTH)))
              .withColumn("_anchor", F.substring("_term", 1, ANCHOR_LENGTH))
              .dropDuplicates(["_prio", "_label", "_term"]))
     gram_lengths = sorted(r[0] for r in terms.select("_glen").distinct().collect())
@@ -43,21 +43,23 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
     text = F.col(text_col)
     candidates = None
     for g in gram_lengths:
-        grams = (texts.select(*ids, text.alias("_text"))
-                 .filter(F.length("_text") >= g)
-                 .select(*ids, "_text",
-                         F.explode(F.sequence(F.lit(1), F.length("_text") - g + 1)).alias("_pos"))
-                 .withColumn("_anchor", F.substring("_text", F.col("_pos"), g))
-                 .withColumn("_glen", F.lit(g)))
-        candidates = grams if candidates is None else candidates.unionByName(grams)
+        starts = F.sequence(F.lit(1), F.length("_text") - g + 1)
+        grams = F.array_distinct(F.transform(starts, lambda p: F.substring(F.col("_text"), p, g)))
+        rows = (texts.select(*ids, text.alias("_text"))
+                .filter(F.length("_text") >= g)
+                .select(*ids, "_text", F.explode(grams).alias("_anchor"))
+                .withColumn("_glen", F.lit(g)))
+        candidates = rows if candidates is None else candidates.unionByName(rows)
+    carried = [f"_carry_{c}" for c in carry_cols]
     if candidates is None:
         empty = texts.select(*ids).limit(0).withColumns(
             {f"mentioned_{label_col}": F.lit(None).cast("string"),
              "mentioned_priority": F.lit(None).cast("int")})
         return empty.withColumns({f"mentioned_{c}": F.lit(None).cast("string") for c in carry_cols})
+    # Each distinct anchor of a text meets the terms starting with it; a
+    # candidate term is confirmed by a plain substring search of the text.
     hits = (candidates.join(terms, ["_anchor", "_glen"])
-            .filter(F.substring("_text", F.col("_pos"), F.col("_tlen")) == F.col("_term")))
-    carried = [f"_carry_{c}" for c in carry_cols]
+            .filter(F.instr(F.col("_text"), F.col("_term")) > 0))
     best = hits.groupBy(*ids).agg(F.min(F.struct("_prio", "_label", *carried)).alias("_best"))
     return best.select(*ids, F.col("_best._label").alias(f"mentioned_{label_col}"),
                        F.col("_best._prio").cast("int").alias("mentioned_priority"),

@@ -12,8 +12,12 @@ MICROPOST_COLUMNS = ["post_id", "query", "seq", "author", "text", "retweet_count
 
 
 def scan_forum_posts(posts: DataFrame) -> DataFrame:
-    """Forum submissions once each (a post fetched twice is an identical row)."""
-    return (posts.dropDuplicates(["id"])
+    """Forum submissions once each.
+
+    A post fetched twice is an identical row, so whole-row ``distinct`` is the
+    dedup: a hash aggregate on the row, combined map-side before the shuffle.
+    """
+    return (posts.select("id", "company", "title", "selftext", "score", "created_utc").distinct()
             .select("id", "company", "title",
                     F.coalesce(F.col("selftext"), F.lit("")).alias("text"),
                     F.col("score").alias("upvotes"),
@@ -21,5 +25,9 @@ def scan_forum_posts(posts: DataFrame) -> DataFrame:
 
 
 def scan_microposts(posts: DataFrame) -> DataFrame:
-    """Searched microposts once each, raw text untouched, ``seq`` ordering arrival."""
-    return posts.select(*MICROPOST_COLUMNS).dropDuplicates(["post_id"])
+    """Searched microposts once each, raw text untouched, ``seq`` ordering arrival.
+
+    Re-delivered rows are identical, so whole-row ``distinct`` removes them
+    with a map-side-combined hash aggregate.
+    """
+    return posts.select(*MICROPOST_COLUMNS).distinct()

@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all cores.
+
+    A large table arrives in many files and splits and is left alone. A file
+    written as a single row group scans as one partition, and every per-row
+    text step after it would run on one core; a round-robin repartition (one
+    cheap shuffle of a small input) fixes that.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
