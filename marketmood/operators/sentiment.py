@@ -63,12 +63,12 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     words = broadcast_if_small(lexicon.filter(F.col("kind") == "word"))
     tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
     carry = list(carry_cols)
-    # Only word tokens carry a value, so they are kept first (most tokens are
-    # not in the lexicon) and only those rows look up the two tokens before.
-    rows = posts.select(id_col, *carry, F.explode(_with_context(tokens, 2)).alias("t"))
+    # explode_outer keeps a text without tokens as one row, so every text
+    # reaches the aggregate from a single pass over the input.
+    rows = posts.select(id_col, *carry, F.explode_outer(_with_context(tokens, 2)).alias("t"))
     rows = rows.select(id_col, *carry, F.col("t.tok").alias("tok"), F.col("t.p1").alias("p1"),
                        F.col("t.p2").alias("p2"))
-    rows = (rows.join(_lookup(words, "w"), F.col("tok") == F.col("w_token"))
+    rows = (rows.join(_lookup(words, "w"), F.col("tok") == F.col("w_token"), "left")
             .join(_lookup(lex, "a"), F.col("p1") == F.col("a_token"), "left")
             .join(_lookup(lex, "b"), F.col("p2") == F.col("b_token"), "left"))
     boosted = F.coalesce(F.col("a_kind") == "booster", F.lit(False))
@@ -77,12 +77,9 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     value = F.col("w_weight")
     value = F.when(boosted, value * (1 + F.col("a_weight"))).otherwise(value)
     value = F.when(negated, value * POLARITY_NEGATION).otherwise(value)
-    valued = rows.select(id_col, *carry, value.alias("_v"))
-    # One value-less row per text keeps texts without any word (polarity 0).
     # Carried columns are constant per text, so they are grouping keys: the
     # aggregate stays a hash aggregate and combines each text map-side.
-    markers = posts.select(id_col, *carry, F.lit(None).cast("double").alias("_v"))
-    scored = valued.unionByName(markers).groupBy(id_col, *carry).agg(F.avg("_v").alias("_mean"))
+    scored = rows.groupBy(id_col, *carry).agg(F.avg(value).alias("_mean"))
     polarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
                                                 F.coalesce(F.col("_mean") / POLARITY_SCALE, F.lit(0.0))))
     out = scored.select(id_col, *carry, polarity.alias("polarity"))

@@ -98,23 +98,26 @@ def search_keywords(posts: DataFrame, companies: DataFrame, text_col: str = "tex
 
 
 def conditional_dedup(posts: DataFrame, group_cols=("query", "text"), order_col: str = "seq",
-                      keep_col: str = "retweet_count", id_col: str = "post_id") -> DataFrame:
+                      keep_col: str = "retweet_count", id_col: str = "post_id",
+                      carry_cols=()) -> DataFrame:
     """Drop a post only when it has no retweets and an earlier post (smaller
     ``order_col``) of its group carries the same raw text.
 
-    A group of copies can hold a large share of all posts, so no window or
-    join is keyed on it: the first post of each group comes from a
-    partially-aggregated ``min`` (combined map-side before the shuffle), and
-    posts with retweets pass by a plain filter. The two sets are disjoint
-    because the aggregated side only contributes firsts without retweets.
+    Returns the group columns, ``order_col``, ``id_col``, ``keep_col`` and
+    ``carry_cols`` of the kept posts. A group of copies can hold a large share
+    of all posts, so no window or join is keyed on it: the first post of each
+    group comes from a partially-aggregated ``min`` (combined map-side before
+    the shuffle), and posts with retweets pass by a plain filter. The two sets
+    are disjoint because the aggregated side only contributes firsts without
+    retweets.
     """
     groups = list(group_cols)
-    cols = posts.columns
-    with_retweets = posts.filter(F.col(keep_col) != 0)
+    carried = [c for c in carry_cols if c not in groups]
+    cols = groups + [order_col, id_col, keep_col] + carried
+    with_retweets = posts.filter(F.col(keep_col) != 0).select(*cols)
     firsts = (posts.groupBy(*groups)
-              .agg(F.min(F.struct(F.col(order_col), F.col(id_col),
-                                  *[F.col(c) for c in cols if c not in groups
-                                    and c not in (order_col, id_col)])).alias("_first"))
+              .agg(F.min(F.struct(F.col(order_col), F.col(id_col), F.col(keep_col),
+                                  *[F.col(c) for c in carried])).alias("_first"))
               .select(*groups, "_first.*")
               .filter(F.col(keep_col) == 0)
               .select(*cols))

@@ -88,7 +88,7 @@ def micropost_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labeled_kept_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts kept by the conditional dedup, each with its polarity label."""
-    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir))
+    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir), carry_cols=("created_at",))
     lexicon = read_table(spark, tables_dir, "lexicon")
     staged = kept.select("post_id", "query", "seq", "text", "created_at",
                          clean_post("text").alias("clean_text"))

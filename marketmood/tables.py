@@ -19,6 +19,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables whose rows carry long texts; per-row text work follows their scans.
+TEXT_TABLES = frozenset({"microposts", "company_news", "forum_posts", "api_responses", "saved_pages",
+                         "company_reports"})
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+    """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
+
+    Text tables are spread over all cores when they scan as too few partitions.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
