@@ -29,7 +29,13 @@ def pearson_r(x, y) -> Column:
     """
     x, y = _col(x), _col(y)
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return clip_unit(r)
+
+
+def clip_unit(r) -> Column:
+    """Clip rounding spill to [-1, 1]; NULL stays NULL (greatest and least skip NULLs)."""
+    r = _col(r)
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_count(x, y) -> Column:

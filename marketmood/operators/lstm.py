@@ -1,0 +1,209 @@
+"""A stacked-LSTM next-value regressor trained data-parallel on Spark.
+
+Architecture: LSTM(64, full sequence) -> LSTM(64, last state) -> Dense(32,
+linear) -> Dense(1, linear); squared error; Adam. Training runs in rounds:
+the current weights are shipped to every task, each partition runs one local
+epoch of mini-batch Adam over its own windows (a NumPy forward pass and
+back-propagation through time), and the new weights are averaged across
+partitions weighted by sample count (federated averaging). Windows stay on
+the executors; only the parameter vector (about 52,000 numbers) crosses to
+the driver each round.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _sig(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def init_params(n_features: int, hidden=(64, 64), dense: int = 32, seed: int = 42) -> dict:
+    """Glorot-uniform input and dense weights, orthogonal recurrent weights,
+    zero biases with the forget gate's bias at 1."""
+    rng = np.random.default_rng(seed)
+
+    def glorot(fan_in, fan_out):
+        lim = np.sqrt(6.0 / (fan_in + fan_out))
+        return rng.uniform(-lim, lim, size=(fan_in, fan_out))
+
+    def orth(n, m):
+        q, r = np.linalg.qr(rng.normal(size=(m, n)))
+        q = q * np.sign(np.diag(r))
+        return q.T[:n, :m]
+
+    p = {}
+    fan_in = n_features
+    for k, h in enumerate(hidden):
+        p[f"W{k}"] = glorot(fan_in, 4 * h)
+        p[f"U{k}"] = orth(h, 4 * h)
+        b = np.zeros(4 * h)
+        b[h:2 * h] = 1.0
+        p[f"b{k}"] = b
+        fan_in = h
+    p["D1"], p["e1"] = glorot(fan_in, dense), np.zeros(dense)
+    p["D2"], p["e2"] = glorot(dense, 1), np.zeros(1)
+    return p
+
+
+def _lstm_forward(x, W, U, b):
+    n, steps, _ = x.shape
+    h_size = U.shape[0]
+    h = np.zeros((n, h_size))
+    c = np.zeros((n, h_size))
+    hs = np.empty((n, steps, h_size))
+    cache = []
+    for t in range(steps):
+        z = x[:, t] @ W + h @ U + b
+        i, f = _sig(z[:, :h_size]), _sig(z[:, h_size:2 * h_size])
+        g, o = np.tanh(z[:, 2 * h_size:3 * h_size]), _sig(z[:, 3 * h_size:])
+        c_prev, h_prev = c, h
+        c = f * c_prev + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((h_prev, c_prev, i, f, g, o, tc))
+    return hs, cache
+
+
+def _lstm_backward(x, dhs, cache, W, U):
+    n, steps, _ = x.shape
+    h_size = U.shape[0]
+    dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros(4 * h_size)
+    dx = np.empty_like(x)
+    dh_next = np.zeros((n, h_size))
+    dc_next = np.zeros((n, h_size))
+    for t in reversed(range(steps)):
+        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f),
+                             dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
+        dc_next = dc * f
+        dW += x[:, t].T @ dz
+        dU += h_prev.T @ dz
+        db += dz.sum(axis=0)
+        dx[:, t] = dz @ W.T
+        dh_next = dz @ U.T
+    return dx, dW, dU, db
+
+
+def loss_and_grads(p: dict, x: np.ndarray, y: np.ndarray, layers: int = 2):
+    """Mean squared error of the batch and the gradient of every parameter."""
+    acts, caches = [x], []
+    for k in range(layers):
+        hs, cache = _lstm_forward(acts[-1], p[f"W{k}"], p[f"U{k}"], p[f"b{k}"])
+        acts.append(hs)
+        caches.append(cache)
+    last = acts[-1][:, -1]
+    d1 = last @ p["D1"] + p["e1"]
+    pred = (d1 @ p["D2"] + p["e2"])[:, 0]
+    err = pred - y
+    loss = float(np.mean(err * err))
+    g = {}
+    dy = (2.0 / len(y)) * err[:, None]
+    g["D2"], g["e2"] = d1.T @ dy, dy.sum(axis=0)
+    dd1 = dy @ p["D2"].T
+    g["D1"], g["e1"] = last.T @ dd1, dd1.sum(axis=0)
+    dhs = np.zeros_like(acts[-1])
+    dhs[:, -1] = dd1 @ p["D1"].T
+    for k in reversed(range(layers)):
+        dx, g[f"W{k}"], g[f"U{k}"], g[f"b{k}"] = _lstm_backward(
+            acts[k], dhs, caches[k], p[f"W{k}"], p[f"U{k}"])
+        dhs = dx
+    return loss, g
+
+
+def predict(p: dict, x: np.ndarray, layers: int = 2) -> np.ndarray:
+    h = x
+    for k in range(layers):
+        h, _ = _lstm_forward(h, p[f"W{k}"], p[f"U{k}"], p[f"b{k}"])
+    return ((h[:, -1] @ p["D1"] + p["e1"]) @ p["D2"] + p["e2"])[:, 0]
+
+
+def flatten(p: dict) -> np.ndarray:
+    return np.concatenate([p[k].ravel() for k in sorted(p)])
+
+
+def unflatten(vec: np.ndarray, like: dict) -> dict:
+    out, i = {}, 0
+    for k in sorted(like):
+        n = like[k].size
+        out[k] = vec[i:i + n].reshape(like[k].shape)
+        i += n
+    return out
+
+
+def local_epoch(p: dict, x: np.ndarray, y: np.ndarray, batch: int, lr: float, seed: int):
+    """One pass of mini-batch Adam over local samples; returns (params, loss sum)."""
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    m = {k: np.zeros_like(v) for k, v in p.items()}  # same dtype as the parameters
+    v = {k: np.zeros_like(v) for k, v in p.items()}
+    order = np.random.default_rng(seed).permutation(len(y))
+    total, step = 0.0, 0
+    for s in range(0, len(y), batch):
+        idx = order[s:s + batch]
+        loss, g = loss_and_grads(p, x[idx], y[idx])
+        total += loss * len(idx)
+        step += 1
+        for k in p:
+            m[k] = b1 * m[k] + (1 - b1) * g[k]
+            v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
+            mh = m[k] / (1 - b1 ** step)
+            vh = v[k] / (1 - b2 ** step)
+            p[k] = p[k] - lr * mh / (np.sqrt(vh) + eps)
+    return p, total
+
+
+def train_rounds(windows: DataFrame, rounds: int = 50, batch: int = 64, lr: float = 1e-3,
+                 seed: int = 42, hidden=(64, 64), dense: int = 32):
+    """Train over a DataFrame of ``window array<array<double>>`` and ``target double``.
+
+    Returns (parameters, history) where history lists (round, samples, mean loss).
+    """
+    first = windows.select(F.size("window").alias("t"), F.size(F.element_at("window", 1)).alias("k")).first()
+    if first is None:
+        return init_params(1, hidden, dense, seed), []
+    steps, n_features = int(first["t"]), int(first["k"])
+    params = init_params(n_features, hidden, dense, seed)
+    # Flat float arrays convert from Arrow to NumPy far faster than nested lists.
+    flat = windows.select(F.flatten("window").alias("w"), "target")
+    history = []
+    for r in range(rounds):
+        shipped = flatten(params)
+        template = {k: v.copy() for k, v in params.items()}
+
+        def train_partition(batches, shipped=shipped, template=template, r=r):
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames)
+            if pdf.empty:
+                return
+            x = np.vstack(pdf["w"].to_numpy()).astype(np.float32).reshape(len(pdf), steps, n_features)
+            y = pdf["target"].to_numpy(dtype=np.float32)
+            local = {k: v.astype(np.float32) for k, v in unflatten(shipped.copy(), template).items()}
+            part_seed = seed + 7919 * r + int(abs(hash(float(y.sum()))) % 100_000)
+            local, loss_sum = local_epoch(local, x, y, batch, lr, part_seed)
+            yield pd.DataFrame({"n": [len(y)], "loss_sum": [float(loss_sum)],
+                                "w": [flatten(local).astype(float).tolist()]})
+
+        parts = flat.mapInPandas(train_partition, "n bigint, loss_sum double, w array<double>")
+        averaged = (parts.select("n", "loss_sum", F.posexplode("w").alias("i", "v"))
+                    .groupBy("i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"),
+                                      F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum")))
+        rows = averaged.orderBy("i").collect()
+        params = unflatten(np.array([row["v"] for row in rows]), params)
+        n = int(rows[0]["n"])
+        history.append((r + 1, n, float(rows[0]["loss_sum"]) / n))
+    return params, history

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.functions.stats import pair_count, pearson_p_value, pearson_r
+from marketmood.functions.stats import clip_unit, pair_count, pearson_p_value, pearson_r
 from marketmood.operators.series import (carried_forward, interpolate_by_position,
                                          relative_change, series_window)
 from marketmood.plans.news import daily_label_sentiment, scan_labeled_news
@@ -93,8 +93,7 @@ def rolling_sentiment_correlation(spark: SparkSession, tables_dir: str, rows: in
     n = F.regr_count(y, x).over(frame)
     r = F.try_divide(F.regr_sxy(y, x).over(frame),
                      F.sqrt(F.regr_sxx(y, x).over(frame) * F.regr_syy(y, x).over(frame)))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return aligned.select("symbol", "date", F.when(n == rows, r).alias("r60"))
+    return aligned.select("symbol", "date", F.when(n == rows, clip_unit(r)).alias("r60"))
 
 
 def label_direction_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,9 +172,12 @@ CASE WHEN {r} IS NULL OR {n} < 3 THEN NULL
 END"""
 
 
+def _clip_sql(r: str) -> str:
+    return f"CASE WHEN ({r}) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END"
+
+
 def _r(x, y):
-    return (f"greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / "
-            f"nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)))")
+    return _clip_sql(f"regr_sxy({y}, {x}) / nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)")
 
 
 LABEL_PRICE_CORRELATION_SQL = f"""
@@ -217,9 +219,7 @@ ROLLING_SENTIMENT_CORRELATION_SQL = f"""
 WITH a AS ({ALIGNED_FEATURES_SQL})
 SELECT symbol, date,
        CASE WHEN regr_count(sentiment_filled, return_pct) OVER w = 60 THEN
-         greatest(-1.0, least(1.0, regr_sxy(sentiment_filled, return_pct) OVER w /
-           nullif(sqrt(regr_sxx(sentiment_filled, return_pct) OVER w
-                       * regr_syy(sentiment_filled, return_pct) OVER w), 0))) END AS r60
+         {_clip_sql("regr_sxy(sentiment_filled, return_pct) OVER w / nullif(sqrt(regr_sxx(sentiment_filled, return_pct) OVER w * regr_syy(sentiment_filled, return_pct) OVER w), 0)")} END AS r60
 FROM a
 WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
 """
