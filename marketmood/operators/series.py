@@ -1,10 +1,11 @@
 """Per-symbol time-series windows over daily rows.
 
-Every window here is partitioned by the series key (``symbol`` by default) and
-ordered by ``date``, and frames count rows, not calendar days: a missing
-trading day is simply skipped. Daily bars give a few hundred rows per symbol a
-year, so one symbol per task is cheap; all windows of one step share a single
-sort.
+Every daily-series window here is partitioned by the series key (``symbol``
+by default) and ordered by ``date``, and frames count rows, not calendar days:
+a missing trading day is simply skipped. Daily bars give a few hundred rows per
+symbol a year, so one symbol per task is cheap; all windows of one step share
+a single sort. Feeds of news items are not bounded by a calendar, so their
+positions come from ``positions_by_key``, which splits a hot key.
 """
 
 from __future__ import annotations
@@ -115,10 +116,60 @@ def sequence_windows(rows: DataFrame, features, target: str = "close", length: i
                     F.col(target).cast("double").alias("target")))
 
 
+# A key with at most this many rows is numbered by a plain window (one task
+# per key); a larger key is split over range partitions.
+TASK_ROWS = 5_000_000
+
+
+def positions_by_key(df: DataFrame, key="symbol", order=("seq", "news_id"), out: str = "position",
+                     partitions: int | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its key, in ``order``.
+
+    ``order`` must be a total order inside a key (end it with a unique
+    column). One aggregate over the keys finds the largest key first. When
+    it fits in one task (``task_rows``), a window partitioned by the key
+    numbers the rows. A larger key, such as one symbol holding a large share
+    of all rows, would not: then the rows are range-partitioned on (key,
+    order), so the hot key spans many partitions, and sorted inside each.
+    A row's position is then its index
+    inside its partition minus the index of its key's first row there, plus
+    the rows of that key in all earlier partitions. Those offsets come from a
+    small table with one row per (partition, key). The ranged rows are
+    checkpointed to the shared checkpoint folder, which fixes their partition
+    and order for both uses and cuts the lineage.
+    """
+    from marketmood.operators.sizing import broadcast_if_small
+    from marketmood.session import checkpoint_dir
+
+    spark = df.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
+    order = [order] if isinstance(order, str) else list(order)
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= task_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w) - 1)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    # monotonically_increasing_id is (partition index << 33) + index inside the partition.
+    ranged = (df.repartitionByRange(n, *keys, *order)
+              .sortWithinPartitions(*keys, *order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    part = F.shiftrightunsigned(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = ranged.withColumns({"_part": part, "_local": local})
+    per_part = ranged.groupBy("_part", *keys).agg(F.min("_local").alias("_first"),
+                                                  F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = ranged.join(broadcast_if_small(offsets.select("_part", *keys, "_first", "_before")),
+                         ["_part", *keys])
+    position = F.col("_before") + F.col("_local") - F.col("_first")
+    return joined.withColumn(out, position).drop("_mid", "_part", "_local", "_first", "_before")
+
+
 def positional_dates(df: DataFrame, start: str, key="symbol", order=("seq", "news_id"),
                      out: str = "positional_date") -> DataFrame:
     """Date the i-th row of each series (0-based, in ``order``) as start + i days."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(out, F.date_add(F.lit(start).cast("date"),
-                                         (F.row_number().over(w) - 1).cast("int")))
+    ranked = positions_by_key(df, key, order, "_i")
+    return ranked.withColumn(out, F.date_add(F.lit(start).cast("date"), F.col("_i").cast("int"))).drop("_i")

@@ -143,3 +143,28 @@ def test_micropost_polarity_rules(spark):
     assert math.isclose(got[4][0], -0.375)
     assert got[5] == (0.0, "neutral") and got[6] == (0.0, "neutral")
     assert math.isclose(got[7][0], -2.0 / 3 / 4) and got[7][1] == "negative"
+
+
+def test_positions_by_key_match_row_number_with_a_hot_key(spark):
+    # One key holds most rows and spans several range partitions; order ties
+    # on seq are broken by the unique id.
+    rng = random.Random(7)
+    rows = [("HOT" if rng.random() < 0.7 else f"K{rng.randrange(5)}", rng.randrange(50), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "symbol string, seq int, news_id int")
+    got = {r["news_id"]: r["position"]
+           for r in series.positions_by_key(df, "symbol", ("seq", "news_id"), partitions=7,
+                                                     task_rows=100).collect()}
+    want = {}
+    for sym in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == sym), key=lambda r: (r[1], r[2]))
+        want.update({r[2]: i for i, r in enumerate(ordered)})
+    assert got == want
+
+
+def test_positional_dates_start_plus_position(spark):
+    df = spark.createDataFrame([("A", 5, 1), ("A", 2, 2), ("B", 1, 3), ("A", 2, 0)],
+                               "symbol string, seq int, news_id int")
+    out = {r["news_id"]: r["positional_date"] for r in series.positional_dates(df, "2024-10-01").collect()}
+    assert out == {0: dt.date(2024, 10, 1), 2: dt.date(2024, 10, 2), 1: dt.date(2024, 10, 3),
+                   3: dt.date(2024, 10, 1)}
