@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.stats import clip_unit, pair_count, pearson_p_value, pearson_r
+from marketmood.operators.aggregates import summary_statistics
+from marketmood.operators.joins import align_to_calendar, join_daily_sentiment
 from marketmood.operators.series import (carried_forward, interpolate_by_position,
                                          relative_change, series_window)
 from marketmood.plans.news import daily_label_sentiment, scan_labeled_news
@@ -28,8 +30,7 @@ def aligned_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = price_features(spark, tables_dir)
     daily = daily_label_sentiment(spark, tables_dir).select(
         "symbol", "date", F.col("mean_score").alias("sentiment"))
-    joined = feats.join(daily, ["symbol", "date"], "left")
-    return interpolate_by_position(joined, "sentiment", "sentiment_filled")
+    return interpolate_by_position(align_to_calendar(feats, daily), "sentiment", "sentiment_filled")
 
 
 def aligned_label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,14 +42,8 @@ def aligned_label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of close and
     filled sentiment per symbol (quartiles interpolate linearly, as pandas does)."""
-    long = aligned_label_series(spark, tables_dir).unpivot(
-        ["symbol"], ["close", "sentiment_filled"], "series", "value")
-    v = F.col("value")
-    return long.groupBy("symbol", "series").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("q50"),
-        F.percentile(v, 0.75).alias("q75"), F.max(v).alias("max"))
+    return summary_statistics(aligned_label_series(spark, tables_dir), "symbol",
+                              ["close", "sentiment_filled"])
 
 
 def label_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +110,7 @@ def price_sentiment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labeled item joined to its symbol's price features on the same day."""
     feats = price_features(spark, tables_dir)
     labels = scan_labeled_news(spark, tables_dir).filter(F.col("date").isNotNull())
-    return labels.join(feats, ["symbol", "date"]).select(
+    return join_daily_sentiment(feats, labels).select(
         "label_id", "symbol", "date", "close", "moving_avg", "return_pct", "sentiment_score",
         "price_up")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.operators import models as ops
+from marketmood.operators.filters import drop_incomplete_rows
 from marketmood.plans.prices import price_features
 from marketmood.session import checkpoint_dir
 
@@ -19,8 +20,7 @@ SCALED_COLUMNS = ("close", "volume", "moving_avg", "return_pct")
 
 
 def complete_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = price_features(spark, tables_dir)
-    return feats.filter(F.greatest(*[F.col(c).isNull() for c in SCALED_COLUMNS]) == F.lit(False))
+    return drop_incomplete_rows(price_features(spark, tables_dir), SCALED_COLUMNS)
 
 
 def minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

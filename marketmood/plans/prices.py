@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.operators import series
+from marketmood.operators.reshape import long_to_wide
 from marketmood.sources.prices import ingest_price_bars as _ingest
 from marketmood.tables import read_table
 
@@ -57,12 +58,7 @@ def price_wide_panel(spark: SparkSession, tables_dir: str, symbols=DEFAULT_PANEL
     Built as conditional aggregation on date (partial aggregation before the
     shuffle); only the listed symbols are read past the filter.
     """
-    feats = price_features(spark, tables_dir).filter(F.col("symbol").isin(list(symbols)))
-    aggs = []
-    for s in symbols:
-        for field in ("close", "moving_avg", "return_pct"):
-            aggs.append(F.max(F.when(F.col("symbol") == s, F.col(field))).alias(f"{field}_{s}"))
-    return feats.groupBy("date").agg(*aggs)
+    return long_to_wide(price_features(spark, tables_dir), symbols, ("close", "moving_avg", "return_pct"))
 
 
 def sequence_windows(spark: SparkSession, tables_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmood.operators.joins import join_static_sentiment
 from marketmood.operators.sentiment import valence_scores
 from marketmood.operators.sizing import broadcast_if_small
 from marketmood.plans.prices import current_bars, features_from_bars
@@ -52,7 +53,7 @@ def report_static_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = latest_report_scores(spark, tables_dir).select(
         "symbol", "company", "report_id", F.col("compound").alias("report_sentiment"))
     bars = current_bars(spark, tables_dir).select("symbol", "date", "close")
-    return bars.join(broadcast_if_small(scores), "symbol").select(
+    return join_static_sentiment(bars, scores).select(
         "symbol", "company", "date", "close", "report_id", "report_sentiment")
 
 
@@ -60,5 +61,5 @@ def report_sentiment_features(spark: SparkSession, tables_dir: str) -> DataFrame
     """Price features with the company's four report valence parts on every row."""
     scores = latest_report_scores(spark, tables_dir).select("symbol", *VALENCE_PARTS)
     feats = features_from_bars(current_bars(spark, tables_dir))
-    return feats.join(broadcast_if_small(scores), "symbol").select(
+    return join_static_sentiment(feats, scores).select(
         "symbol", "date", "close", "volume", "moving_avg", "return_pct", "price_up", *VALENCE_PARTS)

@@ -10,6 +10,9 @@ from marketmood.functions.dates import iso_utc_text, utc_day
 from marketmood.functions.text import clean_post
 from marketmood.operators import sentiment
 from marketmood.operators import text as ops
+from marketmood.operators.aggregates import sentiment_shares
+from marketmood.operators.filters import filter_recent
+from marketmood.operators.reshape import union_by_name
 from marketmood.sources import social as src
 from marketmood.tables import read_table
 
@@ -42,8 +45,7 @@ def forum_recent_top_posts(spark: SparkSession, tables_dir: str, as_of: str = DE
     """
     posts = scan_forum_posts(spark, tables_dir)
     top = ops.top_per_group(posts, ["company"], [F.col("upvotes").desc(), F.col("id").asc()], k)
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(days))
-    recent = top.filter(F.col("created_at") >= cutoff)
+    recent = filter_recent(top, "created_at", as_of, days)
     return recent.select("company", F.col("rank").cast("int"), "id", "title", "text", "upvotes",
                          iso_utc_text("created_at").alias("date"))
 
@@ -86,43 +88,38 @@ def micropost_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.micropost_polarity(clean_posts(spark, tables_dir), lexicon)
 
 
-def labeled_kept_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posts kept by the conditional dedup, each with its polarity label."""
-    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir), carry_cols=("created_at",))
-    lexicon = read_table(spark, tables_dir, "lexicon")
-    staged = kept.select("post_id", "query", "seq", "text", "created_at",
-                         clean_post("text").alias("clean_text"))
-    return sentiment.micropost_polarity(staged, lexicon,
-                                        carry_cols=("query", "seq", "text", "created_at"))
-
+def labeled_kept_posts(spark: SparkSession, tables_dir: str, carry=("query", "seq", "text", "created_at"),
+                       labels=None) -> DataFrame:
+    """Posts kept by the conditional dedup, each with its polarity label.
 
-def _shares(df: DataFrame, keys) -> DataFrame:
-    lab = F.col("label")
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_posts"),
-                                F.count_if(lab == "positive").alias("_pos"),
-                                F.count_if(lab == "negative").alias("_neg"))
-    return out.withColumns({
-        "positive_pct": 100.0 * F.col("_pos") / F.col("n_posts"),
-        "negative_pct": 100.0 * F.col("_neg") / F.col("n_posts")})
+    Only the ``carry`` columns travel through the dedup and the scoring
+    shuffle, so a report that needs the query alone never ships post texts.
+    ``labels`` keeps only posts with those labels.
+    """
+    carry = tuple(dict.fromkeys(("query",) + tuple(carry)))
+    extra = tuple(c for c in carry if c not in ("query", "seq", "text"))
+    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir), carry_cols=extra)
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    staged = kept.select("post_id", *carry, clean_post("text").alias("clean_text"))
+    labeled = sentiment.micropost_polarity(staged, lexicon, carry_cols=carry)
+    return labeled.filter(F.col("label").isin(*labels)) if labels else labeled
 
 
 def micropost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per query: percentages of positive, negative and neutral kept posts."""
-    out = _shares(labeled_kept_posts(spark, tables_dir), ["query"])
-    return out.select("query", "n_posts", "positive_pct", "negative_pct",
-                      (100.0 - F.col("positive_pct") - F.col("negative_pct")).alias("neutral_pct"))
+    return sentiment_shares(labeled_kept_posts(spark, tables_dir, carry=("query",)), ["query"])
 
 
 def sentiment_shares_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per query and UTC day of posting: percentages of positive and negative kept posts."""
-    posts = labeled_kept_posts(spark, tables_dir).withColumn("day", utc_day("created_at"))
-    return _shares(posts, ["query", "day"]).select("query", "day", "n_posts", "positive_pct",
-                                                   "negative_pct")
+    posts = labeled_kept_posts(spark, tables_dir, carry=("query", "created_at"))
+    return sentiment_shares(posts.withColumn("day", utc_day("created_at")), ["query", "day"], neutral=False)
 
 
 def micropost_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLES_PER_LABEL) -> DataFrame:
     """Per query, the first ``n`` positive and first ``n`` negative kept posts by arrival."""
-    posts = labeled_kept_posts(spark, tables_dir).filter(F.col("label").isin("positive", "negative"))
+    posts = labeled_kept_posts(spark, tables_dir, carry=("query", "seq", "text"),
+                               labels=("positive", "negative"))
     top = ops.top_per_group(posts, ["query", "label"], ["seq"], n)
     return top.select("query", "label", F.col("rank").cast("int"), "post_id", "text")
 
@@ -182,7 +179,7 @@ def unified_text_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     micro = scan_microposts(spark, tables_dir).select(
         F.lit("micropost").alias("source"), F.col("post_id").cast("string").alias("source_key"),
         F.lit(None).cast("string").alias("symbol"), F.col("created_at").alias("ts"), "text")
-    return news.unionByName(forum).unionByName(micro)
+    return union_by_name(news, forum, micro)
 
 
 FORUM_POSTS_SQL = """
