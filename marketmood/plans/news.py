@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.dates import exchange_wall_clock
+from marketmood.operators.filters import filter_dates, filter_symbols
 from marketmood.operators.series import positional_dates
 from marketmood.operators.text import first_mention, top_per_group
 from marketmood.sources import news as src
 from marketmood.tables import read_table
 
 
-def scan_labeled_news(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every labeled item (repeats kept) with its day and a 1 / -1 / 0 score."""
-    return src.scan_labeled_news(read_table(spark, tables_dir, "news_labels"))
+def scan_labeled_news(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
+    """Every labeled item (repeats kept) with its day and a 1 / -1 / 0 score,
+    optionally only some symbols and days [start, end)."""
+    labels = read_table(spark, tables_dir, "news_labels")
+    if symbols is not None:
+        labels = filter_symbols(labels, symbols)
+    out = src.scan_labeled_news(labels)
+    return filter_dates(out, "date", start, end) if start is not None or end is not None else out
 
 
 def daily_from_labels(labeled: DataFrame) -> DataFrame:
@@ -32,9 +38,14 @@ def daily_label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_from_labels(scan_labeled_news(spark, tables_dir))
 
 
-def scan_company_news(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """News summaries with feed position and a UTC publication time."""
-    return src.scan_company_news(read_table(spark, tables_dir, "company_news"))
+def scan_company_news(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
+    """News summaries with feed position and a UTC publication time, optionally
+    only some symbols and publication times [start, end)."""
+    news = read_table(spark, tables_dir, "company_news")
+    if symbols is not None:
+        news = filter_symbols(news, symbols)
+    out = src.scan_company_news(news)
+    return filter_dates(out, "published_at", start, end) if start is not None or end is not None else out
 
 
 def first_news_per_symbol_capped(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.operators import series
+from marketmood.operators.filters import filter_dates, filter_symbols
 from marketmood.operators.reshape import long_to_wide
 from marketmood.sources.prices import ingest_price_bars as _ingest
 from marketmood.tables import read_table
@@ -15,14 +16,27 @@ MOVING_AVERAGE_ROWS = 50
 SEQUENCE_LENGTH = 130
 
 
-def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivered_bars(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
+    """Delivered bars, optionally only some symbols and days [start, end).
+
+    The filters compare raw columns, so they reach the Parquet scan.
+    """
+    bars = read_table(spark, tables_dir, "price_bars")
+    if symbols is not None:
+        bars = filter_symbols(bars, symbols)
+    if start is not None or end is not None:
+        bars = filter_dates(bars, "date", start, end)
+    return bars
+
+
+def current_bars(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     """One current bar per (symbol, date), later corrections applied."""
-    return _ingest(read_table(spark, tables_dir, "price_bars"))
+    return _ingest(delivered_bars(spark, tables_dir, symbols, start, end))
 
 
-def ingest_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_price_bars(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     """Delivered bars to the current bars table (latest delivery wins, NaN to NULL)."""
-    return current_bars(spark, tables_dir)
+    return current_bars(spark, tables_dir, symbols, start, end)
 
 
 def price_bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": "", "encoding": "UTF-8"}
 
@@ -70,6 +71,34 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     w.parquet(path)
 
 
+def merge_bars_table(deliveries: DataFrame, bars_path: str) -> None:
+    """Merge delivered bars into the bars table at ``bars_path``, partitioned by symbol.
+
+    Only the symbols the deliveries touch are rewritten: their stored bars
+    and the new deliveries go through the same latest-``ingested_at``-wins
+    aggregate as the batch ingest, the result is checkpointed (cutting the
+    read of the very partitions about to be replaced) and written with
+    dynamic partition overwrite. Merging the same deliveries again changes
+    nothing, so a job stopped part-way is simply run again.
+    """
+    from marketmood.session import checkpoint_dir
+    from marketmood.sources.prices import BAR_COLUMNS, ingest_price_bars, nan_to_null
+
+    spark = deliveries.sparkSession
+    checkpoint_dir(spark)
+    fresh = nan_to_null(deliveries.select(*BAR_COLUMNS))
+    try:
+        stored = spark.read.parquet(bars_path)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        touched = fresh.select("symbol").distinct()
+        fresh = stored.join(touched, "symbol", "left_semi").select(*BAR_COLUMNS).unionByName(fresh)
+    merged = ingest_price_bars(fresh).checkpoint(eager=True)
+    (merged.repartition("symbol").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(bars_path))
+
+
 def outcome_counts(split: DataFrame) -> dict[str, int]:
     """Responses per outcome, as a small dictionary for reporting."""
     return {r["outcome"]: int(r["n"]) for r in split.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
