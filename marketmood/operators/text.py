@@ -66,6 +66,58 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
                        *[F.col(f"_best._carry_{c}").alias(f"mentioned_{c}") for c in carry_cols])
 
 
+# Up to this many dictionary terms, mentions are found inside each row by
+# testing every term; past it, by the anchor join of ``first_mention``.
+INLINE_TERM_LIMIT = 256
+
+
+def attach_first_mention(rows: DataFrame, id_cols, text_col: str, dictionary: DataFrame,
+                         term_cols=("symbol", "company"), priority_col: str = "priority",
+                         label_col: str = "symbol", carry_cols=(),
+                         inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+    """``rows`` with the ``mentioned_*`` columns of ``first_mention`` added;
+    rows that mention no dictionary entry, or have no text, are dropped.
+
+    A company dictionary is usually small. When it has at most
+    ``inline_limit`` terms (checked with a bounded count), the terms become
+    one literal array and each row keeps the entries whose term occurs in
+    its text: a narrow projection with no explode, join or shuffle, so the
+    rows are produced (for example parsed from JSON) only once. A larger
+    dictionary goes through the anchor join and is joined back on the ids.
+    """
+    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
+    terms = (dictionary
+             .select(F.col(priority_col).alias("prio"), F.col(label_col).alias("label"),
+                     *[F.col(c).alias(f"carry_{c}") for c in carry_cols],
+                     F.explode(F.array(*[F.col(c) for c in term_cols])).alias("term"))
+             .filter(F.col("term").isNotNull() & (F.length("term") > 0))
+             .dropDuplicates(["prio", "label", "term"]))
+    listed = terms.limit(inline_limit + 1).collect()
+    if len(listed) > inline_limit:
+        found = first_mention(rows, ids, text_col, dictionary, term_cols, priority_col, label_col, carry_cols)
+        return rows.join(found, ids)
+    types = {f.name: f.dataType for f in terms.schema.fields}
+
+    def lit(v, name):
+        return F.lit(v).cast(types[name]).alias(name)
+
+    carried = [f"carry_{c}" for c in carry_cols]
+    ranked = [F.struct(lit(r["prio"], "prio"), lit(r["label"], "label"),
+                       *[lit(r[c], c) for c in carried], lit(r["term"], "term")) for r in listed]
+    if not ranked:
+        ranked = [F.struct(*[F.lit(None).cast(types[n]).alias(n) for n in ("prio", "label", *carried, "term")])]
+    text = F.col(text_col)
+    hits = F.filter(F.array(*ranked), lambda t: F.instr(text, t["term"]) > 0)
+    best = F.array_min(F.transform(hits, lambda t: F.struct(
+        t["prio"].alias("prio"), t["label"].alias("label"), *[t[c].alias(c) for c in carried])))
+    out = rows.withColumn("_best", best).filter(F.col("_best").isNotNull())
+    return out.withColumns({
+        f"mentioned_{label_col}": F.col("_best.label"),
+        "mentioned_priority": F.col("_best.prio").cast("int"),
+        **{f"mentioned_{c}": F.col(f"_best.carry_{c}") for c in carry_cols},
+    }).drop("_best")
+
+
 TOKEN_PATTERN = r"[#$]?[A-Za-z0-9]+"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import exchange_wall_clock
 from marketmood.operators.filters import filter_dates, filter_symbols
 from marketmood.operators.series import positional_dates
-from marketmood.operators.text import first_mention, top_per_group
+from marketmood.operators.text import attach_first_mention, top_per_group
 from marketmood.sources import news as src
 from marketmood.tables import read_table
 
@@ -73,9 +73,9 @@ def tag_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
     name it contains (case-sensitive, also inside words); no match, no row."""
     news = scan_company_news(spark, tables_dir).select("news_id", "symbol", "summary")
     companies = read_table(spark, tables_dir, "companies")
-    tagged = first_mention(news, ["news_id"], "summary", companies, ("symbol", "company"))
-    return (news.select("news_id", "symbol").join(tagged, "news_id")
-            .select("news_id", "symbol", "mentioned_symbol", "mentioned_priority"))
+    tagged = attach_first_mention(news.select("news_id", "symbol", "summary"), ["news_id"], "summary",
+                                  companies, ("symbol", "company"))
+    return tagged.select("news_id", "symbol", "mentioned_symbol", "mentioned_priority")
 
 
 LABELED_NEWS_SQL = """

@@ -111,6 +111,21 @@ def test_first_mention_matches_loop(spark):
     got = {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"])
            for r in ops.first_mention(tdf, "id", "t", cdf).collect()}
     assert got == want
+    # Both ways of attaching mentions to the rows: terms tested inside each
+    # row, and the anchor join joined back on the ids.
+    for limit in (ops.INLINE_TERM_LIMIT, 0):
+        out = ops.attach_first_mention(tdf, "id", "t", cdf, carry_cols=("company",), inline_limit=limit)
+        rows = out.collect()
+        assert {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"]) for r in rows} == want
+        assert all(r["t"] == texts[r["id"]][1] for r in rows)
+        names = {prio: name for prio, _, name in comps}
+        assert all(r["mentioned_company"] == names[r["mentioned_priority"]] for r in rows)
+
+
+def test_attach_first_mention_empty_dictionary(spark):
+    comps = spark.createDataFrame([], "priority int, symbol string, company string")
+    texts = spark.createDataFrame([(1, "LMT")], "id long, t string")
+    assert ops.attach_first_mention(texts, "id", "t", comps).count() == 0
 
 
 def test_search_keywords(spark):
