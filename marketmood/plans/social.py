@@ -64,7 +64,7 @@ def forum_sentiment_export(spark: SparkSession, tables_dir: str, as_of: str = DE
 
 def scan_microposts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched microposts once each, raw text kept, in arrival order."""
-    return src.scan_microposts(read_table(spark, tables_dir, "microposts"))
+    return src.scan_microposts(read_table(spark, tables_dir, "microposts", spread_rows=False))
 
 
 def _texted_posts(spark, tables_dir):

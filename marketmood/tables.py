@@ -24,10 +24,12 @@ TEXT_TABLES = frozenset({"microposts", "company_news", "forum_posts", "api_respo
                          "company_reports"})
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
 
-    Text tables are spread over all cores when they scan as too few partitions.
+    Text tables are spread over all cores when they scan as too few
+    partitions, unless ``spread_rows`` is off because the caller shuffles
+    the rows right away anyway.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df) if spread_rows and name in TEXT_TABLES else df
