@@ -132,10 +132,9 @@ def search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_mention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct matching posts and authors per company and UTC day."""
-    posts = _texted_posts(spark, tables_dir)
-    pairs = ops.search_keywords(posts, read_table(spark, tables_dir, "companies"))
-    joined = pairs.join(posts.select("post_id", "author", "created_at"), "post_id")
-    return (joined.groupBy("company_id", utc_day("created_at").alias("day"))
+    pairs = ops.search_keywords(_texted_posts(spark, tables_dir), read_table(spark, tables_dir, "companies"),
+                                carry_cols=("author", "created_at"))
+    return (pairs.groupBy("company_id", utc_day("created_at").alias("day"))
             .agg(F.count_distinct("post_id").alias("n_posts"),
                  F.count_distinct("author").alias("n_authors")))
 

@@ -27,4 +27,6 @@ def ingest_price_bars(bars: DataFrame) -> DataFrame:
     current = (nan_to_null(bars.select(*BAR_COLUMNS))
                .groupBy("symbol", "date")
                .agg(latest.alias("bar")))
-    return current.select(*[F.col(f"bar.{c}").alias(c) for c in BAR_COLUMNS])
+    # The keys come from the grouping itself, so a partitioning by symbol
+    # made upstream is still known to hold for the per-symbol windows after.
+    return current.select("symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in BAR_COLUMNS[2:]])
