@@ -86,7 +86,8 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     return out.withColumn("label", polarity_to_label("polarity"))
 
 
-def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
+def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: str = "text",
+                   carry_cols=()) -> DataFrame:
     """Four-part rule-and-lexicon valence per text: neg, neu, pos, compound.
 
     Rules: word valences summed; boosters up to three tokens before a word
@@ -96,12 +97,14 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     and after it raised by half; each '!' (up to four) adds emphasis. compound
     is s / sqrt(s^2 + alpha) rounded to 4 places; pos, neg and neu are shares
     of the positive mass, negative mass and neutral-token count, rounded to 3.
-    An empty or NULL text scores zeros.
+    An empty or NULL text scores zeros. ``carry_cols`` (small, constant per
+    text) ride along as grouping keys, so no join back to the texts is needed.
     """
+    carry = [c for c in carry_cols if c != id_col]
     lex = broadcast_if_small(lexicon)
     raw_tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("[A-Za-z']+"), 0)
     staged = docs.select(
-        id_col,
+        id_col, *carry,
         raw_tokens.alias("_raw"),
         F.least(F.lit(VALENCE_EXCLAMATION_CAP),
                 F.length(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), "[^!]", ""))).alias("_bangs"),
@@ -109,16 +112,16 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     lowered = F.transform("_raw", lambda t: F.regexp_replace(F.lower(t), "'", ""))
     is_caps = lambda t: (t == F.upper(t)) & (F.length(t) > 1) & t.rlike("[A-Z]")
     staged = staged.select(
-        id_col, "_bangs",
+        id_col, *carry, "_bangs",
         lowered.alias("_tok"),
         F.transform("_raw", is_caps).alias("_caps"),
     ).withColumn(
         "_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)
     ).withColumn("_but", F.array_position("_tok", "but") - 1)
     ctx = _with_context(F.col("_tok"), 3)
-    rows = staged.select(id_col, "_bangs", "_mixed", "_but", "_caps",
+    rows = staged.select(id_col, *carry, "_bangs", "_mixed", "_but", "_caps",
                          F.explode_outer(ctx).alias("t"))
-    rows = rows.select(id_col, "_bangs", "_mixed", "_but",
+    rows = rows.select(id_col, *carry, "_bangs", "_mixed", "_but",
                        F.col("t.tok").alias("tok"), F.col("t.pos").alias("pos"),
                        F.when(F.col("t.pos").isNotNull(),
                               F.element_at("_caps", F.col("t.pos") + 1)).alias("caps"),
@@ -139,7 +142,7 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
          .otherwise(v))
     value = F.when(F.col("tok").isNotNull(), F.coalesce(v, F.lit(0.0)))
     rows = rows.withColumn("_v", value)
-    agg = rows.groupBy(id_col).agg(
+    agg = rows.groupBy(id_col, *carry).agg(
         F.sum("_v").alias("_s"),
         F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)).alias("_pos_mass"),
         F.sum(F.when(F.col("_v") < 0, F.col("_v") - 1)).alias("_neg_mass"),
@@ -159,7 +162,7 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     total = pos_mass + F.abs(neg_mass) + F.col("_neutral")
     share = lambda m: F.coalesce(F.round(F.abs(F.try_divide(m, total)), 3), F.lit(0.0))
     return agg.select(
-        id_col,
+        id_col, *carry,
         share(neg_mass).alias("neg"),
         share(F.col("_neutral").cast("double")).alias("neu"),
         share(pos_mass).alias("pos"),

@@ -31,8 +31,8 @@ def score_valence(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("forum").alias("source"), F.col("id").alias("source_key"),
         F.lit(None).cast("string").alias("symbol"), "company", "text")
     docs = reports.unionByName(forum).withColumn("_doc", F.concat_ws(":", "source", "source_key"))
-    scores = valence_scores(docs.select("_doc", "text"), lexicon, "_doc", "text")
-    return docs.join(scores, "_doc").select("source", "source_key", "symbol", "company", *VALENCE_PARTS)
+    scores = valence_scores(docs, lexicon, "_doc", "text", carry_cols=("source", "source_key", "symbol", "company"))
+    return scores.select("source", "source_key", "symbol", "company", *VALENCE_PARTS)
 
 
 def latest_report_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
