@@ -50,19 +50,70 @@ def _with_context(tokens, depth: int) -> F.Column:
     return F.transform(tokens, ctx)
 
 
+# Up to this many lexicon entries, posts are scored inside each row against a
+# literal map (a map lookup scans its keys); larger lexicons go through the
+# token explode and broadcast hash joins.
+INLINE_LEXICON_LIMIT = 512
+
+
+def _polarity_value(word, before, before2) -> F.Column:
+    """The value of one token given the lexicon entries of it and the two
+    tokens before it (structs of kind and weight, NULL when absent)."""
+    boosted = F.coalesce(before["kind"] == "booster", F.lit(False))
+    negated = (F.coalesce(before["kind"] == "negator", F.lit(False))
+               | (boosted & F.coalesce(before2["kind"] == "negator", F.lit(False))))
+    value = F.when(word["kind"] == "word", word["weight"])
+    value = F.when(boosted, value * (1 + before["weight"])).otherwise(value)
+    return F.when(negated, value * POLARITY_NEGATION).otherwise(value)
+
+
+def _polarity(mean) -> F.Column:
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(mean / POLARITY_SCALE, F.lit(0.0))))
+
+
 def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
-                       text_col: str = "clean_text", carry_cols=()) -> DataFrame:
+                       text_col: str = "clean_text", carry_cols=(),
+                       inline_limit: int = INLINE_LEXICON_LIMIT) -> DataFrame:
     """Mean lexicon polarity per text, in [-1, 1], and its sign label.
 
     Tokens are lower-cased runs of ASCII letters. A word token has its
     weight; a booster right before it multiplies by (1 + booster weight); a
     negator right before it, or right before that booster, multiplies by -0.5.
-    polarity = mean word value / 4, clipped; no word gives 0.
+    polarity = mean word value / 4, clipped; no word gives 0. Values are
+    summed in token order.
+
+    A lexicon of at most ``inline_limit`` entries (checked with a bounded
+    collect) becomes a literal map and each post is scored inside its row:
+    no explode, join or shuffle. A larger lexicon is broadcast and joined to
+    the exploded tokens, and the values are averaged back per post.
     """
+    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
+    carry = list(carry_cols)
+    tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
+    if len(entries) <= inline_limit:
+        pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
+            F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
+        lex = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<kind:string,weight:double>>")
+
+        # One lookup per token, then one left-to-right pass whose accumulator
+        # carries the running sum and count and the two entries before the
+        # token. Each input is referenced once, so when a filter on the label
+        # is pushed below the dedup, its copy of the score costs one pass.
+        entries = F.transform(tokens, lambda t: F.try_element_at(lex, t))
+        none = F.lit(None).cast("struct<kind:string,weight:double>")
+        start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"), none.alias("p1"), none.alias("p2"))
+
+        def step(acc, e):
+            v = _polarity_value(e, acc["p1"], acc["p2"])
+            return F.struct((acc["s"] + F.coalesce(v, F.lit(0.0))).alias("s"),
+                            (acc["n"] + F.when(v.isNotNull(), 1).otherwise(0)).alias("n"),
+                            e.alias("p1"), acc["p1"].alias("p2"))
+
+        mean = F.aggregate(entries, start, step, lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"]))
+        out = posts.select(id_col, *carry, _polarity(mean).alias("polarity"))
+        return out.withColumn("label", polarity_to_label("polarity"))
     lex = broadcast_if_small(lexicon)
     words = broadcast_if_small(lexicon.filter(F.col("kind") == "word"))
-    tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
-    carry = list(carry_cols)
     # explode_outer keeps a text without tokens as one row, so every text
     # reaches the aggregate from a single pass over the input.
     rows = posts.select(id_col, *carry, F.explode_outer(_with_context(tokens, 2)).alias("t"))
@@ -71,18 +122,15 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     rows = (rows.join(_lookup(words, "w"), F.col("tok") == F.col("w_token"), "left")
             .join(_lookup(lex, "a"), F.col("p1") == F.col("a_token"), "left")
             .join(_lookup(lex, "b"), F.col("p2") == F.col("b_token"), "left"))
-    boosted = F.coalesce(F.col("a_kind") == "booster", F.lit(False))
-    negated = (F.coalesce(F.col("a_kind") == "negator", F.lit(False))
-               | (boosted & F.coalesce(F.col("b_kind") == "negator", F.lit(False))))
-    value = F.col("w_weight")
-    value = F.when(boosted, value * (1 + F.col("a_weight"))).otherwise(value)
-    value = F.when(negated, value * POLARITY_NEGATION).otherwise(value)
+
+    def entry(prefix):
+        return F.struct(F.col(f"{prefix}_kind").alias("kind"), F.col(f"{prefix}_weight").alias("weight"))
+
+    value = _polarity_value(entry("w"), entry("a"), entry("b"))
     # Carried columns are constant per text, so they are grouping keys: the
     # aggregate stays a hash aggregate and combines each text map-side.
     scored = rows.groupBy(id_col, *carry).agg(F.avg(value).alias("_mean"))
-    polarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
-                                                F.coalesce(F.col("_mean") / POLARITY_SCALE, F.lit(0.0))))
-    out = scored.select(id_col, *carry, polarity.alias("polarity"))
+    out = scored.select(id_col, *carry, _polarity(F.col("_mean")).alias("polarity"))
     return out.withColumn("label", polarity_to_label("polarity"))
 
 

@@ -8,6 +8,7 @@ import math
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marketmood.operators import series, text as ops
@@ -144,14 +145,17 @@ def test_top_per_group_then_recent(spark):
     assert top.filter(F.col("created_at") >= F.lit("2024-10-01").cast("timestamp")).count() == 0
 
 
-def test_micropost_polarity_rules(spark):
+@pytest.mark.parametrize("inline_limit", [512, 0], ids=["in_row", "joined"])
+def test_micropost_polarity_rules(spark, inline_limit):
     # Made-up lexicon weights for the test.
     lex = spark.createDataFrame([("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", 0.5),
                                  ("not", "negator", -0.74)], "token string, kind string, weight double")
     posts = spark.createDataFrame([(1, "good"), (2, "very good"), (3, "not good"), (4, "not very good"),
-                                   (5, "nothing here"), (6, ""), (7, "GOOD bad bad")],
+                                   (5, "nothing here"), (6, ""), (7, "GOOD bad bad"), (8, None)],
                                   "post_id long, clean_text string")
-    got = {r["post_id"]: (r["polarity"], r["label"]) for r in micropost_polarity(posts, lex).collect()}
+    got = {r["post_id"]: (r["polarity"], r["label"])
+           for r in micropost_polarity(posts, lex, inline_limit=inline_limit).collect()}
+    assert got[8] == (0.0, "neutral")
     assert got[1] == (0.5, "positive")
     assert math.isclose(got[2][0], 0.75)
     assert math.isclose(got[3][0], -0.25)
@@ -183,3 +187,36 @@ def test_positional_dates_start_plus_position(spark):
     out = {r["news_id"]: r["positional_date"] for r in series.positional_dates(df, "2024-10-01").collect()}
     assert out == {0: dt.date(2024, 10, 1), 2: dt.date(2024, 10, 2), 1: dt.date(2024, 10, 3),
                    3: dt.date(2024, 10, 1)}
+
+
+def test_micropost_polarity_paths_agree_with_loop(spark):
+    # Made-up lexicon and posts for the test.
+    rng = random.Random(5)
+    vocab = {"up": ("word", 1.5), "down": ("word", -1.0), "meh": ("word", 0.25), "so": ("booster", 0.3),
+             "no": ("negator", -0.74), "never": ("negator", -0.74)}
+    lex = spark.createDataFrame([(k, kind, w) for k, (kind, w) in vocab.items()],
+                                "token string, kind string, weight double")
+    words = list(vocab) + ["x", "y"]
+    texts = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(0, 9)))) for i in range(300)]
+    posts = spark.createDataFrame(texts, "post_id long, clean_text string")
+
+    def score(text):
+        toks, vals = text.split(), []
+        for i, t in enumerate(toks):
+            if vocab.get(t, ("", 0))[0] != "word":
+                continue
+            v = vocab[t][1]
+            a = vocab.get(toks[i - 1]) if i >= 1 else None
+            b = vocab.get(toks[i - 2]) if i >= 2 else None
+            boosted = a is not None and a[0] == "booster"
+            if boosted:
+                v *= 1 + a[1]
+            if (a is not None and a[0] == "negator") or (boosted and b is not None and b[0] == "negator"):
+                v *= -0.5
+            vals.append(v)
+        return max(-1.0, min(1.0, sum(vals) / len(vals) / 4)) if vals else 0.0
+
+    for limit in (512, 0):
+        got = {r["post_id"]: r["polarity"]
+               for r in micropost_polarity(posts, lex, inline_limit=limit).collect()}
+        assert all(math.isclose(got[i], score(t), abs_tol=1e-12) for i, t in texts)
