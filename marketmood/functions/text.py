@@ -50,10 +50,18 @@ def label_to_score(c) -> Column:
     return (F.when(c == "positive", 1).when(c == "negative", -1).otherwise(0)).cast("int")
 
 
+SIGN_LABELS = ("negative", "neutral", "positive")
+
+
 def polarity_to_label(c) -> Column:
-    """Label a polarity by its sign with no neutral band; NULL stays NULL."""
-    c = _col(c)
-    return (F.when(c > 0, "positive").when(c == 0, "neutral").when(c < 0, "negative"))
+    """Label a polarity by its sign with no neutral band; NULL (and NaN) give NULL.
+
+    The polarity is referenced once, so when a filter on the label is pushed
+    below the projection that scores the text, it carries one copy of the
+    score, not one per comparison.
+    """
+    sign = (F.signum(_col(c)) + 2).try_cast("int")
+    return F.try_element_at(F.array(*[F.lit(s) for s in SIGN_LABELS]), sign)
 
 
 # A decimal number as text: optional sign, digits with an optional fraction

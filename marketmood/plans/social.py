@@ -64,7 +64,7 @@ def forum_sentiment_export(spark: SparkSession, tables_dir: str, as_of: str = DE
 
 def scan_microposts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched microposts once each, raw text kept, in arrival order."""
-    return src.scan_microposts(read_table(spark, tables_dir, "microposts", spread_rows=False))
+    return src.scan_microposts(read_table(spark, tables_dir, "microposts"))
 
 
 def _texted_posts(spark, tables_dir):
@@ -88,21 +88,19 @@ def micropost_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.micropost_polarity(clean_posts(spark, tables_dir), lexicon)
 
 
-def labeled_kept_posts(spark: SparkSession, tables_dir: str, carry=("query", "seq", "text", "created_at"),
-                       labels=None) -> DataFrame:
+def labeled_kept_posts(spark: SparkSession, tables_dir: str,
+                       carry=("query", "seq", "text", "created_at")) -> DataFrame:
     """Posts kept by the conditional dedup, each with its polarity label.
 
-    Only the ``carry`` columns travel through the dedup and the scoring
-    shuffle, so a report that needs the query alone never ships post texts.
-    ``labels`` keeps only posts with those labels.
+    Only the ``carry`` columns travel through the dedup and the scoring, so
+    a report that needs the query alone never ships post texts.
     """
     carry = tuple(dict.fromkeys(("query",) + tuple(carry)))
     extra = tuple(c for c in carry if c not in ("query", "seq", "text"))
     kept = ops.conditional_dedup(_texted_posts(spark, tables_dir), carry_cols=extra)
     lexicon = read_table(spark, tables_dir, "lexicon")
     staged = kept.select("post_id", *carry, clean_post("text").alias("clean_text"))
-    labeled = sentiment.micropost_polarity(staged, lexicon, carry_cols=carry)
-    return labeled.filter(F.col("label").isin(*labels)) if labels else labeled
+    return sentiment.micropost_polarity(staged, lexicon, carry_cols=carry)
 
 
 def micropost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,10 +116,13 @@ def sentiment_shares_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def micropost_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLES_PER_LABEL) -> DataFrame:
     """Per query, the first ``n`` positive and first ``n`` negative kept posts by arrival."""
-    posts = labeled_kept_posts(spark, tables_dir, carry=("query", "seq", "text"),
-                               labels=("positive", "negative"))
+    posts = labeled_kept_posts(spark, tables_dir, carry=("query", "seq", "text"))
     top = ops.top_per_group(posts, ["query", "label"], ["seq"], n)
-    return top.select("query", "label", F.col("rank").cast("int"), "post_id", "text")
+    # Neutral groups are ranked too (at most n rows each) and dropped after the
+    # ranking. The test reads the rank, so Catalyst keeps it above the window
+    # instead of pushing a copy of the text scoring below the dedup.
+    wanted = F.when(F.col("rank") <= n, F.col("label")).isin("positive", "negative")
+    return top.filter(wanted).select("query", "label", F.col("rank").cast("int"), "post_id", "text")
 
 
 def search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
