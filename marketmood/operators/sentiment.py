@@ -134,8 +134,33 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     return out.withColumn("label", polarity_to_label("polarity"))
 
 
+def _lexicon_map(entries) -> F.Column:
+    """A literal map from token to (kind, weight) for a collected lexicon."""
+    pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
+        F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<kind:string,weight:double>>")
+
+
+def _valence_value(word, before, caps, pos, mixed, but) -> F.Column:
+    """The valence of one token from the lexicon entries of it and of the
+    three tokens before it (structs of kind and weight, NULL when absent),
+    its capitals flag and position, and the text's mixed-case flag and
+    first "but" position."""
+    base = F.when(word["kind"] == "word", word["weight"])
+    sign = F.when(base < 0, -1.0).otherwise(1.0)
+    v = base + F.when(mixed & F.coalesce(caps, F.lit(False)), sign * VALENCE_CAPS_INCREMENT).otherwise(0.0)
+    for entry, damp in zip(before, VALENCE_BOOSTER_DAMPING):
+        v = v + F.when(entry["kind"] == "booster", sign * entry["weight"] * damp).otherwise(0.0)
+    for entry in before:
+        v = v * F.when(entry["kind"] == "negator", entry["weight"]).otherwise(1.0)
+    v = (F.when((but >= 0) & (pos < but), v * VALENCE_BUT_BEFORE)
+         .when((but >= 0) & (pos > but), v * VALENCE_BUT_AFTER)
+         .otherwise(v))
+    return F.coalesce(v, F.lit(0.0))
+
+
 def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: str = "text",
-                   carry_cols=()) -> DataFrame:
+                   carry_cols=(), inline_limit: int = INLINE_LEXICON_LIMIT) -> DataFrame:
     """Four-part rule-and-lexicon valence per text: neg, neu, pos, compound.
 
     Rules: word valences summed; boosters up to three tokens before a word
@@ -146,26 +171,63 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     is s / sqrt(s^2 + alpha) rounded to 4 places; pos, neg and neu are shares
     of the positive mass, negative mass and neutral-token count, rounded to 3.
     An empty or NULL text scores zeros. ``carry_cols`` (small, constant per
-    text) ride along as grouping keys, so no join back to the texts is needed.
+    text) ride along with the scores, so no join back to the texts is needed.
+
+    A lexicon of at most ``inline_limit`` entries becomes a literal map and
+    each text is scored inside its row (no explode, join or shuffle); a
+    larger one is broadcast and joined to the exploded tokens, and the values
+    are summed back per text.
     """
     carry = [c for c in carry_cols if c != id_col]
-    lex = broadcast_if_small(lexicon)
-    raw_tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("[A-Za-z']+"), 0)
+    text = F.coalesce(F.col(text_col), F.lit(""))
     staged = docs.select(
         id_col, *carry,
-        raw_tokens.alias("_raw"),
-        F.least(F.lit(VALENCE_EXCLAMATION_CAP),
-                F.length(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), "[^!]", ""))).alias("_bangs"),
+        F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0).alias("_raw"),
+        F.least(F.lit(VALENCE_EXCLAMATION_CAP), F.length(F.regexp_replace(text, "[^!]", ""))).alias("_bangs"),
     )
-    lowered = F.transform("_raw", lambda t: F.regexp_replace(F.lower(t), "'", ""))
-    is_caps = lambda t: (t == F.upper(t)) & (F.length(t) > 1) & t.rlike("[A-Z]")
+
+    def is_caps(t):
+        return (t == F.upper(t)) & (F.length(t) > 1) & t.rlike("[A-Z]")
+
     staged = staged.select(
         id_col, *carry, "_bangs",
-        lowered.alias("_tok"),
+        F.transform("_raw", lambda t: F.regexp_replace(F.lower(t), "'", "")).alias("_tok"),
         F.transform("_raw", is_caps).alias("_caps"),
     ).withColumn(
         "_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)
     ).withColumn("_but", F.array_position("_tok", "but") - 1)
+    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
+    if len(entries) <= inline_limit:
+        sums = _valence_sums_in_row(staged, _lexicon_map(entries), id_col, carry)
+    else:
+        sums = _valence_sums_joined(staged, broadcast_if_small(lexicon), id_col, carry)
+    return _valence_parts(sums, id_col, carry)
+
+
+def _valence_sums_in_row(staged: DataFrame, lex, id_col, carry) -> DataFrame:
+    """Per text: the value sum, positive and negative masses, neutral count."""
+    staged = staged.withColumn("_ent", F.transform("_tok", lambda t: F.try_element_at(lex, t)))
+    ent, caps = F.col("_ent"), F.col("_caps")
+
+    def value(e, i):
+        before = [F.when(i >= d, F.element_at(ent, i - d + 1)) for d in (1, 2, 3)]
+        return _valence_value(e, before, F.element_at(caps, i + 1), i, F.col("_mixed"), F.col("_but"))
+
+    valued = staged.select(id_col, *carry, "_bangs", F.transform(ent, value).alias("_v"))
+
+    def total(pick):
+        return F.aggregate(F.filter("_v", pick), F.lit(0.0), lambda acc, v: acc + v)
+
+    return valued.select(
+        id_col, *carry, "_bangs",
+        total(lambda v: F.lit(True)).alias("_s"),
+        F.aggregate(F.filter("_v", lambda v: v > 0), F.lit(0.0), lambda acc, v: acc + v + 1).alias("_pos_mass"),
+        F.aggregate(F.filter("_v", lambda v: v < 0), F.lit(0.0), lambda acc, v: acc + v - 1).alias("_neg_mass"),
+        F.size(F.filter("_v", lambda v: v == 0)).alias("_neutral"))
+
+
+def _valence_sums_joined(staged: DataFrame, lex: DataFrame, id_col, carry) -> DataFrame:
+    """The same sums from exploded tokens joined to the broadcast lexicon."""
     ctx = _with_context(F.col("_tok"), 3)
     rows = staged.select(id_col, *carry, "_bangs", "_mixed", "_but", "_caps",
                          F.explode_outer(ctx).alias("t"))
@@ -176,40 +238,39 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
                        F.col("t.p1").alias("p1"), F.col("t.p2").alias("p2"), F.col("t.p3").alias("p3"))
     for prefix, col in (("w", "tok"), ("a", "p1"), ("b", "p2"), ("c", "p3")):
         rows = rows.join(_lookup(lex, prefix), F.col(col) == F.col(f"{prefix}_token"), "left")
-    base = F.when(F.col("w_kind") == "word", F.col("w_weight"))
-    sign = F.when(base < 0, -1.0).otherwise(1.0)
-    v = base + F.when(F.col("_mixed") & F.coalesce(F.col("caps"), F.lit(False)),
-                      sign * VALENCE_CAPS_INCREMENT).otherwise(0.0)
-    for prefix, damp in zip(("a", "b", "c"), VALENCE_BOOSTER_DAMPING):
-        v = v + F.when(F.col(f"{prefix}_kind") == "booster",
-                       sign * F.col(f"{prefix}_weight") * damp).otherwise(0.0)
-    for prefix in ("a", "b", "c"):
-        v = v * F.when(F.col(f"{prefix}_kind") == "negator", F.col(f"{prefix}_weight")).otherwise(1.0)
-    v = (F.when((F.col("_but") >= 0) & (F.col("pos") < F.col("_but")), v * VALENCE_BUT_BEFORE)
-         .when((F.col("_but") >= 0) & (F.col("pos") > F.col("_but")), v * VALENCE_BUT_AFTER)
-         .otherwise(v))
-    value = F.when(F.col("tok").isNotNull(), F.coalesce(v, F.lit(0.0)))
-    rows = rows.withColumn("_v", value)
-    agg = rows.groupBy(id_col, *carry).agg(
-        F.sum("_v").alias("_s"),
-        F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)).alias("_pos_mass"),
-        F.sum(F.when(F.col("_v") < 0, F.col("_v") - 1)).alias("_neg_mass"),
+
+    def entry(prefix):
+        return F.struct(F.col(f"{prefix}_kind").alias("kind"), F.col(f"{prefix}_weight").alias("weight"))
+
+    v = _valence_value(entry("w"), [entry("a"), entry("b"), entry("c")], F.col("caps"), F.col("pos"),
+                       F.col("_mixed"), F.col("_but"))
+    rows = rows.withColumn("_v", F.when(F.col("tok").isNotNull(), v))
+    return rows.groupBy(id_col, *carry).agg(
+        F.coalesce(F.sum("_v"), F.lit(0.0)).alias("_s"),
+        F.coalesce(F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)), F.lit(0.0)).alias("_pos_mass"),
+        F.coalesce(F.sum(F.when(F.col("_v") < 0, F.col("_v") - 1)), F.lit(0.0)).alias("_neg_mass"),
         F.count_if(F.col("_v") == 0).alias("_neutral"),
         F.max("_bangs").alias("_bangs"),
     )
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
+
+
+def _valence_parts(sums: DataFrame, id_col, carry) -> DataFrame:
+    """neg, neu, pos and compound from the per-text sums and '!' count."""
+    s = F.col("_s")
     emph = F.col("_bangs") * VALENCE_EXCLAMATION_INCREMENT
     s_emph = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
     compound = F.round(s_emph / F.sqrt(s_emph * s_emph + VALENCE_ALPHA), 4)
-    pos_mass = F.coalesce(F.col("_pos_mass"), F.lit(0.0))
-    neg_mass = F.coalesce(F.col("_neg_mass"), F.lit(0.0))
+    pos_mass, neg_mass = F.col("_pos_mass"), F.col("_neg_mass")
     pos_boost = pos_mass > F.abs(neg_mass)
     neg_boost = pos_mass < F.abs(neg_mass)
     pos_mass, neg_mass = (F.when(pos_boost, pos_mass + emph).otherwise(pos_mass),
                           F.when(neg_boost, neg_mass - emph).otherwise(neg_mass))
     total = pos_mass + F.abs(neg_mass) + F.col("_neutral")
-    share = lambda m: F.coalesce(F.round(F.abs(F.try_divide(m, total)), 3), F.lit(0.0))
-    return agg.select(
+
+    def share(m):
+        return F.coalesce(F.round(F.abs(F.try_divide(m, total)), 3), F.lit(0.0))
+
+    return sums.select(
         id_col, *carry,
         share(neg_mass).alias("neg"),
         share(F.col("_neutral").cast("double")).alias("neu"),
