@@ -44,8 +44,8 @@ def latest_report_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     companies = read_table(spark, tables_dir, "companies").select("symbol", "company").dropDuplicates(["symbol"])
     listed = latest.join(broadcast_if_small(companies), "symbol")
     lexicon = read_table(spark, tables_dir, "lexicon")
-    scores = valence_scores(listed.select("report_id", "text"), lexicon, "report_id", "text")
-    return listed.join(scores, "report_id").select("symbol", "company", "report_id", *VALENCE_PARTS)
+    scores = valence_scores(listed, lexicon, "report_id", "text", carry_cols=("symbol", "company"))
+    return scores.select("symbol", "company", "report_id", *VALENCE_PARTS)
 
 
 def report_static_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

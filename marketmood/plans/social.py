@@ -57,9 +57,12 @@ def forum_sentiment_export(spark: SparkSession, tables_dir: str, as_of: str = DE
     """
     recent = forum_recent_top_posts(spark, tables_dir, as_of)
     lexicon = read_table(spark, tables_dir, "lexicon")
-    scores = sentiment.valence_scores(recent.select("id", "text"), lexicon, "id", "text")
-    return recent.join(scores.select("id", F.col("compound").alias("sentiment_score")), "id").select(
-        "company", "id", "title", "text", "upvotes", "date", "sentiment_score")
+    # At most k posts per company reach the scorer, so their columns ride
+    # along with the scores instead of being joined back.
+    scores = sentiment.valence_scores(recent, lexicon, "id", "text",
+                                      carry_cols=("company", "title", "text", "upvotes", "date"))
+    return scores.select("company", "id", "title", "text", "upvotes", "date",
+                         F.col("compound").alias("sentiment_score"))
 
 
 def scan_microposts(spark: SparkSession, tables_dir: str) -> DataFrame:
