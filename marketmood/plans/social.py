@@ -135,11 +135,17 @@ def search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_mention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct matching posts and authors per company and UTC day."""
+    """Distinct matching posts and authors per company and UTC day.
+
+    The keyword pairs hold each (post, company) once and posts are read once
+    each, so matching posts are counted by a plain count; the only distinct
+    aggregate left, authors, is planned as a group-by on (company, day,
+    author) first, so a busy company-day is spread by author.
+    """
     pairs = ops.search_keywords(_texted_posts(spark, tables_dir), read_table(spark, tables_dir, "companies"),
                                 carry_cols=("author", "created_at"))
     return (pairs.groupBy("company_id", utc_day("created_at").alias("day"))
-            .agg(F.count_distinct("post_id").alias("n_posts"),
+            .agg(F.count(F.lit(1)).alias("n_posts"),
                  F.count_distinct("author").alias("n_authors")))
 
 
