@@ -86,9 +86,11 @@ def truncate_tokens(text: str | None, max_tokens: int = MAX_TOKENS) -> str:
 
 
 def classify_texts(df: DataFrame, id_col: str, text_col: str, model_factory,
-                   labels, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """``id_col`` with label, probability map and confidence for every text."""
+                   labels, max_tokens: int = MAX_TOKENS, carry_cols=()) -> DataFrame:
+    """``id_col`` (and ``carry_cols``, passed through unchanged) with label,
+    probability map and confidence for every text."""
     key = id(model_factory)
+    carry = [c for c in carry_cols if c not in (id_col, text_col)]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _MODELS.get(key)
@@ -97,15 +99,16 @@ def classify_texts(df: DataFrame, id_col: str, text_col: str, model_factory,
         for pdf in batches:
             texts = [truncate_tokens(t, max_tokens) for t in pdf[text_col].tolist()]
             lg = model.logits(texts) if texts else np.zeros((0, len(labels)))
-            yield pd.DataFrame({id_col: pdf[id_col].values,
-                                "logits": [list(map(float, row)) for row in lg]})
+            out = {id_col: pdf[id_col].values, **{c: pdf[c].values for c in carry}}
+            yield pd.DataFrame({**out, "logits": [list(map(float, row)) for row in lg]})
 
-    id_type = df.schema[id_col].dataType.simpleString()
-    scored = df.select(id_col, text_col).mapInPandas(score, f"{id_col} {id_type}, logits array<double>")
+    fields = [id_col, *carry]
+    ddl = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in fields)
+    scored = df.select(*fields, text_col).mapInPandas(score, f"{ddl}, logits array<double>")
     label_arr = F.array(*[F.lit(x) for x in labels])
     probs = label_probabilities("logits", label_arr)
     return scored.select(
-        id_col,
+        id_col, *carry,
         F.element_at(label_arr, F.array_position(F.col("logits"), F.array_max("logits")).cast("int")).alias("label"),
         probs.alias("probabilities"),
         softmax_confidence("logits").alias("confidence"))

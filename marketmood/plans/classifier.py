@@ -21,13 +21,15 @@ def classify_news_summaries(spark: SparkSession, tables_dir: str, model_factory=
 
     ``model_factory`` defaults to the lexicon stand-in built from the lexicon table.
     """
+    return _classified(spark, tables_dir, model_factory, labels, ("symbol",))
+
+
+def _classified(spark, tables_dir, model_factory, labels, carry):
     news = scan_company_news(spark, tables_dir)
     if model_factory is None:
         model_factory = lexicon_model_factory(read_table(spark, tables_dir, "lexicon"))
         labels = LexiconLogitModel.labels
-    scored = classify_texts(news.repartition(spark.sparkContext.defaultParallelism),
-                            "news_id", "summary", model_factory, labels)
-    return news.select("news_id", "symbol").join(scored, "news_id")
+    return classify_texts(news, "news_id", "summary", model_factory, labels, carry_cols=carry)
 
 
 def sentiment_price_correlation(spark: SparkSession, tables_dir: str, dating: str = "published",
@@ -43,9 +45,7 @@ def sentiment_price_correlation(spark: SparkSession, tables_dir: str, dating: st
     are averaged per day, put on the symbol's current bars, filled by row
     position, and correlated in levels and in daily changes.
     """
-    classified = classify_news_summaries(spark, tables_dir, model_factory, labels)
-    news = scan_company_news(spark, tables_dir).select("news_id", "seq", "published_at")
-    rows = classified.join(news, "news_id")
+    rows = _classified(spark, tables_dir, model_factory, labels, ("symbol", "seq", "published_at"))
     if score == "confidence":
         value = F.col("confidence")
     else:
