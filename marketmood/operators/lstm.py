@@ -56,14 +56,17 @@ def init_params(n_features: int, hidden=(64, 64), dense: int = 32, seed: int = 4
 
 
 def _lstm_forward(x, W, U, b):
-    n, steps, _ = x.shape
+    """Run one LSTM layer over all steps. The input projection of every step
+    is one matrix product; only the recurrent product runs step by step."""
+    n, steps, k = x.shape
     h_size = U.shape[0]
-    h = np.zeros((n, h_size))
-    c = np.zeros((n, h_size))
-    hs = np.empty((n, steps, h_size))
+    xw = (x.reshape(n * steps, k) @ W).reshape(n, steps, 4 * h_size) + b
+    h = np.zeros((n, h_size), dtype=xw.dtype)
+    c = np.zeros((n, h_size), dtype=xw.dtype)
+    hs = np.empty((n, steps, h_size), dtype=xw.dtype)
     cache = []
     for t in range(steps):
-        z = x[:, t] @ W + h @ U + b
+        z = xw[:, t] + h @ U
         i, f = _sig(z[:, :h_size]), _sig(z[:, h_size:2 * h_size])
         g, o = np.tanh(z[:, 2 * h_size:3 * h_size]), _sig(z[:, 3 * h_size:])
         c_prev, h_prev = c, h
@@ -76,12 +79,14 @@ def _lstm_forward(x, W, U, b):
 
 
 def _lstm_backward(x, dhs, cache, W, U):
-    n, steps, _ = x.shape
+    """Back-propagation through time for one layer. Gate gradients are kept
+    for every step, so the weight gradients and the input gradient are each
+    one matrix product over all steps."""
+    n, steps, k = x.shape
     h_size = U.shape[0]
-    dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros(4 * h_size)
-    dx = np.empty_like(x)
-    dh_next = np.zeros((n, h_size))
-    dc_next = np.zeros((n, h_size))
+    dzs = np.empty((n, steps, 4 * h_size), dtype=dhs.dtype)
+    dh_next = np.zeros((n, h_size), dtype=dhs.dtype)
+    dc_next = np.zeros((n, h_size), dtype=dhs.dtype)
     for t in reversed(range(steps)):
         h_prev, c_prev, i, f, g, o, tc = cache[t]
         dh = dhs[:, t] + dh_next
@@ -89,12 +94,15 @@ def _lstm_backward(x, dhs, cache, W, U):
         dc = dh * o * (1.0 - tc * tc) + dc_next
         dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f),
                              dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
+        dzs[:, t] = dz
         dc_next = dc * f
-        dW += x[:, t].T @ dz
-        dU += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dx[:, t] = dz @ W.T
         dh_next = dz @ U.T
+    flat_dz = dzs.reshape(n * steps, 4 * h_size)
+    h_prevs = np.stack([step[0] for step in cache], axis=1).reshape(n * steps, h_size)
+    dW = x.reshape(n * steps, k).T @ flat_dz
+    dU = h_prevs.T @ flat_dz
+    db = flat_dz.sum(axis=0)
+    dx = (flat_dz @ W.T).reshape(n, steps, k)
     return dx, dW, dU, db
 
 

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped whole to every task; past
-# it, the join is left to Spark's shuffle strategies (with adaptive skew
-# splitting), so a growing dictionary never overflows executor memory.
+# Dimension tables up to this many rows, and this many bytes of row content,
+# are shipped whole to every task; past either, the join is left to Spark's
+# shuffle strategies (with adaptive skew splitting), so a growing dictionary
+# never overflows executor memory.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows whose content
+    (measured as JSON text) is at most ``max_bytes``, else ``df`` as is.
 
-    The count runs one small job over a dimension table; the cutoff keeps the
-    hash table of a broadcast join bounded whatever the data grows to.
+    The check is one small job over at most ``max_rows + 1`` rows of a
+    dimension table.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    n, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and total <= max_bytes else df
