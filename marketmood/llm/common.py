@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +43,41 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def in_blocks(texts: DataFrame, text: str, *identity: str, block_bytes: int = 16 << 20) -> DataFrame:
-    """``texts`` with ``row_key`` and ``block``: blocks hold about ``block_bytes`` of text each.
+def in_blocks(texts: DataFrame, text: str, block_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of ``texts`` packed into blocks of about ``block_bytes`` of text: ``block`` (an id) and ``packed``.
 
-    ``row_key`` hashes the identity columns with the text, so rows are spread
-    evenly whatever they have in common; rows equal in all of them share it.
-    The number of blocks follows the size of the whole table.
+    Rows that are read together share a block, so no key or group of copies
+    makes one larger. A block is one compressed Arrow stream for :func:`unpack`;
+    its id comes from its content, so a task that runs again gives it again.
     """
-    total = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
-    key = F.xxhash64(*identity, text)
-    return texts.withColumn("row_key", key).withColumn("block", F.pmod(F.col("row_key"), F.lit(blocks)).cast("int"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+            lo = 0
+            while lo < len(batch):
+                before = ends[lo - 1] if lo else 0
+                hi = min(len(batch), int(np.searchsorted(ends, before + block_bytes - size)) + 1)
+                held.append(batch.slice(lo, hi - lo))
+                size += int(ends[hi - 1] - before)
+                lo = hi
+                if size >= block_bytes:
+                    yield one(held)
+                    held, size = [], 0
+        if held:
+            yield one(held)
+
+    def one(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(held).combine_chunks())
+        packed = sink.getvalue().to_pybytes()
+        block = np.array([xxhash.xxh64_intdigest(packed)], np.uint64).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(block), pa.array([packed], pa.binary())], ["block", "packed"])
+
+    return texts.mapInArrow(pack, "block bigint, packed binary")
+
+
+def unpack(packed: pa.ChunkedArray) -> pa.Table:
+    """The rows of one block."""
+    return pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in packed).combine_chunks()

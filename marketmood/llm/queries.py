@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.llm import language, lines, mixing, quality, simhash, tokens, topk, vectors, words
+from marketmood.llm import language, lines, mixing, passages, quality, simhash, tokens, topk, vectors, words
 from marketmood.session import checkpoint_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -98,3 +98,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, and a digest of those outside passages that repeat."""
+    cleaned = passages.remove_passages(documents(spark, tables_dir), carry=["doc_id"])
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,10 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.common import carried, in_blocks
+from marketmood.llm.common import carried, in_blocks, unpack
 
-# Documents decoded at once.
-DECODED = 64
+# Bytes of text per list of distinct words.
+LIST_BYTES = 8 << 20
+# Words encoded and documents decoded at once.
+ENCODED, DECODED = 4096, 64
 
 
 def load(file: bytes):
@@ -36,18 +38,18 @@ def load(file: bytes):
     return tokenizer
 
 
-def word_lists(texts: list[str], lists: int) -> list[list[bytes]]:
+def word_lists(texts: pa.ChunkedArray, lists: int) -> list[list[bytes]]:
     """The distinct words of ``texts`` in ``lists`` sorted lists; a word's list depends on the word alone."""
     found = set()
     for text in texts:
-        found.update(text.encode().split())
+        found.update(text.as_py().encode().split())
     split = [[] for _ in range(lists)]
     for word in sorted(found):
         split[zlib.crc32(word) % lists].append(word)
     return split
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id",
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
            carry: list[str] | None = None) -> DataFrame:
     """``row`` (struct of the carried columns) and ``ids`` (``array<int>``) per document.
 
@@ -61,43 +63,50 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str =
             i for word in "ab" for i in probe.encode(word, add_special_tokens=False).ids]:
         raise ValueError(f"{tokenizer_file} does not encode texts word by word")
 
-    rows = docs.select(carried(docs, carry).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"), docs[key].alias("key"))
-    blocked = in_blocks(rows, "text", "key").select("block", "row", "text")
-    lists = (blocked.agg(F.max("block")).first()[0] or 0) + 1
+    rows = docs.select(carried(docs, carry).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    lists = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // LIST_BYTES))
+    blocked = in_blocks(rows, "text")
 
     def distinct_words(group: pa.Table) -> pa.Table:
-        split = word_lists(group["text"].to_pylist(), lists)
+        split = word_lists(unpack(group["packed"])["text"], lists)
         full = [i for i, words in enumerate(split) if words]
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(full), pa.int32()),
+        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(full), pa.int64()),
                          "list": pa.array(full, pa.int32()),
                          "words": pa.array([b" ".join(split[i]).decode() for i in full], pa.string())})
 
     def encode_words(group: pa.Table) -> pa.Table:
-        asked = [words.split(" ") for words in group["words"].to_pylist()]
-        words = sorted(set().union(*asked))
-        ids = dict(zip(words, (e.ids for e in load(file).encode_batch_fast(words, add_special_tokens=False))))
-        return pa.table({"block": group["block"], "list": group["list"],
-                         "sizes": pa.array([[len(ids[w]) for w in one] for one in asked], pa.list_(pa.int32())),
-                         "ids": pa.array([[i for w in one for i in ids[w]] for one in asked], pa.list_(pa.int32()))})
+        tokenizer, ids = load(file), {}
+        words = sorted(set().union(*(one.as_py().split(" ") for one in group["words"])))
+        for lo in range(0, len(words), ENCODED):
+            part = words[lo:lo + ENCODED]
+            ids.update(zip(part, (np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        sizes, joined = [], []
+        for one in group["words"]:
+            found = [ids[word] for word in one.as_py().split(" ")]
+            sizes.append(np.array([len(i) for i in found], np.int32))
+            joined.append(np.concatenate(found))
+        return pa.table({"block": group["block"], "list": group["list"], "sizes": pa.array(sizes, pa.list_(pa.int32())),
+                         "ids": pa.array(joined, pa.list_(pa.int32()))})
 
     def join_by_position(group: pa.Table, encoded: pa.Table) -> pa.Table:
-        texts = group["text"].to_pylist()
-        split, encoded = word_lists(texts, lists), encoded.sort_by("list")
-        words = [w for i in encoded["list"].to_pylist() for w in split[i]]
-        place = dict(zip(words, range(len(words))))
+        group, encoded = unpack(group["packed"]), encoded.sort_by("list")
+        split = word_lists(group["text"], lists)
+        place = {}
+        for i in encoded["list"].to_pylist():
+            place.update(zip(split[i], range(len(place), len(place) + len(split[i]))))
         sizes = encoded["sizes"].combine_chunks().flatten().to_numpy()
         ids = encoded["ids"].combine_chunks().flatten().to_numpy()
         starts = np.cumsum(sizes) - sizes
         found = []
-        for text in texts:
-            at = np.fromiter(map(place.__getitem__, text.encode().split()), np.int64)
+        for text in group["text"]:
+            at = np.fromiter(map(place.__getitem__, text.as_py().encode().split()), np.int64)
             size = sizes[at]
             ends = np.cumsum(size)
             found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
         return pa.table({"row": group["row"], "ids": pa.array(found, pa.list_(pa.int32()))})
 
-    encoded = (blocked.groupBy("block").applyInArrow(distinct_words, "block int, list int, words string")
-               .groupBy("list").applyInArrow(encode_words, "block int, list int, sizes array<int>, ids array<int>"))
+    encoded = (blocked.groupBy("block").applyInArrow(distinct_words, "block bigint, list int, words string")
+               .groupBy("list").applyInArrow(encode_words, "block bigint, list int, sizes array<int>, ids array<int>"))
     row = rows.schema["row"].dataType.simpleString()
     return (blocked.groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInArrow(join_by_position, f"row {row}, ids array<int>"))
