@@ -25,10 +25,11 @@ def gray_rank(x: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """Index of distinct uint64 fingerprints; ``values`` holds them in Gray order."""
+    """Index of uint64 fingerprints; ``values`` holds them by ``top`` node, if given, and Gray rank."""
 
-    def __init__(self, values: np.ndarray):
-        self.values = values[np.argsort(gray_rank(values), kind="stable")]
+    def __init__(self, values: np.ndarray, top: np.ndarray | None = None):
+        rank = gray_rank(values)
+        self.values = values[np.argsort(rank) if top is None else np.lexsort((rank, top))]
         shared = [(self.values, np.full(len(values), ~np.uint64(0)))]
         while len(shared[-1][0]) > 1:
             bits, mask = shared[-1]

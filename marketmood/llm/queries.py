@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,9 +85,13 @@ def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds a training context."""
+    """Each document's bytes and tokens, and whether it exceeds a training context.
+
+    Every folder of tables has a cache of its own, to be dropped with it.
+    """
+    folder = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     counted = tokens.count_tokens(
-        documents(spark, tables_dir), tokenizer_file(WORD_TOKENIZER), f"{checkpoint_dir(spark)}/token-counts",
+        documents(spark, tables_dir), tokenizer_file(WORD_TOKENIZER), f"{checkpoint_dir(spark)}/token-counts/{folder}",
         normalise=tokens.spaces_do_not_count, carry=["doc_id"])
     return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 

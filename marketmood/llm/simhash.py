@@ -27,7 +27,7 @@ from marketmood.llm.gray_index import GrayIndex
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # Shingle hashes counted at once, and fingerprints indexed at once.
 HASHES = 1 << 16
-INDEXED = 1 << 15
+INDEXED = 1 << 12
 # Values of one byte as eight 0/1 columns, highest bit first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -80,8 +80,8 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             nodes.append(F.shiftleft(band, 12).bitwiseOR(inner) + F.lit((4 * i + j) << 28))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in _whole_nodes(batches):
-            index = GrayIndex(np.unique(values))
+        for values, top in _whole_nodes(batches):
+            index = GrayIndex(values, top)
             root = np.arange(len(index.values))
             for a, b in index.pairs_within(max_bits):
                 root = local_roots(len(root), np.concatenate([a, np.arange(len(root))]), np.concatenate([b, root]))
@@ -90,12 +90,14 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found[linked]), pa.array(found[root[linked]])], ["a", "b"])
 
     routed = distinct.select("fingerprint", F.explode(F.array(*nodes)).alias("node"))
-    return (routed.repartition("node").sortWithinPartitions("node")
+    # A set number of parts, as their work is large for their size.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (routed.repartition(parts, "node").sortWithinPartitions("node")
             .mapInArrow(link, "a bigint, b bigint"))
 
 
-def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Fingerprints of whole top nodes, about INDEXED at a time, from rows sorted by node."""
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fingerprints and their top nodes, whole nodes of about INDEXED at a time, from rows sorted by node."""
     held, size = [], 0
     for batch in batches:
         values, nodes = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
@@ -107,12 +109,12 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             if cut == len(nodes):
                 size += cut
                 continue
-            yield np.concatenate([v for v, _ in held])
+            yield tuple(map(np.concatenate, zip(*held)))
             held, size, values, nodes = [], 0, values[cut:], nodes[cut:]
         held.append((values, nodes))
         size += len(values)
     if size:
-        yield np.concatenate([v for v, _ in held])
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3,

@@ -16,20 +16,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.llm.common import carried
+from marketmood.llm.words import by_word, load
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 # Characters encoded at once.
 PORTION = 1 << 20
+# Words whose counts a task remembers, and words encoded at once.
+KNOWN_WORDS, ENCODED = 1 << 19, 4096
+
+
+class WordCounter:
+    """Token counts of texts as sums over their words, for tokenizers that encode word by word."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        split = [text.encode().split() for text in texts]
+        new = sorted(set().union(*split) - self.known.keys())
+        for lo in range(0, len(new), ENCODED):
+            part = new[lo:lo + ENCODED]
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            self.known.update(zip(part, (len(e.ids) for e in encoded)))
+        return [sum(map(self.known.__getitem__, words)) for words in split]
 
 
 def load_counter(file: bytes, kind: str) -> Callable[[list[str]], list[int]]:
     """A function giving token counts by the library for this ``kind`` of file (``.json`` or ``.model``)."""
     if kind == ".json":
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(file.decode())
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load(file)
+        if by_word(tokenizer):
+            return WordCounter(tokenizer)
         return lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     if kind == ".model":
         import sentencepiece

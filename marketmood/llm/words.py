@@ -10,6 +10,7 @@ to the tokenizer's pieces.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -29,7 +30,8 @@ ENCODED, DECODED = 4096, 64
 
 
 def load(file: bytes):
-    """The tokenizer in ``file``, encoding whole texts as they are."""
+    """The tokenizer in ``file``, encoding whole texts as they are, on one core as a task has no more."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(file.decode())
@@ -38,6 +40,12 @@ def load(file: bytes):
     return tokenizer
 
 
+def by_word(tokenizer) -> bool:
+    """Whether a text's ids are those of its words, white space having none."""
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in (" a  b\n", "a", "b")]
+    return ids[0] == ids[1] + ids[2]
+
+
 def word_lists(texts: pa.ChunkedArray, lists: int) -> list[list[bytes]]:
     """The distinct words of ``texts`` in ``lists`` sorted lists; a word's list depends on the word alone."""
     found = set()
@@ -49,6 +57,15 @@ def word_lists(texts: pa.ChunkedArray, lists: int) -> list[list[bytes]]:
     return split
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, kind: type, count: int) -> np.ndarray:
+    size = int(count) * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), kind)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
            carry: list[str] | None = None) -> DataFrame:
     """``row`` (struct of the carried columns) and ``ids`` (``array<int>``) per document.
@@ -59,8 +76,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
     """
     file = Path(tokenizer_file).read_bytes()
     probe = load(file)
-    if probe.encode(" a  b\n", add_special_tokens=False).ids != [
-            i for word in "ab" for i in probe.encode(word, add_special_tokens=False).ids]:
+    if not by_word(probe):
         raise ValueError(f"{tokenizer_file} does not encode texts word by word")
 
     rows = docs.select(carried(docs, carry).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
@@ -74,8 +90,13 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
                          "list": pa.array(full, pa.int32()),
                          "words": pa.array([b" ".join(split[i]).decode() for i in full], pa.string())})
 
+    kind = np.min_scalar_type(probe.get_vocab_size(with_added_tokens=True))
+    loaded = []  # filled once in each task
+
     def encode_words(group: pa.Table) -> pa.Table:
-        tokenizer, ids = load(file), {}
+        if not loaded:
+            loaded.append(load(file))
+        tokenizer, ids = loaded[0], {}
         words = sorted(set().union(*(one.as_py().split(" ") for one in group["words"])))
         for lo in range(0, len(words), ENCODED):
             part = words[lo:lo + ENCODED]
@@ -83,19 +104,20 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
         sizes, joined = [], []
         for one in group["words"]:
             found = [ids[word] for word in one.as_py().split(" ")]
-            sizes.append(np.array([len(i) for i in found], np.int32))
-            joined.append(np.concatenate(found))
-        return pa.table({"block": group["block"], "list": group["list"], "sizes": pa.array(sizes, pa.list_(pa.int32())),
-                         "ids": pa.array(joined, pa.list_(pa.int32()))})
+            sizes.append(squeezed(np.array([len(i) for i in found], np.int32)))
+            joined.append(squeezed(np.concatenate(found).astype(kind)))
+        return pa.table({"block": group["block"], "list": group["list"], "sizes": pa.array(sizes, pa.binary()),
+                         "ids": pa.array(joined, pa.binary())})
 
     def join_by_position(group: pa.Table, encoded: pa.Table) -> pa.Table:
         group, encoded = unpack(group["packed"]), encoded.sort_by("list")
         split = word_lists(group["text"], lists)
-        place = {}
-        for i in encoded["list"].to_pylist():
+        place, sizes, ids = {}, [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        for i, size, part in zip(*(encoded[c].to_pylist() for c in ("list", "sizes", "ids"))):
             place.update(zip(split[i], range(len(place), len(place) + len(split[i]))))
-        sizes = encoded["sizes"].combine_chunks().flatten().to_numpy()
-        ids = encoded["ids"].combine_chunks().flatten().to_numpy()
+            sizes.append(unsqueezed(size, np.int32, len(split[i])))
+            ids.append(unsqueezed(part, kind, sizes[-1].sum()).astype(np.int32))
+        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
         starts = np.cumsum(sizes) - sizes
         found = []
         for text in group["text"]:
@@ -106,7 +128,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
         return pa.table({"row": group["row"], "ids": pa.array(found, pa.list_(pa.int32()))})
 
     encoded = (blocked.groupBy("block").applyInArrow(distinct_words, "block bigint, list int, words string")
-               .groupBy("list").applyInArrow(encode_words, "block bigint, list int, sizes array<int>, ids array<int>"))
+               .groupBy("list").applyInArrow(encode_words, "block bigint, list int, sizes binary, ids binary"))
     row = rows.schema["row"].dataType.simpleString()
     return (blocked.groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInArrow(join_by_position, f"row {row}, ids array<int>"))
@@ -126,13 +148,11 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: s
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = []
             for lo in range(0, len(batch), DECODED):
                 part = batch.slice(lo, DECODED)
                 joined = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(pc.fill_null(part.value_lengths(), 0))]), pa.int32()),
                     pieces.take(part.flatten()))
-                parts.append(pc.if_else(part.is_valid(), pc.binary_join(joined, " "), None))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+                yield pc.if_else(part.is_valid(), pc.binary_join(joined, " "), None)
 
     return encoded.withColumn(decoded, text(F.col(ids)))
