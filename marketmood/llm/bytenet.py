@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,25 +132,23 @@ def training_texts(labelled: DataFrame, label: str, key: str, text: str, per_lab
 
 def probabilities(net: ByteNet, text: Column) -> Column:
     """The class probabilities of each whole text as ``array<double>``."""
-    @F.pandas_udf("array<double>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = []
             for part in _portions(texts):
                 rows, starts = windows(part)
                 scores = np.add.reduceat(net.scores(rows), starts) / np.diff(np.append(starts, len(rows)))[:, None]
-                found.extend(softmax(scores.astype(np.float64)))
-            yield pd.Series(found)
+                yield pa.array(list(softmax(scores.astype(np.float64))), pa.list_(pa.float64()))
 
     return score(text)
 
 
-def _portions(texts: pd.Series, chars: int = 1 << 20) -> Iterator[list[str | None]]:
+def _portions(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str | None]]:
     """The texts in lists of about ``chars`` characters."""
     held, size = [], 0
     for text in texts:
-        held.append(text)
-        size += len(text or "")
+        held.append(text.as_py())
+        size += len(held[-1] or "")
         if size >= chars:
             yield held
             held, size = [], 0

@@ -13,7 +13,7 @@ import numpy as np
 
 FANOUT = 8
 # (query, node) pairs held at once.
-FRONTIER = 1 << 21
+FRONTIER = 1 << 18
 
 
 def gray_rank(x: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -53,10 +52,10 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3, seed: int = 42,
                  carry: list[str] | None = None) -> DataFrame:
     """``row`` (struct of the carried columns) and ``fingerprint`` (its 64 bits as a bigint) per document."""
-    @F.pandas_udf("bigint")
-    def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("bigint")
+    def simhash(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.Series(np.array([fingerprint(t, shingle, seed) for t in batch], np.uint64).view(np.int64))
+            yield pa.array(np.array([fingerprint(t.as_py(), shingle, seed) for t in batch], np.uint64).view(np.int64))
 
     return docs.select(carried(docs, carry).alias("row"), simhash(docs[text]).alias("fingerprint"))
 
@@ -136,10 +135,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     return marked.join(named, "fingerprint").select("row", "fingerprint", "component")
 
 
-def first_of_each_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the one of the smallest key."""
-    grouped = near_duplicates(docs, key=key, **options).withColumn("key", F.col("row")[key])
-    first = Window.partitionBy("component").orderBy("fingerprint")
-    chosen = (grouped.where(F.col("key").eqNullSafe(F.col("component")))
-              .withColumn("place", F.row_number().over(first)).where("place = 1"))
-    return uncarried(chosen, "row")
+    keyed = docs.select(carried(docs).alias("row"), docs[key].alias("key"), docs[text].alias("text"),
+                        F.xxhash64(docs[key], docs[text]).alias("row_key"))
+    grouped = near_duplicates(keyed, "key", "text", carry=["row_key", "key"], **options)
+    first = Window.partitionBy("component").orderBy("row.row_key")
+    chosen = (grouped.where(F.col("row.key").eqNullSafe(F.col("component")))
+              .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.row_key"))
+    # Rows equal in key and text share a row key; one of them stays.
+    once = Window.partitionBy("row_key").orderBy("row_key")
+    kept = (keyed.join(chosen, "row_key", "left_semi")
+            .withColumn("place", F.row_number().over(once)).where("place = 1"))
+    return uncarried(kept, "row")
