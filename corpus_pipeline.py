@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, token ``ids`` and the text they decode to."""
-    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
-    encoded = words.decode(words.encode(docs, tokenizer, carry=["doc_id", "lang", "source"]), tokenizer)
+    encoded = words.encode(docs, queries.tokenizer_file(queries.WORD_TOKENIZER), carry=["doc_id", "lang", "source"],
+                           decoded=True)
     return encoded.select("row.*", "ids", "decoded")
 
 

@@ -112,22 +112,30 @@ def train(texts: list[str], labels: np.ndarray, classes: int, balance: float, st
     return net
 
 
-def training_texts(labelled: DataFrame, label: str, key: str, text: str, per_label: int, pieces: int) -> pd.DataFrame:
-    """``label`` and ``text`` of at most ``per_label`` rows per label, as ``pieces`` stretches of each text.
+def training_texts(docs: DataFrame, labelled: DataFrame, label: str, key: str, text: str, per_label: int,
+                   pieces: int) -> pd.DataFrame:
+    """``label`` and ``text`` of at most ``per_label`` documents per label, as ``pieces`` stretches of each text.
 
-    The rows are those with the smallest key hashes, so a rerun draws the same
-    ones; the stretches are spread evenly over the text.
+    ``labelled`` holds keys and labels. The documents are those with the
+    smallest key hashes, so a rerun draws the same ones; the stretches are
+    spread evenly over the text.
     """
-    drawn = labelled.select(F.col(label).alias("label"), F.xxhash64(key).alias("draw")).where("label IS NOT NULL")
-    order = Window.partitionBy("label").orderBy("draw")
-    drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    rows = labelled.select(F.col(label).alias("label"), F.col(key).alias("key"),
+                           (F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)).alias("draw")).where("label IS NOT NULL")
+    # One row per label. Twice the share needed leaves enough rows to draw from, few to sort.
+    counts = F.broadcast(rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("label").orderBy("draw", "key")
+    drawn = (rows.join(counts, "label").where(F.col("draw") * F.col("n") <= 2 * per_label + 10)
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+             .select("label", "key", "draw"))
     size, share = F.length("text"), F.col("i") / max(1, pieces - 1)
-    taken = (labelled.select(F.col(label).alias("label"), F.xxhash64(key).alias("draw"), F.col(text).alias("text"))
-             .where("text <> ''")
-             .join(F.broadcast(drawn.select("label", "draw").distinct()), ["label", "draw"])  # per_label bounds it
-             .withColumn("i", F.explode(F.when(size <= LENGTH, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(pieces - 1)))))
-             .select("label", "draw", "i", F.substring("text", (1 + share * F.greatest(size - LENGTH, F.lit(0))).cast("int"), F.lit(LENGTH)).alias("text")))
-    return taken.toPandas().sort_values(["draw", "i", "text"], ignore_index=True)
+    taken = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text <> ''")
+             .join(F.broadcast(drawn), "key")  # at most per_label rows per label
+             .withColumn("i", F.explode(F.when(size <= LENGTH, F.array(F.lit(0)))
+                                        .otherwise(F.sequence(F.lit(0), F.lit(pieces - 1)))))
+             .select("label", "draw", "i", F.substring(
+                 "text", (1 + share * F.greatest(size - LENGTH, F.lit(0))).cast("int"), F.lit(LENGTH)).alias("text")))
+    return taken.toPandas().sort_values(["draw", "label", "i", "text"], ignore_index=True)
 
 
 def probabilities(net: ByteNet, text: Column) -> Column:

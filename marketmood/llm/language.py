@@ -17,11 +17,11 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text", lang: str
     """``row`` (struct of the carried columns), ``language`` and ``score`` (its probability) per document.
 
     The network learns from at most ``per_language`` texts of each language in
-    ``labelled``; only the text of ``docs`` is looked at. Null texts and texts
+    ``labelled`` (keys and labels); a score looks at nothing but the text. Null texts and texts
     without a letter are ``und`` with score 0, and so is everything when no
     labelled text exists.
     """
-    known = bytenet.training_texts(labelled, lang, key, text, per_language, pieces=4)
+    known = bytenet.training_texts(docs, labelled, lang, key, text, per_language, pieces=4)
     names = sorted(known["label"].unique())
     has_letter = F.coalesce(docs[text].rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(carried(docs, carry).alias("row"), F.when(has_letter, docs[text]).alias("text"))

@@ -15,11 +15,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", labe
     """``row`` (struct of the carried columns) and ``score``, the probability of label 1, per document.
 
     The network learns from at most ``per_label`` texts of each label in
-    ``labelled``; only the text of ``docs`` is looked at. Null texts score as
+    ``labelled`` (keys and labels); a score looks at nothing but the text. Null texts score as
     empty ones. Without labelled texts of both kinds, every score is the share
     of label 1 among those there are, or 0.5.
     """
-    known = bytenet.training_texts(labelled, label, key, text, per_label, pieces=4)
+    known = bytenet.training_texts(docs, labelled, label, key, text, per_label, pieces=4)
     labels = known["label"].to_numpy(dtype=np.int64)
     rows = docs.select(carried(docs, carry).alias("row"), docs[text].alias("text"))
     if len(set(labels)) < 2:

@@ -69,8 +69,7 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score; a third of the labels is held out of the training."""
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    labelled = docs.where(document_fold(3) != 1).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    scored = quality.score_quality(docs, labelled, carry=["doc_id"]).select("row.doc_id", "score")
+    scored = quality.score_quality(docs, labels.where(document_fold(3) != 1), carry=["doc_id"]).select("row.doc_id", "score")
     return scored.select("doc_id", F.coalesce(document_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -98,9 +97,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    encoded = words.encode(documents(spark, tables_dir), tokenizer_file(WORD_TOKENIZER), carry=["doc_id"])
-    decoded = words.decode(encoded, tokenizer_file(WORD_TOKENIZER))
-    return decoded.select("row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+    encoded = words.encode(documents(spark, tables_dir), tokenizer_file(WORD_TOKENIZER), carry=["doc_id"], decoded=True)
+    return encoded.select("row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

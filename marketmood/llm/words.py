@@ -67,9 +67,11 @@ def unsqueezed(data: bytes, kind: type, count: int) -> np.ndarray:
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
-           carry: list[str] | None = None) -> DataFrame:
+           carry: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """``row`` (struct of the carried columns) and ``ids`` (``array<int>``) per document.
 
+    With ``decoded``, a column of that name has the text that the ids decode to.
+
     The ids are those of the whole text without added special tokens; special
     strings inside a text count as the tokenizer's defaults have it. Null,
     empty and blank texts have no ids. Repeated rows keep one result each.
@@ -90,6 +92,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
                          "list": pa.array(full, pa.int32()),
                          "words": pa.array([b" ".join(split[i]).decode() for i in full], pa.string())})
 
+    pieces = piece_table(probe) if decoded else None
     kind = np.min_scalar_type(probe.get_vocab_size(with_added_tokens=True))
     loaded = []  # filled once in each task
 
@@ -125,34 +128,39 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
             size = sizes[at]
             ends = np.cumsum(size)
             found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-        return pa.table({"row": group["row"], "ids": pa.array(found, pa.list_(pa.int32()))})
+        out = {"row": group["row"], "ids": pa.array(found, pa.list_(pa.int32()))}
+        return pa.table(out if pieces is None else out | {"decoded": pa.concat_arrays(decoded_texts(out["ids"], pieces))})
 
     encoded = (blocked.groupBy("block").applyInArrow(distinct_words, "block bigint, list int, words string")
                .groupBy("list").applyInArrow(encode_words, "block bigint, list int, sizes binary, ids binary"))
     row = rows.schema["row"].dataType.simpleString()
     return (blocked.groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(join_by_position, f"row {row}, ids array<int>"))
-
+            .applyInArrow(join_by_position, f"row {row}, ids array<int>" + ", decoded string" * decoded))
 
-def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of its ids, special tokens included, in column ``decoded``.
 
-    Null ids decode to null. The piece table has one row per id of the
-    tokenizer, so every task holds it whole.
-    """
-    tokenizer = load(Path(tokenizer_file).read_bytes())
+def piece_table(tokenizer) -> pa.Array:
+    """The piece of every id. It has one row per id of the tokenizer, so every task holds it whole."""
     if tokenizer.decoder is not None:
-        raise ValueError(f"{tokenizer_file} has a decoder of its own; only pieces joined by blanks are supported")
-    pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))])
+        raise ValueError("the tokenizer has a decoder of its own; only pieces joined by blanks are supported")
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))], pa.string())
+
+
+def decoded_texts(ids: pa.Array, pieces: pa.Array) -> Iterator[pa.Array]:
+    """The texts of lists of ids, joined to their pieces a few lists at a time."""
+    for lo in range(0, len(ids), DECODED):
+        part = ids.slice(lo, DECODED)
+        ends = np.cumsum(pc.fill_null(part.value_lengths(), 0))
+        joined = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pieces.take(part.flatten()))
+        yield pc.if_else(part.is_valid(), pc.binary_join(joined, " "), None)
+
+
+def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encoded`` with the text of its ids, special tokens included, in column ``decoded``; null for null ids."""
+    pieces = piece_table(load(Path(tokenizer_file).read_bytes()))
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lo in range(0, len(batch), DECODED):
-                part = batch.slice(lo, DECODED)
-                joined = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(pc.fill_null(part.value_lengths(), 0))]), pa.int32()),
-                    pieces.take(part.flatten()))
-                yield pc.if_else(part.is_valid(), pc.binary_join(joined, " "), None)
+            yield from decoded_texts(batch, pieces)
 
     return encoded.withColumn(decoded, text(F.col(ids)))
