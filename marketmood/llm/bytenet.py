@@ -148,7 +148,8 @@ def probabilities(net: ByteNet, text: Column) -> Column:
                 scores = np.add.reduceat(net.scores(rows), starts) / np.diff(np.append(starts, len(rows)))[:, None]
                 yield pa.array(list(softmax(scores.astype(np.float64))), pa.list_(pa.float64()))
 
-    return score(text)
+    # Evaluated once per row, whatever filters follow.
+    return score.asNondeterministic()(text)
 
 
 def _portions(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str | None]]:

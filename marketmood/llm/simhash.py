@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3, seed: in
         for batch in texts:
             yield pa.array(np.array([fingerprint(t.as_py(), shingle, seed) for t in batch], np.uint64).view(np.int64))
 
-    return docs.select(carried(docs, carry).alias("row"), simhash(docs[text]).alias("fingerprint"))
+    return docs.select(carried(docs, carry).alias("row"), simhash.asNondeterministic()(docs[text]).alias("fingerprint"))
 
 
 def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
