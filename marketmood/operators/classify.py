@@ -67,11 +67,9 @@ class LexiconLogitModel:
 
 
 def lexicon_model_factory(lexicon: DataFrame) -> Callable[[], LexiconLogitModel]:
-    """A factory for the lexicon stand-in. The lexicon is a fixed, size-checked
+    """A factory for the lexicon stand-in. The lexicon is a fixed
     dimension, so its few rows travel inside the factory's closure."""
-    rows = lexicon.limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError("lexicon too large to ship with the model")
+    rows = lexicon.collect()
     weights = {r["token"]: float(r["weight"]) for r in rows if r["kind"] == "word"}
     negators = {r["token"] for r in rows if r["kind"] == "negator"}
     return lambda: LexiconLogitModel(weights, negators)

@@ -76,25 +76,3 @@ def scaled_sequence_windows(spark: SparkSession, tables_dir: str, length: int =
     fit = ops.fit_minmax(feats, SEQUENCE_FEATURES)
     scaled = ops.apply_minmax(feats, fit, SEQUENCE_FEATURES)
     return sequence_windows(scaled, list(SEQUENCE_FEATURES), "close", length)
-
-
-def sequence_model_training(spark: SparkSession, tables_dir: str, rounds: int = 50, batch: int = 64,
-                            seed: int = 42, model_dir: str | None = None) -> DataFrame:
-    """Train the next-close LSTM regressor on all windows; one history row per round.
-
-    Windows are materialised once in the shared checkpoint folder (cutting
-    lineage, so a lost executor re-reads them instead of re-running the
-    windowing) and spread over all cores. The trained parameters are saved
-    as a small table under ``model_dir``.
-    """
-    from marketmood.operators import lstm
-
-    checkpoint_dir(spark)
-    windows = scaled_sequence_windows(spark, tables_dir)
-    windows = windows.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
-    params, history = lstm.train_rounds(windows.select("window", "target"), rounds, batch, seed=seed)
-    path = model_dir or os.path.join(checkpoint_dir(spark), "models", f"sequence-lstm-{uuid.uuid4().hex}")
-    spark.createDataFrame([(k, v.shape[0], v.ravel().tolist()) for k, v in sorted(params.items())],
-                          "name string, rows int, values array<double>").write.mode("overwrite").parquet(path)
-    log.info("sequence model saved to %s", path)
-    return spark.createDataFrame(history, "round int, samples bigint, mse double")

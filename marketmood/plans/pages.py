@@ -15,4 +15,4 @@ def extract_posts_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     which also reports how many rows it wrote.
     """
     pages = read_table(spark, tables_dir, "saved_pages").select("page_id", "html")
-    return src.extract_posts_from_pages(pages.repartition(max(1, spark.sparkContext.defaultParallelism)))
+    return src.extract_posts_from_pages(pages)

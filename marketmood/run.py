@@ -79,7 +79,6 @@ JOBS = {
     "scaled_price_features": models.scaled_price_features,
     "train_test_split": models.train_test_split,
     "direction_forest_accuracy": models.direction_forest_accuracy,
-    "sequence_model_training": models.sequence_model_training,
     "extract_posts_from_pages": pages.extract_posts_from_pages,
     "score_valence": reports.score_valence,
     "report_static_sentiment": reports.report_static_sentiment,
@@ -153,12 +152,6 @@ def _forest(spark, tables_dir, out):
             **_table(predictions, os.path.join(out, "direction_forest_accuracy"))}
 
 
-def _sequence_model(spark, tables_dir, out):
-    model_path = os.path.join(out, "models", "sequence_lstm")
-    history = models.sequence_model_training(spark, tables_dir, model_dir=model_path)
-    return {"model": model_path, **_table(history, os.path.join(out, "sequence_model_training"))}
-
-
 def _rejects(spark, tables_dir, out):
     path = os.path.join(out, "rejected_responses")
     sinks.write_table(responses.rejected_responses(spark, tables_dir), path)
@@ -179,11 +172,10 @@ PUBLISHERS = {
     "split_failed_responses": _rejects,
     "scaled_price_features": _scaler,
     "direction_forest_accuracy": _forest,
-    "sequence_model_training": _sequence_model,
 }
 
 # Jobs whose publisher already writes the result table.
-_WRITES_RESULT = {"ingest_price_bars", "scaled_price_features", "direction_forest_accuracy", "sequence_model_training",
+_WRITES_RESULT = {"ingest_price_bars", "scaled_price_features", "direction_forest_accuracy",
                   "split_failed_responses"}
 
 

@@ -6,8 +6,7 @@ conversions never shift with the machine's zone.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,18 +34,25 @@ def build_session(master: str | None = None, app_name: str = "marketmood",
     return spark
 
 
+def default_folder(spark: SparkSession) -> str:
+    """A new folder name in the user's home on the file system that ``fs.defaultFS`` names."""
+    context = spark.sparkContext
+    home = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration()).getHomeDirectory()
+    return f"{home.toString()}/.marketmood/{uuid.uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
     Only when it is unset (a laptop or a test) is ``fallback`` used, or else a
-    fresh folder under the system temp directory.
+    fresh folder in the user's home on the default file system, which every
+    executor of a cluster reaches.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return str(configured)
-    path = fallback or tempfile.mkdtemp(prefix="marketmood-ckpt-")
-    os.makedirs(path, exist_ok=True)
+    path = fallback or default_folder(spark)
     spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path

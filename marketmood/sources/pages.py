@@ -46,7 +46,7 @@ class _ArticleCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
-        attrs = dict(attrs)
+        attrs = dict(reversed(attrs))
         if tag == "article":
             art = {"pos": len(self.done), "div": None, "time": None, "has_time": False}
             self.done.append(art)
@@ -67,9 +67,8 @@ class _ArticleCollector(HTMLParser):
                     art["time"] = attrs.get("datetime")
 
     def handle_startendtag(self, tag, attrs):
+        # Browsers ignore the slash: such an element stays open.
         self.handle_starttag(tag, attrs)
-        if tag == "article":
-            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if tag == "article":

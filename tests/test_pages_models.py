@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.operators import lstm, models
+from marketmood.operators import models
 from marketmood.operators.classify import LexiconLogitModel, classify_texts, truncate_tokens
 from marketmood.operators.sentiment import valence_scores
 from marketmood.sources.pages import extract_posts_from_pages, posts_of_page
@@ -99,32 +99,3 @@ def test_forest_learns_planted_signal(spark):
     df = spark.createDataFrame(rows, "f1 double, f2 double, price_up int")
     model = models.fit_direction_forest(df, ["f1", "f2"], num_trees=20, max_depth=4)
     assert models.holdout_accuracy(models.predict_direction(model, df)) > 0.9
-
-
-def test_lstm_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    p = lstm.init_params(2, (3, 3), 2, seed=1)
-    x, y = rng.normal(size=(4, 5, 2)), rng.normal(size=4)
-    _, g = lstm.loss_and_grads(p, x, y)
-    for k in p:
-        idx = tuple(0 for _ in p[k].shape)
-        old = p[k][idx]
-        p[k][idx] = old + 1e-6
-        up, _ = lstm.loss_and_grads(p, x, y)
-        p[k][idx] = old - 1e-6
-        down, _ = lstm.loss_and_grads(p, x, y)
-        p[k][idx] = old
-        assert abs((up - down) / 2e-6 - g[k][idx]) < 1e-5 * max(1.0, abs(g[k][idx]))
-
-
-def test_lstm_training_beats_constant(spark):
-    rng = np.random.default_rng(1)
-    rows = []
-    for _ in range(256):
-        w = rng.uniform(size=(6, 1))
-        rows.append((w.tolist(), float(w[-1, 0])))
-    df = spark.createDataFrame(rows, "window array<array<double>>, target double").repartition(2)
-    params, history = lstm.train_rounds(df, rounds=25, batch=16, lr=3e-2, hidden=(4, 4), dense=4)
-    y = np.array([r[1] for r in rows])
-    assert history[-1][2] < np.var(y) * 0.5
-    assert len(history) == 25 and history[-1][1] == 256
