@@ -129,7 +129,7 @@ def search_tokens(c) -> F.Column:
 
 
 def search_keywords(posts: DataFrame, companies: DataFrame, text_col: str = "text",
-                    id_col: str = "post_id", carry_cols=()) -> DataFrame:
+                    id_col: str = "post_id", carry_cols=(), company_col: str = "company_id") -> DataFrame:
     """(post, company) pairs where a company's search term equals a token of
     the post, words, hashtags and cashtags alike; n_terms counts distinct
     matching terms. Case never matters; an empty term list matches nothing.
@@ -138,17 +138,18 @@ def search_keywords(posts: DataFrame, companies: DataFrame, text_col: str = "tex
     terms (one cashtag may carry a large share of posts) therefore cost no
     shuffle skew; past the size limit adaptive execution splits skewed keys.
     ``carry_cols`` (constant per post, and small) ride along as grouping
-    keys, so no join back to the posts is needed.
+    keys, so no join back to the posts is needed. ``company_col`` names the
+    column that tells companies apart.
     """
-    terms = (companies.select("company_id", F.explode("search_terms").alias("term"))
-             .select("company_id", F.lower("term").alias("term"))
+    terms = (companies.select(company_col, F.explode("search_terms").alias("term"))
+             .select(company_col, F.lower("term").alias("term"))
              .filter(F.col("term").isNotNull())
              .distinct())
     carry = [c for c in carry_cols if c != id_col]
     tokens = (posts.filter(F.col(text_col).isNotNull())
               .select(id_col, *carry, F.explode(search_tokens(F.col(text_col))).alias("term")))
     pairs = tokens.join(broadcast_if_small(terms), "term")
-    return (pairs.groupBy(id_col, "company_id", *carry)
+    return (pairs.groupBy(id_col, company_col, *carry)
             .agg(F.count_distinct("term").cast("int").alias("n_terms")))
 
 

@@ -32,13 +32,11 @@ def delivered_bars(spark: SparkSession, tables_dir: str, symbols=None, start=Non
 def current_bars(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     """One current bar per (symbol, date), later corrections applied.
 
-    The deliveries are hash-partitioned by symbol once. The latest-delivery
-    aggregate on (symbol, date) and every per-symbol window after it (moving
-    average, returns, interpolation) then run inside those partitions without
-    another shuffle. A symbol's daily bars are bounded by the trading
-    calendar, so no symbol makes a hot partition.
+    Repeats and corrections are combined before anything is shuffled by
+    symbol, so a symbol that is delivered again and again makes no hot
+    partition; its current bars are bounded by the trading calendar.
     """
-    return _ingest(delivered_bars(spark, tables_dir, symbols, start, end).repartition("symbol"))
+    return _ingest(delivered_bars(spark, tables_dir, symbols, start, end))
 
 
 def ingest_price_bars(spark: SparkSession, tables_dir: str, symbols=None, start=None, end=None) -> DataFrame:

@@ -21,6 +21,10 @@ RECENT_DAYS = 90
 TOP_POSTS = 100
 SAMPLES_PER_LABEL = 10
 TOP_CASHTAGS = 10
+DEDUP_COLUMNS = ("query", "seq", "retweet_count")
+
+# Posts that name one of these companies and one of these topics.
+TERM_GROUPS = (("#arnwell", "$ARN", "#torvane", "$TOR", "#kelmont", "$KEL"), ("defense", "contract", "earnings"))
 
 
 def scan_forum_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,23 +69,56 @@ def forum_sentiment_export(spark: SparkSession, tables_dir: str, as_of: str = DE
                          F.col("compound").alias("sentiment_score"))
 
 
+def forum_archive(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, scored: bool = True) -> DataFrame:
+    """One row per dictionary company: ``company``, the ``path`` of its archive
+    file and its recent top ``posts`` in rank order, an empty list when it has none.
+
+    With ``scored``, each post also holds its body's compound valence. A
+    company has at most ``TOP_POSTS`` posts, so its list is small.
+    """
+    recent = forum_recent_top_posts(spark, tables_dir, as_of)
+    fields = ["title", "text", "upvotes", "date"]
+    if scored:
+        recent = sentiment.valence_scores(recent, read_table(spark, tables_dir, "lexicon"), "id", "text",
+                                          carry_cols=("company", "rank", *fields))
+        recent = recent.withColumnRenamed("compound", "sentiment_score")
+        fields.append("sentiment_score")
+    ranked = recent.groupBy("company").agg(F.array_sort(F.collect_list(F.struct("rank", *fields))).alias("_ranked"))
+    posts = F.transform("_ranked", lambda p: F.struct(*[p[f].alias(f) for f in fields]))
+    names = read_table(spark, tables_dir, "companies").select("company").distinct()
+    listed = names.join(ranked, "company", "left").withColumn("posts", posts)
+    path = F.format_string("fin_text/%s/social_media/reddit/%s_reddit_data.json", "company", "company")
+    return listed.select("company", path.alias("path"), F.coalesce("posts", F.array()).alias("posts"))
+
+
+def company_forum_archive(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every dictionary company with its recent top posts, for one JSON array per company.
+
+    ``marketmood.sinks.write_json_arrays`` writes the scored form of these rows.
+    """
+    return forum_archive(spark, tables_dir, as_of, scored=False)
+
+
 def scan_microposts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched microposts once each, raw text kept, in arrival order."""
     return src.scan_microposts(read_table(spark, tables_dir, "microposts"))
 
 
-def _texted_posts(spark, tables_dir):
-    return scan_microposts(spark, tables_dir).filter(F.col("text").isNotNull())
+def texted_posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Microposts that have a text, once each: ``post_id``, ``text`` and ``columns`` only."""
+    wanted = dict.fromkeys(("post_id", "text", *columns))
+    posts = src.scan_microposts(read_table(spark, tables_dir, "microposts"), list(wanted))
+    return posts.filter(F.col("text").isNotNull())
 
 
 def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Micropost texts without mentions, links and non-ASCII-alphanumeric characters."""
-    return _texted_posts(spark, tables_dir).select("post_id", clean_post("text").alias("clean_text"))
+    return texted_posts(spark, tables_dir).select("post_id", clean_post("text").alias("clean_text"))
 
 
 def conditional_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts kept when first of their (query, raw text) group or retweeted."""
-    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir))
+    kept = ops.conditional_dedup(texted_posts(spark, tables_dir, *DEDUP_COLUMNS))
     return kept.select("post_id", "query", "seq", "retweet_count")
 
 
@@ -100,7 +137,7 @@ def labeled_kept_posts(spark: SparkSession, tables_dir: str,
     """
     carry = tuple(dict.fromkeys(("query",) + tuple(carry)))
     extra = tuple(c for c in carry if c not in ("query", "seq", "text"))
-    kept = ops.conditional_dedup(_texted_posts(spark, tables_dir), carry_cols=extra)
+    kept = ops.conditional_dedup(texted_posts(spark, tables_dir, *DEDUP_COLUMNS, *extra), carry_cols=extra)
     lexicon = read_table(spark, tables_dir, "lexicon")
     staged = kept.select("post_id", *carry, clean_post("text").alias("clean_text"))
     return sentiment.micropost_polarity(staged, lexicon, carry_cols=carry)
@@ -130,10 +167,29 @@ def micropost_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLES_PER
 
 def search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post, company) pairs whose search terms equal a token of the post."""
-    return ops.search_keywords(_texted_posts(spark, tables_dir),
+    return ops.search_keywords(texted_posts(spark, tables_dir),
                                read_table(spark, tables_dir, "companies"))
 
 
+def search_term_groups(spark: SparkSession, tables_dir: str, groups=TERM_GROUPS, lang: str = "en",
+                       since: str = "2023-01-01") -> DataFrame:
+    """Posts that hold at least one term of every group, in one language, since a UTC day.
+
+    Terms equal whole tokens (a leading '#' or '$' counts, case does not); a
+    group without terms matches nothing. Language and time are compared on raw
+    columns, so both reach the Parquet scan.
+    """
+    posts = read_table(spark, tables_dir, "microposts").filter(
+        (F.col("lang") == lang) & (F.col("created_at") >= F.lit(f"{since}T00:00:00Z").cast("timestamp")))
+    tokens = ops.search_tokens(F.col("text"))
+    found = F.lit(True)
+    for group in groups:
+        terms = F.array(*[F.lower(F.lit(term)) for term in group]).cast("array<string>")
+        found = found & F.arrays_overlap(tokens, terms)
+    wanted = posts.filter(F.col("text").isNotNull() & found)
+    return src.scan_microposts(wanted, ["post_id", "created_at", "author", "text"])
+
+
 def company_mention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct matching posts and authors per company and UTC day.
 
@@ -142,7 +198,8 @@ def company_mention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate left, authors, is planned as a group-by on (company, day,
     author) first, so a busy company-day is spread by author.
     """
-    pairs = ops.search_keywords(_texted_posts(spark, tables_dir), read_table(spark, tables_dir, "companies"),
+    pairs = ops.search_keywords(texted_posts(spark, tables_dir, "author", "created_at"),
+                                read_table(spark, tables_dir, "companies"),
                                 carry_cols=("author", "created_at"))
     return (pairs.groupBy("company_id", utc_day("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_posts"),
@@ -164,7 +221,7 @@ def approx_top_cashtags(spark: SparkSession, tables_dir: str, k: int = TOP_CASHT
     within any approximation margin; the ranking keeps at most ``k`` rows per
     day before the final shuffle.
     """
-    posts = _texted_posts(spark, tables_dir)
+    posts = texted_posts(spark, tables_dir, "created_at")
     tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"\$([A-Za-z]+)"), 1),
                                         lambda t: F.concat(F.lit("$"), F.upper(t))))
     per_post = posts.select(utc_day("created_at").alias("day"), F.explode(tags).alias("cashtag"))
@@ -294,6 +351,23 @@ SELECT post_id, company_id, count(DISTINCT term)::INTEGER AS n_terms
 FROM p JOIN c USING (term) GROUP BY post_id, company_id
 """
 
+SEARCH_TERM_GROUPS_SQL = f"""
+SELECT post_id, created_at, author, text FROM (
+  SELECT *, list_transform(regexp_extract_all(text, '[#$]?[A-Za-z0-9]+'), lambda t: lower(t)) AS tokens
+  FROM ({MICROPOSTS_SQL}))
+WHERE lang = 'en' AND created_at >= TIMESTAMP '2023-01-01 00:00:00'
+  AND list_has_any(tokens, ['#arnwell', '$arn', '#torvane', '$tor', '#kelmont', '$kel'])
+  AND list_has_any(tokens, ['defense', 'contract', 'earnings'])
+"""
+
+COMPANY_FORUM_ARCHIVE_SQL = f"""
+SELECT company, 'fin_text/' || company || '/social_media/reddit/' || company || '_reddit_data.json' AS path,
+       coalesce(posts, []) AS posts
+FROM (SELECT DISTINCT company FROM companies)
+LEFT JOIN (SELECT company, list({{'title': title, 'text': text, 'upvotes': upvotes, 'date': date}} ORDER BY rank) AS posts
+           FROM ({FORUM_RECENT_TOP_POSTS_SQL}) GROUP BY company) USING (company)
+"""
+
 COMPANY_MENTION_DAILY_SQL = f"""
 SELECT k.company_id, m.created_at::DATE AS day, count(DISTINCT k.post_id) AS n_posts,
        count(DISTINCT m.author) AS n_authors

@@ -22,8 +22,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketmood import sinks
-from marketmood.plans import (classifier, correlation, models, news, pages, prices, reports, responses,
-                              social, streams)
+from marketmood.plans import (classifier, correlation, events, models, news, pages, panels, prices, reports,
+                              responses, social, streams)
 from marketmood.session import build_session
 
 # Every job the library runs, by name: a function of (spark, tables_dir).
@@ -76,6 +76,12 @@ JOBS = {
     "approx_distinct_authors": social.approx_distinct_authors,
     "approx_top_cashtags": social.approx_top_cashtags,
     "unified_text_corpus": social.unified_text_corpus,
+    "search_term_groups": social.search_term_groups,
+    "company_forum_archive": social.company_forum_archive,
+    "news_event_study": events.news_event_study,
+    "sentiment_portfolio_backtest": events.sentiment_portfolio_backtest,
+    "author_call_record": panels.author_call_record,
+    "public_sentiment_panel": panels.public_sentiment_panel,
     "scaled_price_features": models.scaled_price_features,
     "train_test_split": models.train_test_split,
     "direction_forest_accuracy": models.direction_forest_accuracy,
@@ -132,6 +138,12 @@ def _forum_json(spark, tables_dir, out):
     return {"json_by_company": path}
 
 
+def _forum_archive(spark, tables_dir, out):
+    path = os.path.join(out, "forum_archive")
+    sinks.write_json_arrays(social.forum_archive(spark, tables_dir), path)
+    return {"json_arrays": path}
+
+
 def _posts_csv(spark, tables_dir, out):
     path = os.path.join(out, "page_posts_csv")
     n = sinks.write_posts_csv(pages.extract_posts_from_pages(spark, tables_dir), path)
@@ -155,7 +167,8 @@ def _forest(spark, tables_dir, out):
 def _rejects(spark, tables_dir, out):
     path = os.path.join(out, "rejected_responses")
     sinks.write_table(responses.rejected_responses(spark, tables_dir), path)
-    return {"rejects": path, **_table(responses.split_failed_responses(spark, tables_dir),
+    counts = sinks.outcome_counts(responses.split_failed_responses(spark, tables_dir))
+    return {"rejects": path, "responses_by_outcome": counts, **_table(responses.split_failed_responses(spark, tables_dir),
                                       os.path.join(out, "split_failed_responses"))}
 
 
@@ -168,6 +181,7 @@ PUBLISHERS = {
     "tag_symbol_news": _articles,
     "news_highlight_report": _highlights,
     "forum_sentiment_export": _forum_json,
+    "company_forum_archive": _forum_archive,
     "extract_posts_from_pages": _posts_csv,
     "split_failed_responses": _rejects,
     "scaled_price_features": _scaler,

@@ -7,6 +7,10 @@ empty, as spreadsheet tools expect.
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -63,6 +67,29 @@ def write_company_json(df: DataFrame, path: str, channel: str = "forum", source:
     _dynamic_overwrite(out).partitionBy(company_col, "channel", "source").json(path)
 
 
+def write_json_arrays(lists: DataFrame, root: str, path_col: str = "path", rows_col: str = "posts") -> None:
+    """One file per row at ``root``/``path_col``, holding ``rows_col`` as one JSON array.
+
+    An empty list gives ``[]``. Executors write the files, each under a new
+    name first and then moved into place, so a reader never sees half a file
+    and a repeated task or run replaces it. ``root`` is a local path or any
+    URI that pyarrow can open, and every executor must reach it.
+    """
+    texts = lists.select(path_col, F.to_json(rows_col, {"ignoreNullFields": "false"}).alias("_json"))
+
+    def write(rows):
+        fs, base = FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (LocalFileSystem(), root)
+        for target, text in rows:
+            path = f"{base.rstrip('/')}/{target}"
+            fs.create_dir(os.path.dirname(path), recursive=True)
+            part = f"{path}.{uuid.uuid4().hex}.part"
+            with fs.open_output_stream(part) as out:
+                out.write(text.encode("utf-8"))
+            fs.move(part, path)
+
+    texts.foreachPartition(write)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     """A Parquet table (quarantine, reject, fitted-scaler or bars table)."""
     w = df.write.mode("overwrite")

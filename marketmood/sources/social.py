@@ -24,13 +24,15 @@ def scan_forum_posts(posts: DataFrame) -> DataFrame:
                     epoch_seconds_to_timestamp(F.col("created_utc")).alias("created_at")))
 
 
-def scan_microposts(posts: DataFrame) -> DataFrame:
+def scan_microposts(posts: DataFrame, columns=MICROPOST_COLUMNS) -> DataFrame:
     """Searched microposts once each, raw text untouched, ``seq`` ordering arrival.
 
+    Only ``columns`` (which must name ``post_id``) are read and shuffled.
+
     Re-delivered rows are identical, so a whole-row ``distinct`` removes
     them. The rows are hash-partitioned on ``post_id`` first (a post has only
     a few re-deliveries, so no key is hot); the distinct then runs inside
     each partition, and every later per-post aggregate, such as summing a
     post's token scores, reuses that partitioning instead of shuffling again.
     """
-    return posts.select(*MICROPOST_COLUMNS).repartition("post_id").distinct()
+    return posts.select(*columns).repartition("post_id").distinct()

@@ -67,6 +67,8 @@ def _close(a, b, tol):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, dict):  # a struct: its values in field order
+        b = tuple(b.values())
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, dict) and isinstance(b, dict):

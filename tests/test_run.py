@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -83,6 +84,30 @@ def test_forum_json_per_company(spark, small_dir, tmp_path):
     assert {"company", "channel", "source", "sentiment_score"} <= set(back.columns)
 
 
+def test_forum_archive_has_one_array_per_company(spark, small_dir, tmp_path):
+    for _ in range(2):  # a second run replaces the arrays
+        summary = run.run_job(spark, "company_forum_archive", small_dir, str(tmp_path))
+    listed = spark.read.parquet(summary["table"]).collect()
+    scores = {r["id"]: r["sentiment_score"] for r in social.forum_sentiment_export(spark, small_dir).collect()}
+    files = [p for p in glob.glob(os.path.join(summary["json_arrays"], "**"), recursive=True) if os.path.isfile(p)]
+    assert len([p for p in files if p.endswith(".json")]) == len(listed)
+    assert all(p.endswith((".json", ".crc")) for p in files)
+    found = []
+    for row in listed:
+        with open(os.path.join(summary["json_arrays"], row["path"]), encoding="utf-8") as f:
+            entries = json.load(f)
+        assert [{k: e[k] for k in ("title", "text", "upvotes", "date")} for e in entries] \
+            == [p.asDict() for p in row["posts"]]
+        found += [e["sentiment_score"] for e in entries]
+    assert any(not row["posts"] for row in listed) or len(found) > 0
+    assert sorted(found) == sorted(scores.values())
+
+
+def test_outcomes_are_reported(spark, small_dir, tmp_path):
+    summary = run.run_job(spark, "split_failed_responses", small_dir, str(tmp_path))
+    assert sum(summary["responses_by_outcome"].values()) == spark.read.parquet(summary["table"]).count()
+
+
 def test_highlight_report_lines(spark, small_dir, tmp_path):
     summary = run.run_job(spark, "news_highlight_report", small_dir, str(tmp_path))
     means = responses.mean_highlight_sentiment(spark, small_dir)
