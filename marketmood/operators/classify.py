@@ -1,112 +1,61 @@
-"""Batched text classification in Python workers.
+"""Three-class text sentiment: a linear model over hashed words, fitted by Spark ML.
 
-A *model factory* is a zero-argument callable returning a model object with
-``labels`` (class names in output order) and ``logits(texts) -> ndarray`` of
-shape (len(texts), len(labels)). The factory runs once per Python worker
-process and the model is reused for every Arrow batch that worker sees, so a
-large pretrained network (for example an ONNX export run with onnxruntime) is
-loaded once, not once per row. Texts are cut to ``max_tokens`` tokens, the
-model's input limit. Softmax, the label map and the confidence are computed
-JVM-side from the returned logits.
+The model is an ordinary saved pipeline, so it is trained once, loaded by path
+and applied inside the executors' JVMs.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.functions.stats import label_probabilities, softmax_confidence
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_TOKENS = 512
-_WORD = re.compile(r"[A-Za-z']+|[^\sA-Za-z']")
-_MODELS: dict[int, object] = {}
-
-
-class LexiconLogitModel:
-    """A three-class stand-in for a pretrained classifier, driven by a lexicon.
-
-    Logits are the summed positive and negative word weights (negated after a
-    negator) against a fixed neutral margin. It needs no weights files, which
-    suits tests and machines without a model; pass a real model factory for
-    production scoring.
-    """
-
-    labels = ["positive", "negative", "neutral"]
-
-    def __init__(self, weights: dict[str, float], negators: set[str], neutral_margin: float = 1.0):
-        self.weights = weights
-        self.negators = negators
-        self.neutral_margin = neutral_margin
+LABELS = ("negative", "neutral", "positive")
+WORD_PATTERN = "[a-z0-9']+"
+WORD_FEATURES = 1 << 14
+# L1 strength: most words say nothing about sentiment and get no weight.
+PENALTY = 0.003
+ITERATIONS = 50
 
-    def logits(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), 3))
-        for i, t in enumerate(texts):
-            pos = neg = 0.0
-            prev = None
-            for tok in (w.lower().replace("'", "") for w in _WORD.findall(t or "")):
-                v = self.weights.get(tok)
-                if v is not None:
-                    if prev in self.negators:
-                        v = -0.74 * v
-                    if v > 0:
-                        pos += v
-                    else:
-                        neg -= v
-                prev = tok
-            out[i] = (pos, neg, self.neutral_margin)
-        return out
 
+def _with_words(df: DataFrame, text_col: str, max_tokens: int | None) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(WORD_PATTERN), 0)
+    return df.withColumn("_words", words if max_tokens is None else F.slice(words, 1, max_tokens))
 
-def lexicon_model_factory(lexicon: DataFrame) -> Callable[[], LexiconLogitModel]:
-    """A factory for the lexicon stand-in. The lexicon is a fixed
-    dimension, so its few rows travel inside the factory's closure."""
-    rows = lexicon.collect()
-    weights = {r["token"]: float(r["weight"]) for r in rows if r["kind"] == "word"}
-    negators = {r["token"] for r in rows if r["kind"] == "negator"}
-    return lambda: LexiconLogitModel(weights, negators)
 
+def fit_text_classifier(examples: DataFrame, text_col: str = "text", label_col: str = "label") -> PipelineModel:
+    """Fit on texts whose ``label_col`` is one of ``LABELS``; other rows are left out."""
+    labels = F.array(*[F.lit(x) for x in LABELS])
+    rows = (_with_words(examples.filter(F.col(label_col).isin(*LABELS)), text_col, None)
+            .select("_words", (F.array_position(labels, F.col(label_col)) - 1).cast("double").alias("_class")))
+    return Pipeline(stages=[
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_FEATURES),
+        Normalizer(inputCol="_counts", outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="_class", predictionCol="_prediction",
+                           probabilityCol="_probability", rawPredictionCol="_raw", family="multinomial",
+                           regParam=PENALTY, elasticNetParam=1.0, maxIter=ITERATIONS),
+    ]).fit(rows)
 
-def truncate_tokens(text: str | None, max_tokens: int = MAX_TOKENS) -> str:
-    """The text cut to its first ``max_tokens`` white-space tokens."""
-    if not text:
-        return ""
-    parts = text.split()
-    return text if len(parts) <= max_tokens else " ".join(parts[:max_tokens])
 
+def classify_texts(df: DataFrame, model: PipelineModel, text_col: str = "text",
+                   max_tokens: int | None = None) -> DataFrame:
+    """``df`` with ``prediction`` (a label), ``probabilities`` (label to share) and
+    ``confidence`` (the largest share).
 
-def classify_texts(df: DataFrame, id_col: str, text_col: str, model_factory,
-                   labels, max_tokens: int = MAX_TOKENS, carry_cols=()) -> DataFrame:
-    """``id_col`` (and ``carry_cols``, passed through unchanged) with label,
-    probability map and confidence for every text."""
-    key = id(model_factory)
-    carry = [c for c in carry_cols if c not in (id_col, text_col)]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _MODELS.get(key)
-        if model is None:
-            model = _MODELS[key] = model_factory()
-        for pdf in batches:
-            texts = [truncate_tokens(t, max_tokens) for t in pdf[text_col].tolist()]
-            lg = model.logits(texts) if texts else np.zeros((0, len(labels)))
-            out = {id_col: pdf[id_col].values, **{c: pdf[c].values for c in carry}}
-            yield pd.DataFrame({**out, "logits": [list(map(float, row)) for row in lg]})
-
-    fields = [id_col, *carry]
-    ddl = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in fields)
-    scored = df.select(*fields, text_col).mapInPandas(score, f"{ddl}, logits array<double>")
-    label_arr = F.array(*[F.lit(x) for x in labels])
-    probs = label_probabilities("logits", label_arr)
-    return scored.select(
-        id_col, *carry,
-        F.element_at(label_arr, F.array_position(F.col("logits"), F.array_max("logits")).cast("int")).alias("label"),
-        probs.alias("probabilities"),
-        softmax_confidence("logits").alias("confidence"))
+    ``max_tokens`` cuts each text to its first words; a NULL text is an empty
+    one. A class that the training rows lacked has probability 0.
+    """
+    scored = model.transform(_with_words(df, text_col, max_tokens))
+    shares = vector_to_array("_probability")
+    scored = scored.withColumn("_shares", F.array(*[F.coalesce(F.get(shares, F.lit(i)), F.lit(0.0))
+                                                    for i in range(len(LABELS))]))
+    labels = F.array(*[F.lit(x) for x in LABELS])
+    top = F.array_max("_shares")
+    return scored.withColumns({
+        "prediction": F.element_at(labels, F.array_position("_shares", top).cast("int")),
+        "probabilities": F.map_from_arrays(labels, F.col("_shares")),
+        "confidence": top,
+    }).drop("_words", "_counts", "_features", "_raw", "_probability", "_prediction", "_shares")

@@ -6,11 +6,15 @@ import logging
 import os
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.operators import models as ops
 from marketmood.operators.filters import drop_incomplete_rows
+from marketmood.operators.joins import join_daily_sentiment
+from marketmood.operators.series import series_window
+from marketmood.plans.news import scan_labeled_news
 from marketmood.plans.prices import price_features
 from marketmood.session import checkpoint_dir
 
@@ -52,6 +56,7 @@ def direction_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model
     model = ops.fit_direction_forest(train, SCALED_COLUMNS, seed=seed)
     path = model_dir or os.path.join(checkpoint_dir(spark), "models", f"direction-forest-{uuid.uuid4().hex}")
     model.write().overwrite().save(path)
+    model = PipelineModel.load(path)  # judge what was saved
     predictions = ops.predict_direction(model, test).select("symbol", "date", "price_up", "prediction")
     accuracy = ops.holdout_accuracy(predictions)
     log.info("direction forest hold-out accuracy %.4f (model saved to %s)", accuracy, path)
@@ -64,6 +69,44 @@ def direction_forest_accuracy(spark: SparkSession, tables_dir: str, seed: int =
     return predictions
 
 
+SENTIMENT_FEATURES = ("close", "moving_avg", "return_pct", "sentiment_score")
+HELD_OUT_SHARE = 5  # the latest 1 / 5 of the dates
+
+
+def sentiment_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model_dir: str | None = None):
+    """Fit a forest on prices joined to news and judge it on later dates; return
+    (held-out predictions, accuracy, saved model path).
+
+    The latest fifth of the dates is held out. A bar whose direction is only
+    known from a bar on a held-out date is not trained on, so the model never
+    sees the future. Without a held-out date there is nothing to judge, and
+    without a training row nothing to fit: the result is then empty and the
+    accuracy and path are None.
+    """
+    feats = price_features(spark, tables_dir).withColumn("_next", F.lead("date").over(series_window()))
+    news = scan_labeled_news(spark, tables_dir).filter(F.col("date").isNotNull())
+    rows = drop_incomplete_rows(join_daily_sentiment(feats, news), SENTIMENT_FEATURES)
+    dates = rows.select("date").distinct()
+    first_held_out = dates.orderBy(F.desc("date")).limit(dates.count() // HELD_OUT_SHARE).agg(F.min("date")).first()[0]
+    cutoff = F.lit(first_held_out).cast("date")
+    train = rows.filter((F.col("date") < cutoff) & (F.col("_next").isNull() | (F.col("_next") < cutoff)))
+    test = rows.filter(F.col("date") >= cutoff)
+    columns = ("label_id", "symbol", "date", "price_up", "prediction")
+    if train.isEmpty():
+        return test.limit(0).withColumn("prediction", F.lit(0)).select(*columns), None, None
+    path = model_dir or os.path.join(checkpoint_dir(spark), "models", f"sentiment-forest-{uuid.uuid4().hex}")
+    ops.fit_direction_forest(train, SENTIMENT_FEATURES, seed=seed).write().overwrite().save(path)
+    predictions = ops.predict_direction(PipelineModel.load(path), test).select(*columns)
+    accuracy = ops.holdout_accuracy(predictions)
+    log.info("sentiment forest hold-out accuracy %.4f (model saved to %s)", accuracy, path)
+    return predictions, accuracy, path
+
+
+def sentiment_direction_forest(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Next-day direction of the latest news days, predicted from prices and sentiment."""
+    return sentiment_forest(spark, tables_dir, seed)[0]
+
+
 SEQUENCE_FEATURES = ("close", "moving_avg", "return_pct")
 
 

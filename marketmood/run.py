@@ -91,6 +91,9 @@ JOBS = {
     "report_sentiment_features": reports.report_sentiment_features,
     "classify_news_summaries": classifier.classify_news_summaries,
     "sentiment_price_correlation": classifier.sentiment_price_correlation,
+    "train_news_classifier": classifier.train_news_classifier,
+    "sentiment_price_correlation_published": classifier.sentiment_price_correlation_published,
+    "sentiment_direction_forest": models.sentiment_direction_forest,
     "stream_price_bar_upsert": streams.stream_price_bar_upsert,
     "stream_entity_news_ingest": streams.stream_entity_news_ingest,
     "stream_micropost_hourly_counts": streams.stream_micropost_hourly_counts,
@@ -164,6 +167,20 @@ def _forest(spark, tables_dir, out):
             **_table(predictions, os.path.join(out, "direction_forest_accuracy"))}
 
 
+def _sentiment_forest(spark, tables_dir, out):
+    model_path = os.path.join(out, "models", "sentiment_forest")
+    predictions, accuracy, saved = models.sentiment_forest(spark, tables_dir, model_dir=model_path)
+    return {"model": saved, "holdout_accuracy": accuracy,
+            **_table(predictions, os.path.join(out, "sentiment_direction_forest"))}
+
+
+def _classifier(spark, tables_dir, out):
+    model_path = os.path.join(out, "models", "news_classifier")
+    scored, accuracy, _ = classifier.classified_examples(spark, tables_dir, model_dir=model_path)
+    return {"model": model_path, "holdout_accuracy": accuracy,
+            **_table(scored, os.path.join(out, "train_news_classifier"))}
+
+
 def _rejects(spark, tables_dir, out):
     path = os.path.join(out, "rejected_responses")
     sinks.write_table(responses.rejected_responses(spark, tables_dir), path)
@@ -186,11 +203,13 @@ PUBLISHERS = {
     "split_failed_responses": _rejects,
     "scaled_price_features": _scaler,
     "direction_forest_accuracy": _forest,
+    "sentiment_direction_forest": _sentiment_forest,
+    "train_news_classifier": _classifier,
 }
 
 # Jobs whose publisher already writes the result table.
 _WRITES_RESULT = {"ingest_price_bars", "scaled_price_features", "direction_forest_accuracy",
-                  "split_failed_responses"}
+                  "split_failed_responses", "sentiment_direction_forest", "train_news_classifier"}
 
 
 def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> dict:

@@ -7,11 +7,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketmood.operators import models
-from marketmood.operators.classify import LexiconLogitModel, classify_texts, truncate_tokens
+from marketmood.operators.classify import classify_texts, fit_text_classifier
 from marketmood.operators.sentiment import valence_scores
+from marketmood.plans import classifier
+from marketmood.plans import models as model_jobs
 from marketmood.sources.pages import extract_posts_from_pages, posts_of_page
 
 # A made-up saved page: a comment hides one article, a script holds markup,
@@ -74,13 +77,43 @@ def test_valence_paths_agree(spark):
             assert math.isclose(r[part], joined[k][part], abs_tol=1e-9), (k, part)
 
 
-def test_classifier_path(spark):
-    model = LexiconLogitModel({"gain": 2.0, "loss": -2.0}, {"not"})
-    df = spark.createDataFrame([(1, "big gain"), (2, "not gain"), (3, "")], "id long, t string")
-    out = {r["id"]: r for r in classify_texts(df, "id", "t", lambda: model, model.labels).collect()}
-    assert out[1]["label"] == "positive" and out[2]["label"] == "negative" and out[3]["label"] == "neutral"
-    assert abs(sum(out[1]["probabilities"].values()) - 1) < 1e-12
-    assert truncate_tokens("a b c", 2) == "a b"
+def test_text_classifier_from_saved_model(spark, tmp_path):
+    # Made-up texts: one telling word among filler decides the label.
+    words = {"positive": "gain", "negative": "loss", "neutral": "flat"}
+    rows = [(f"shares {w} on day {i}", label) for label, w in words.items() for i in range(20)] + [("loss", "unsure")]
+    path = str(tmp_path / "model")
+    fit_text_classifier(spark.createDataFrame(rows, "text string, label string")).write().save(path)
+    df = spark.createDataFrame([(1, "big GAIN today"), (2, "a loss"), (3, "day day loss"), (4, None)], "id long, text string")
+    model = PipelineModel.load(path)
+    out = {r["id"]: r for r in classify_texts(df, model).collect()}
+    assert out[1]["prediction"] == "positive" and out[2]["prediction"] == out[3]["prediction"] == "negative"
+    assert all(abs(sum(r["probabilities"].values()) - 1) < 1e-9 for r in out.values())
+    assert all(r["confidence"] == max(r["probabilities"].values()) for r in out.values())
+    cut = {r["id"]: r for r in classify_texts(df, model, max_tokens=2).collect()}
+    assert cut[3]["probabilities"]["negative"] < out[3]["probabilities"]["negative"]
+
+
+def test_news_classifier_holds_out_whole_texts(spark, mid_dir):
+    scored, accuracy, _ = classifier.classified_examples(spark, mid_dir)
+    assert accuracy >= 0.66
+    texts = spark.read.parquet(f"{mid_dir}/labeled_texts.parquet").select("example_id", "text")
+    parts = scored.join(texts, "example_id").groupBy("text").agg(F.count_distinct("part").alias("n"))
+    assert parts.filter("n > 1").isEmpty()
+
+
+def test_sentiment_forest_never_trains_on_later_dates(spark, mid_dir, monkeypatch):
+    seen = {}
+    fit = models.fit_direction_forest
+
+    def recording(train, *args, **kwargs):
+        seen["last"], seen["looks_ahead_to"] = train.agg(F.max("date"), F.max("_next")).first()
+        return fit(train, *args, **{**kwargs, "num_trees": 5})
+
+    monkeypatch.setattr(models, "fit_direction_forest", recording)
+    predictions, accuracy, _ = model_jobs.sentiment_forest(spark, mid_dir)
+    first = predictions.agg(F.min("date")).first()[0]
+    assert seen["last"] < first and seen["looks_ahead_to"] < first
+    assert 0 <= accuracy <= 1
 
 
 def test_minmax_and_split(spark):
