@@ -95,6 +95,7 @@ JOBS = {
     "sentiment_price_correlation_published": classifier.sentiment_price_correlation_published,
     "sentiment_direction_forest": models.sentiment_direction_forest,
     "stream_price_bar_upsert": streams.stream_price_bar_upsert,
+    "stream_price_bar_upsert_restart": streams.stream_price_bar_upsert_restart,
     "stream_entity_news_ingest": streams.stream_entity_news_ingest,
     "stream_micropost_hourly_counts": streams.stream_micropost_hourly_counts,
     "stream_micropost_sentiment": streams.stream_micropost_sentiment,
@@ -220,7 +221,9 @@ def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> di
     if name in PUBLISHERS:
         summary.update(PUBLISHERS[name](spark, tables_dir, out_dir))
     if name not in _WRITES_RESULT:
-        summary.update(_table(JOBS[name](spark, tables_dir), os.path.join(out_dir, name)))
+        # A stream keeps its state in a fixed folder, so a stopped run is resumed.
+        work = {"work": os.path.join(out_dir, "streams", name)} if name.startswith("stream_") else {}
+        summary.update(_table(JOBS[name](spark, tables_dir, **work), os.path.join(out_dir, name)))
     return summary
 
 

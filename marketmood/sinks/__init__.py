@@ -11,9 +11,14 @@ import os
 import uuid
 
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from marketmood.sources.prices import BAR_COLUMNS, ingest_price_bars, nan_to_null
+from marketmood.streaming.ledger import batch_path, finished_batches
+
+BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, volume bigint, "
+               "ingested_at timestamp")
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": "", "encoding": "UTF-8"}
 
@@ -98,32 +103,37 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     w.parquet(path)
 
 
-def merge_bars_table(deliveries: DataFrame, bars_path: str) -> None:
-    """Merge delivered bars into the bars table at ``bars_path``, partitioned by symbol.
+def read_bars_table(spark: SparkSession, bars_path: str, before: int | None = None) -> DataFrame:
+    """The current bars: each symbol's rows in the newest version that holds it
+    (optionally only versions below ``before``)."""
+    versions = finished_batches(spark, bars_path, before)
+    if not versions:
+        return spark.createDataFrame([], BARS_SCHEMA)
+    rows = (spark.read.schema(f"{BARS_SCHEMA}, batch_id bigint").option("basePath", bars_path)
+            .parquet(*[batch_path(bars_path, v) for v in versions]))
+    newest = rows.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["symbol", "batch_id"], "left_semi").select(*BAR_COLUMNS)
 
-    Only the symbols the deliveries touch are rewritten: their stored bars
-    and the new deliveries go through the same latest-``ingested_at``-wins
-    aggregate as the batch ingest, the result is checkpointed (cutting the
-    read of the very partitions about to be replaced) and written with
-    dynamic partition overwrite. Merging the same deliveries again changes
-    nothing, so a job stopped part-way is simply run again.
-    """
-    from marketmood.session import checkpoint_dir
-    from marketmood.sources.prices import BAR_COLUMNS, ingest_price_bars, nan_to_null
 
+def merge_bars_table(deliveries: DataFrame, bars_path: str, version: int | None = None) -> None:
+    """Merge delivered bars into the bars table at ``bars_path``.
+
+    The table is a row of versions, each partitioned by symbol. A merge writes
+    a new version with all bars of the symbols it touches: their stored bars
+    and the deliveries go through the same latest-``ingested_at``-wins
+    aggregate as the batch ingest. Stored bars are never overwritten, and a
+    version counts only once it is complete, so a merge stopped part-way loses
+    nothing and is simply run again. ``version`` defaults to the next number.
+    """
     spark = deliveries.sparkSession
-    checkpoint_dir(spark)
+    if version is None:
+        version = max(finished_batches(spark, bars_path), default=-1) + 1
     fresh = nan_to_null(deliveries.select(*BAR_COLUMNS))
-    try:
-        stored = spark.read.parquet(bars_path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        touched = fresh.select("symbol").distinct()
-        fresh = stored.join(touched, "symbol", "left_semi").select(*BAR_COLUMNS).unionByName(fresh)
-    merged = ingest_price_bars(fresh).checkpoint(eager=True)
-    (merged.repartition("symbol").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(bars_path))
+    stored = read_bars_table(spark, bars_path, before=version)
+    touched = stored.join(fresh.select("symbol").distinct(), "symbol", "left_semi")
+    merged = ingest_price_bars(touched.select(*BAR_COLUMNS).unionByName(fresh))
+    (merged.repartition("symbol").write.mode("overwrite").partitionBy("symbol")
+     .parquet(batch_path(bars_path, version)))
 
 
 def outcome_counts(split: DataFrame) -> dict[str, int]:

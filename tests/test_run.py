@@ -12,7 +12,7 @@ from conftest import assert_same_rows, duck
 from marketmood import run
 from marketmood.plans import pages, prices, responses, social
 from marketmood.plans import models
-from marketmood.sinks import merge_bars_table
+from marketmood.sinks import merge_bars_table, read_bars_table
 from marketmood.sources.prices import BAR_COLUMNS
 
 
@@ -31,9 +31,9 @@ def test_bars_merge_incremental_and_repeated(spark, small_dir, tmp_path):
     merge_bars_table(first, bars)
     merge_bars_table(delivered, bars)
     merge_bars_table(delivered, bars)
-    got = spark.read.parquet(bars).select(*BAR_COLUMNS)
+    got = read_bars_table(spark, bars).select(*BAR_COLUMNS)
     assert_same_rows(got, duck(small_dir), prices.CURRENT_BARS_SQL, ["symbol", "date"])
-    parts = [p for p in os.listdir(bars) if not p.startswith(("_", "."))]
+    parts = [p for version in glob.glob(f"{bars}/*") for p in os.listdir(version) if not p.startswith(("_", "."))]
     assert parts and all(p.startswith("symbol=") for p in parts)
 
 
