@@ -4,9 +4,9 @@ A lexicon table (token, kind, weight) with kinds ``word`` (a valence),
 ``booster`` (an intensity increment) and ``negator`` (a factor) drives two
 scorers: a mean word polarity for short posts, and a four-part rule-based
 valence (neg, neu, pos, compound) for longer texts. Each text is tokenised
-into an array, every token is paired with the tokens just before it inside
-the row, looked up in the broadcast lexicon, and the values are summed back
-per text with one partially-aggregated shuffle.
+into an array, its tokens are looked up in the lexicon, and one pass over the
+found entries, in token order, scores the text inside its row. However large
+the lexicon, the same pass adds up the same values in the same order.
 """
 
 from __future__ import annotations
@@ -34,26 +34,32 @@ VALENCE_EXCLAMATION_INCREMENT, VALENCE_EXCLAMATION_CAP = 0.292, 4
 VALENCE_ALPHA = 15.0
 
 
-def _lookup(lexicon: DataFrame, prefix: str) -> DataFrame:
-    return lexicon.select(F.col("token").alias(f"{prefix}_token"),
-                          F.col("kind").alias(f"{prefix}_kind"),
-                          F.col("weight").alias(f"{prefix}_weight"))
-
+# Up to this many lexicon entries, tokens are looked up in a literal map inside
+# each row (a map lookup scans its keys); a larger lexicon is joined.
+INLINE_LEXICON_LIMIT = 512
+ENTRY = "struct<kind:string,weight:double>"
 
-def _with_context(tokens, depth: int) -> F.Column:
-    """Each token as a struct with the ``depth`` tokens before it (NULL when absent)."""
-    def ctx(t, i):
-        fields = [t.alias("tok"), i.alias("pos")]
-        for d in range(1, depth + 1):
-            fields.append(F.when(i >= d, F.element_at(tokens, i - d + 1)).alias(f"p{d}"))
-        return F.struct(*fields)
-    return F.transform(tokens, ctx)
 
+def _with_entries(df: DataFrame, lexicon: DataFrame, inline_limit: int) -> DataFrame:
+    """Add ``_ent``: the lexicon entry (kind and weight, or NULL) of each token in ``_tok``.
 
-# Up to this many lexicon entries, posts are scored inside each row against a
-# literal map (a map lookup scans its keys); larger lexicons go through the
-# token explode and broadcast hash joins.
-INLINE_LEXICON_LIMIT = 512
+    Rows must be distinct: past ``inline_limit`` entries (checked with a
+    bounded collect) tokens are exploded, joined and put back in their order.
+    """
+    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
+    if len(entries) <= inline_limit:
+        pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
+            F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
+        known = F.create_map(*pairs) if pairs else F.create_map().cast(f"map<string,{ENTRY}>")
+        return df.withColumn("_ent", F.transform("_tok", lambda t: F.try_element_at(known, t)))
+    known = broadcast_if_small(lexicon.select(F.col("token").alias("_token"),
+                                              F.struct("kind", "weight").cast(ENTRY).alias("_entry")))
+    # The outer explode keeps a text without tokens as one row.
+    found = (df.select("*", F.posexplode_outer("_tok").alias("_pos", "_word"))
+             .join(known, F.col("_word") == F.col("_token"), "left"))
+    placed = F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_entry"))))
+    return (found.groupBy(*df.columns).agg(placed.alias("_placed"))
+            .select(*df.columns, F.transform("_placed", lambda p: p["_entry"]).alias("_ent")))
 
 
 def _polarity_value(word, before, before2) -> F.Column:
@@ -81,66 +87,28 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     negator right before it, or right before that booster, multiplies by -0.5.
     polarity = mean word value / 4, clipped; no word gives 0. Values are
     summed in token order.
-
-    A lexicon of at most ``inline_limit`` entries (checked with a bounded
-    collect) becomes a literal map and each post is scored inside its row:
-    no explode, join or shuffle. A larger lexicon is broadcast and joined to
-    the exploded tokens, and the values are averaged back per post.
     """
-    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
     carry = list(carry_cols)
     tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
-    if len(entries) <= inline_limit:
-        pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
-            F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
-        lex = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<kind:string,weight:double>>")
-
-        # One lookup per token, then one left-to-right pass whose accumulator
-        # carries the running sum and count and the two entries before the
-        # token. Each input is referenced once, so when a filter on the label
-        # is pushed below the dedup, its copy of the score costs one pass.
-        entries = F.transform(tokens, lambda t: F.try_element_at(lex, t))
-        none = F.lit(None).cast("struct<kind:string,weight:double>")
-        start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"), none.alias("p1"), none.alias("p2"))
-
-        def step(acc, e):
-            v = _polarity_value(e, acc["p1"], acc["p2"])
-            return F.struct((acc["s"] + F.coalesce(v, F.lit(0.0))).alias("s"),
-                            (acc["n"] + F.when(v.isNotNull(), 1).otherwise(0)).alias("n"),
-                            e.alias("p1"), acc["p1"].alias("p2"))
-
-        mean = F.aggregate(entries, start, step, lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"]))
-        out = posts.select(id_col, *carry, _polarity(mean).alias("polarity"))
-        return out.withColumn("label", polarity_to_label("polarity"))
-    lex = broadcast_if_small(lexicon)
-    words = broadcast_if_small(lexicon.filter(F.col("kind") == "word"))
-    # explode_outer keeps a text without tokens as one row, so every text
-    # reaches the aggregate from a single pass over the input.
-    rows = posts.select(id_col, *carry, F.explode_outer(_with_context(tokens, 2)).alias("t"))
-    rows = rows.select(id_col, *carry, F.col("t.tok").alias("tok"), F.col("t.p1").alias("p1"),
-                       F.col("t.p2").alias("p2"))
-    rows = (rows.join(_lookup(words, "w"), F.col("tok") == F.col("w_token"), "left")
-            .join(_lookup(lex, "a"), F.col("p1") == F.col("a_token"), "left")
-            .join(_lookup(lex, "b"), F.col("p2") == F.col("b_token"), "left"))
-
-    def entry(prefix):
-        return F.struct(F.col(f"{prefix}_kind").alias("kind"), F.col(f"{prefix}_weight").alias("weight"))
-
-    value = _polarity_value(entry("w"), entry("a"), entry("b"))
-    # Carried columns are constant per text, so they are grouping keys: the
-    # aggregate stays a hash aggregate and combines each text map-side.
-    scored = rows.groupBy(id_col, *carry).agg(F.avg(value).alias("_mean"))
-    out = scored.select(id_col, *carry, _polarity(F.col("_mean")).alias("polarity"))
+    staged = _with_entries(posts.select(id_col, *carry, tokens.alias("_tok")), lexicon, inline_limit)
+    # One left-to-right pass whose accumulator carries the running sum and count
+    # and the two entries before the token. Each input is referenced once, so
+    # when a filter on the label is pushed below the dedup, its copy of the
+    # score costs one pass.
+    none = F.lit(None).cast(ENTRY)
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"), none.alias("p1"), none.alias("p2"))
+
+    def step(acc, e):
+        v = _polarity_value(e, acc["p1"], acc["p2"])
+        return F.struct((acc["s"] + F.coalesce(v, F.lit(0.0))).alias("s"),
+                        (acc["n"] + F.when(v.isNotNull(), 1).otherwise(0)).alias("n"),
+                        e.alias("p1"), acc["p1"].alias("p2"))
+
+    mean = F.aggregate("_ent", start, step, lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"]))
+    out = staged.select(id_col, *carry, _polarity(mean).alias("polarity"))
     return out.withColumn("label", polarity_to_label("polarity"))
 
 
-def _lexicon_map(entries) -> F.Column:
-    """A literal map from token to (kind, weight) for a collected lexicon."""
-    pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
-        F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<kind:string,weight:double>>")
-
-
 def _valence_value(word, before, caps, pos, mixed, but) -> F.Column:
     """The valence of one token from the lexicon entries of it and of the
     three tokens before it (structs of kind and weight, NULL when absent),
@@ -172,11 +140,6 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     of the positive mass, negative mass and neutral-token count, rounded to 3.
     An empty or NULL text scores zeros. ``carry_cols`` (small, constant per
     text) ride along with the scores, so no join back to the texts is needed.
-
-    A lexicon of at most ``inline_limit`` entries becomes a literal map and
-    each text is scored inside its row (no explode, join or shuffle); a
-    larger one is broadcast and joined to the exploded tokens, and the values
-    are summed back per text.
     """
     carry = [c for c in carry_cols if c != id_col]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -196,17 +159,11 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     ).withColumn(
         "_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)
     ).withColumn("_but", F.array_position("_tok", "but") - 1)
-    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
-    if len(entries) <= inline_limit:
-        sums = _valence_sums_in_row(staged, _lexicon_map(entries), id_col, carry)
-    else:
-        sums = _valence_sums_joined(staged, broadcast_if_small(lexicon), id_col, carry)
-    return _valence_parts(sums, id_col, carry)
+    return _valence_parts(_valence_sums(_with_entries(staged, lexicon, inline_limit), id_col, carry), id_col, carry)
 
 
-def _valence_sums_in_row(staged: DataFrame, lex, id_col, carry) -> DataFrame:
+def _valence_sums(staged: DataFrame, id_col, carry) -> DataFrame:
     """Per text: the value sum, positive and negative masses, neutral count."""
-    staged = staged.withColumn("_ent", F.transform("_tok", lambda t: F.try_element_at(lex, t)))
     ent, caps = F.col("_ent"), F.col("_caps")
 
     def value(e, i):
@@ -226,34 +183,6 @@ def _valence_sums_in_row(staged: DataFrame, lex, id_col, carry) -> DataFrame:
         F.size(F.filter("_v", lambda v: v == 0)).alias("_neutral"))
 
 
-def _valence_sums_joined(staged: DataFrame, lex: DataFrame, id_col, carry) -> DataFrame:
-    """The same sums from exploded tokens joined to the broadcast lexicon."""
-    ctx = _with_context(F.col("_tok"), 3)
-    rows = staged.select(id_col, *carry, "_bangs", "_mixed", "_but", "_caps",
-                         F.explode_outer(ctx).alias("t"))
-    rows = rows.select(id_col, *carry, "_bangs", "_mixed", "_but",
-                       F.col("t.tok").alias("tok"), F.col("t.pos").alias("pos"),
-                       F.when(F.col("t.pos").isNotNull(),
-                              F.element_at("_caps", F.col("t.pos") + 1)).alias("caps"),
-                       F.col("t.p1").alias("p1"), F.col("t.p2").alias("p2"), F.col("t.p3").alias("p3"))
-    for prefix, col in (("w", "tok"), ("a", "p1"), ("b", "p2"), ("c", "p3")):
-        rows = rows.join(_lookup(lex, prefix), F.col(col) == F.col(f"{prefix}_token"), "left")
-
-    def entry(prefix):
-        return F.struct(F.col(f"{prefix}_kind").alias("kind"), F.col(f"{prefix}_weight").alias("weight"))
-
-    v = _valence_value(entry("w"), [entry("a"), entry("b"), entry("c")], F.col("caps"), F.col("pos"),
-                       F.col("_mixed"), F.col("_but"))
-    rows = rows.withColumn("_v", F.when(F.col("tok").isNotNull(), v))
-    return rows.groupBy(id_col, *carry).agg(
-        F.coalesce(F.sum("_v"), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)), F.lit(0.0)).alias("_pos_mass"),
-        F.coalesce(F.sum(F.when(F.col("_v") < 0, F.col("_v") - 1)), F.lit(0.0)).alias("_neg_mass"),
-        F.count_if(F.col("_v") == 0).alias("_neutral"),
-        F.max("_bangs").alias("_bangs"),
-    )
-
-
 def _valence_parts(sums: DataFrame, id_col, carry) -> DataFrame:
     """neg, neu, pos and compound from the per-text sums and '!' count."""
     s = F.col("_s")

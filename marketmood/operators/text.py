@@ -22,12 +22,12 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
     taken from the winning entry); texts with no match, or empty, give no row.
 
     Substring matches cannot be found by token equality, and testing every
-    text against every term is quadratic. Instead each distinct
-    three-character substring of a text (its anchors) is equi-joined to the
-    first three characters of the terms (a broadcast hash join while the
-    dictionary is small, a shuffle join beyond), and each candidate term is
-    confirmed by a substring search of the text. Work grows with text length
-    and true candidates, not with dictionary size.
+    text against every term is quadratic. Instead each place of a text gives
+    its next three characters (its anchor), which are equi-joined to the first
+    three characters of the terms (a broadcast hash join while the dictionary
+    is small, a shuffle join beyond), and a short stretch as long as the
+    longest term, which must start with the term. Work grows with text length
+    and true candidates, not with dictionary size, and texts are never copied.
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
     terms = (dictionary
@@ -38,17 +38,16 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
              .withColumn("_glen", F.least(F.length("_term"), F.lit(ANCHOR_LENGTH)))
              .withColumn("_anchor", F.substring("_term", 1, ANCHOR_LENGTH))
              .dropDuplicates(["_prio", "_label", "_term"]))
-    gram_lengths = sorted(r[0] for r in terms.select("_glen").distinct().collect())
+    lengths = terms.groupBy("_glen").agg(F.max(F.length("_term")).alias("longest")).collect()
     terms = broadcast_if_small(terms)
-    text = F.col(text_col)
     candidates = None
-    for g in gram_lengths:
-        starts = F.sequence(F.lit(1), F.length("_text") - g + 1)
-        grams = F.array_distinct(F.transform(starts, lambda p: F.substring(F.col("_text"), p, g)))
-        rows = (texts.select(*ids, text.alias("_text"))
+    for g, longest in sorted((r["_glen"], r["longest"]) for r in lengths):
+        places = F.sequence(F.lit(1), F.length("_text") - g + 1)
+        stretches = F.array_distinct(F.transform(places, lambda p: F.substring(F.col("_text"), p, F.lit(longest))))
+        rows = (texts.select(*ids, F.col(text_col).alias("_text"))
                 .filter(F.length("_text") >= g)
-                .select(*ids, "_text", F.explode(grams).alias("_anchor"))
-                .withColumn("_glen", F.lit(g)))
+                .select(*ids, F.explode(stretches).alias("_stretch"))
+                .withColumns({"_anchor": F.substring("_stretch", 1, g), "_glen": F.lit(g)}))
         candidates = rows if candidates is None else candidates.unionByName(rows)
     carried = [f"_carry_{c}" for c in carry_cols]
     if candidates is None:
@@ -56,10 +55,8 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
             {f"mentioned_{label_col}": F.lit(None).cast("string"),
              "mentioned_priority": F.lit(None).cast("int")})
         return empty.withColumns({f"mentioned_{c}": F.lit(None).cast("string") for c in carry_cols})
-    # Each distinct anchor of a text meets the terms starting with it; a
-    # candidate term is confirmed by a plain substring search of the text.
     hits = (candidates.join(terms, ["_anchor", "_glen"])
-            .filter(F.instr(F.col("_text"), F.col("_term")) > 0))
+            .filter(F.startswith(F.col("_stretch"), F.col("_term"))))
     best = hits.groupBy(*ids).agg(F.min(F.struct("_prio", "_label", *carried)).alias("_best"))
     return best.select(*ids, F.col("_best._label").alias(f"mentioned_{label_col}"),
                        F.col("_best._prio").cast("int").alias("mentioned_priority"),

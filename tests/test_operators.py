@@ -123,6 +123,17 @@ def test_first_mention_matches_loop(spark):
         assert all(r["mentioned_company"] == names[r["mentioned_priority"]] for r in rows)
 
 
+def test_first_mention_with_a_large_dictionary(spark):
+    # Made-up names, many times more than are tested inside a row.
+    comps = spark.range(5000).select(F.col("id").cast("int").alias("priority"),
+                                     F.format_string("S%05d", "id").alias("symbol"),
+                                     F.format_string("Company %05d Holdings", "id").alias("company"))
+    texts = spark.createDataFrame([(1, "xS04321x and Company 00017 Holdings"), (2, "Company 00017 Holding"), (3, "S9")],
+                                  "id long, t string")
+    got = [tuple(r) for r in ops.attach_first_mention(texts, "id", "t", comps).select("id", "mentioned_symbol").collect()]
+    assert got == [(1, "S00017")]
+
+
 def test_attach_first_mention_empty_dictionary(spark):
     comps = spark.createDataFrame([], "priority int, symbol string, company string")
     texts = spark.createDataFrame([(1, "LMT")], "id long, t string")
