@@ -1,4 +1,4 @@
-"""Date and time expressions. The session zone is UTC (see marketmood.session)."""
+"""Date and time expressions; none depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -25,19 +25,25 @@ def epoch_seconds_to_timestamp(c) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
+def utc_wall_clock(c) -> Column:
+    """The UTC wall-clock time of an instant, as a zone-less timestamp."""
+    seconds = (F.unix_micros(_col(c)).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
+
+
 def iso_utc_text(c) -> Column:
     """yyyy-MM-ddTHH:mm:ss in UTC, with .ffffff only when the microseconds are not zero."""
-    c = _col(c)
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(F.unix_micros(c) % 1_000_000 != 0,
-                  F.concat(whole, F.lit("."), F.date_format(c, "SSSSSS"))).otherwise(whole)
+    # A zone-less timestamp as text has a space before the time and no trailing zeros.
+    text = F.replace(utc_wall_clock(c).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def utc_day(c) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.to_date(_col(c))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
 
 
 def exchange_wall_clock(c, zone: str = "America/New_York") -> Column:
     """The wall-clock time of an instant in ``zone``, as a zone-less timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(c).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(c))

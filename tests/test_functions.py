@@ -95,3 +95,18 @@ def test_softmax_confidence(spark):
     df = spark.createDataFrame([([0.0, 0.0, 0.0],), ([0.0, 1000.0, 0.0],)], "v array<double>")
     out = [r[0] for r in df.select(stats.softmax_confidence("v")).collect()]
     assert math.isclose(out[0], 1 / 3) and math.isclose(out[1], 1.0)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    # 2024-03-10 02:30:00.25 UTC: in New York still the 9th, and a clock time
+    # that does not exist there on the 10th.
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        t = F.timestamp_micros(F.lit(1710037800250000))
+        got = spark.range(1).select(dates.utc_day(t).cast("string"), dates.iso_utc_text(t),
+                                    dates.iso_utc_text(F.timestamp_seconds(F.lit(-1))),
+                                    dates.exchange_wall_clock(t).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(got) == ("2024-03-10", "2024-03-10T02:30:00.250000", "1969-12-31T23:59:59", "2024-03-09 21:30:00.25")
