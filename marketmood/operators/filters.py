@@ -13,24 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.operators.sizing import broadcast_if_small
-
-# Up to this many symbols an IN list is pushed into the scan; a longer list
-# becomes a semi join against a one-column table.
-IN_LIST_LIMIT = 1000
-
 
 def filter_symbols(df: DataFrame, symbols, col: str = "symbol") -> DataFrame:
     """Keep rows whose ``col`` is one of ``symbols`` (a list, or a DataFrame
     whose first column holds them). Comparison is exact; case matters."""
     if isinstance(symbols, DataFrame):
         wanted = symbols.select(F.col(symbols.columns[0]).alias(col)).distinct()
-        return df.join(broadcast_if_small(wanted), col, "left_semi")
-    values = list(dict.fromkeys(symbols))
-    if len(values) <= IN_LIST_LIMIT:
-        return df.filter(F.col(col).isin(values))
-    wanted = df.sparkSession.createDataFrame([(v,) for v in values], f"{col} string")
-    return df.join(broadcast_if_small(wanted), col, "left_semi")
+        return df.join(wanted, col, "left_semi")
+    return df.filter(F.col(col).isin(list(dict.fromkeys(symbols))))
 
 
 def filter_dates(df: DataFrame, col: str, start=None, end=None) -> DataFrame:

@@ -2,15 +2,13 @@
 
 Prices and daily sentiment are both keyed by (symbol, date), so the equi-joins
 shuffle both sides on that key once; a per-company dimension of one row per
-symbol is broadcast after a size check instead.
+symbol is broadcast by Spark while it is small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketmood.operators.sizing import broadcast_if_small
-
 KEY = ["symbol", "date"]
 
 
@@ -22,7 +20,7 @@ def join_daily_sentiment(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 def join_static_sentiment(prices: DataFrame, scores: DataFrame, key: str = "symbol") -> DataFrame:
     """Put one whole-period score row per company on each of its price rows."""
-    return prices.join(broadcast_if_small(scores), key, "inner")
+    return prices.join(scores, key, "inner")
 
 
 def align_to_calendar(calendar: DataFrame, series: DataFrame, key=None) -> DataFrame:

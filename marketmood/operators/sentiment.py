@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.functions.text import polarity_to_label
-from marketmood.operators.sizing import broadcast_if_small
 
 # Polarity rules for short posts: a negator before a word (or before the
 # booster in front of it) multiplies the word's value by this factor, and the
@@ -34,32 +33,34 @@ VALENCE_EXCLAMATION_INCREMENT, VALENCE_EXCLAMATION_CAP = 0.292, 4
 VALENCE_ALPHA = 15.0
 
 
-# Up to this many lexicon entries, tokens are looked up in a literal map inside
-# each row (a map lookup scans its keys); a larger lexicon is joined.
-INLINE_LEXICON_LIMIT = 512
 ENTRY = "struct<kind:string,weight:double>"
 
 
-def _with_entries(df: DataFrame, lexicon: DataFrame, inline_limit: int) -> DataFrame:
+def _with_entries(df: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``_ent``: the lexicon entry (kind and weight, or NULL) of each token in ``_tok``.
 
-    Rows must be distinct: past ``inline_limit`` entries (checked with a
-    bounded collect) tokens are exploded, joined and put back in their order.
+    A lexicon lists words of a language and does not grow with the texts. It is
+    packed into one hash table, an array of short lists, that every task reads
+    as a constant: a token costs one look into one list, texts stay whole, and
+    nothing is joined or shuffled.
     """
-    entries = lexicon.select("token", "kind", "weight").limit(inline_limit + 1).collect()
-    if len(entries) <= inline_limit:
-        pairs = [x for e in entries for x in (F.lit(e["token"]), F.struct(
-            F.lit(e["kind"]).cast("string").alias("kind"), F.lit(e["weight"]).cast("double").alias("weight")))]
-        known = F.create_map(*pairs) if pairs else F.create_map().cast(f"map<string,{ENTRY}>")
-        return df.withColumn("_ent", F.transform("_tok", lambda t: F.try_element_at(known, t)))
-    known = broadcast_if_small(lexicon.select(F.col("token").alias("_token"),
-                                              F.struct("kind", "weight").cast(ENTRY).alias("_entry")))
-    # The outer explode keeps a text without tokens as one row.
-    found = (df.select("*", F.posexplode_outer("_tok").alias("_pos", "_word"))
-             .join(known, F.col("_word") == F.col("_token"), "left"))
-    placed = F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_entry"))))
-    return (found.groupBy(*df.columns).agg(placed.alias("_placed"))
-            .select(*df.columns, F.transform("_placed", lambda p: p["_entry"]).alias("_ent")))
+    size = max(1, lexicon.count())
+
+    def place(token) -> F.Column:
+        return F.pmod(F.xxhash64(token), F.lit(size)).cast("int")
+
+    entry = F.struct("token", F.struct("kind", "weight").cast(ENTRY).alias("entry"))
+    # Every place has a list, also one without tokens.
+    places = df.sparkSession.range(size).select(F.col("id").cast("int").alias("at"), F.lit(None).alias("e"))
+    lists = (lexicon.select(place(F.col("token")).alias("at"), entry.alias("e")).union(places)
+             .groupBy("at").agg(F.collect_list("e").alias("found")))
+    table = (lists.agg(F.array_sort(F.collect_list(F.struct("at", "found"))).alias("lists"))
+             .select(F.transform("lists", lambda one: one["found"])))
+
+    def look_up(token) -> F.Column:
+        return F.get(F.filter(F.get(F.col("_table"), place(token)), lambda e: e["token"] == token), F.lit(0))["entry"]
+
+    return df.withColumn("_table", table.scalar()).select(*df.columns, F.transform("_tok", look_up).alias("_ent"))
 
 
 def _polarity_value(word, before, before2) -> F.Column:
@@ -78,8 +79,7 @@ def _polarity(mean) -> F.Column:
 
 
 def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
-                       text_col: str = "clean_text", carry_cols=(),
-                       inline_limit: int = INLINE_LEXICON_LIMIT) -> DataFrame:
+                       text_col: str = "clean_text", carry_cols=()) -> DataFrame:
     """Mean lexicon polarity per text, in [-1, 1], and its sign label.
 
     Tokens are lower-cased runs of ASCII letters. A word token has its
@@ -90,7 +90,7 @@ def micropost_polarity(posts: DataFrame, lexicon: DataFrame, id_col: str = "post
     """
     carry = list(carry_cols)
     tokens = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)
-    staged = _with_entries(posts.select(id_col, *carry, tokens.alias("_tok")), lexicon, inline_limit)
+    staged = _with_entries(posts.select(id_col, *carry, tokens.alias("_tok")), lexicon)
     # One left-to-right pass whose accumulator carries the running sum and count
     # and the two entries before the token. Each input is referenced once, so
     # when a filter on the label is pushed below the dedup, its copy of the
@@ -128,7 +128,7 @@ def _valence_value(word, before, caps, pos, mixed, but) -> F.Column:
 
 
 def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: str = "text",
-                   carry_cols=(), inline_limit: int = INLINE_LEXICON_LIMIT) -> DataFrame:
+                   carry_cols=()) -> DataFrame:
     """Four-part rule-and-lexicon valence per text: neg, neu, pos, compound.
 
     Rules: word valences summed; boosters up to three tokens before a word
@@ -159,7 +159,7 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     ).withColumn(
         "_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)
     ).withColumn("_but", F.array_position("_tok", "but") - 1)
-    return _valence_parts(_valence_sums(_with_entries(staged, lexicon, inline_limit), id_col, carry), id_col, carry)
+    return _valence_parts(_valence_sums(_with_entries(staged, lexicon), id_col, carry), id_col, carry)
 
 
 def _valence_sums(staged: DataFrame, id_col, carry) -> DataFrame:

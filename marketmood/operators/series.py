@@ -138,7 +138,6 @@ def positions_by_key(df: DataFrame, key="symbol", order=("seq", "news_id"), out:
     checkpointed to the shared checkpoint folder, which fixes their partition
     and order for both uses and cuts the lineage.
     """
-    from marketmood.operators.sizing import broadcast_if_small
     from marketmood.session import checkpoint_dir
 
     spark = df.sparkSession
@@ -162,8 +161,7 @@ def positions_by_key(df: DataFrame, key="symbol", order=("seq", "news_id"), out:
                                                   F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = ranged.join(broadcast_if_small(offsets.select("_part", *keys, "_first", "_before")),
-                         ["_part", *keys])
+    joined = ranged.join(offsets.select("_part", *keys, "_first", "_before"), ["_part", *keys])
     position = F.col("_before") + F.col("_local") - F.col("_first")
     return joined.withColumn(out, position).drop("_mid", "_part", "_local", "_first", "_before")
 

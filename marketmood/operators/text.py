@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmood.operators.sizing import broadcast_if_small
-
 # Length of the prefix of each dictionary term used as an equi-join anchor.
 ANCHOR_LENGTH = 3
 
@@ -39,7 +37,6 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
              .withColumn("_anchor", F.substring("_term", 1, ANCHOR_LENGTH))
              .dropDuplicates(["_prio", "_label", "_term"]))
     lengths = terms.groupBy("_glen").agg(F.max(F.length("_term")).alias("longest")).collect()
-    terms = broadcast_if_small(terms)
     candidates = None
     for g, longest in sorted((r["_glen"], r["longest"]) for r in lengths):
         places = F.sequence(F.lit(1), F.length("_text") - g + 1)
@@ -63,56 +60,13 @@ def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFram
                        *[F.col(f"_best._carry_{c}").alias(f"mentioned_{c}") for c in carry_cols])
 
 
-# Up to this many dictionary terms, mentions are found inside each row by
-# testing every term; past it, by the anchor join of ``first_mention``.
-INLINE_TERM_LIMIT = 256
-
-
 def attach_first_mention(rows: DataFrame, id_cols, text_col: str, dictionary: DataFrame,
                          term_cols=("symbol", "company"), priority_col: str = "priority",
-                         label_col: str = "symbol", carry_cols=(),
-                         inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+                         label_col: str = "symbol", carry_cols=()) -> DataFrame:
     """``rows`` with the ``mentioned_*`` columns of ``first_mention`` added;
-    rows that mention no dictionary entry, or have no text, are dropped.
-
-    A company dictionary is usually small. When it has at most
-    ``inline_limit`` terms (checked with a bounded count), the terms become
-    one literal array and each row keeps the entries whose term occurs in
-    its text: a narrow projection with no explode, join or shuffle, so the
-    rows are produced (for example parsed from JSON) only once. A larger
-    dictionary goes through the anchor join and is joined back on the ids.
-    """
+    rows that mention no dictionary entry, or have no text, are dropped."""
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    terms = (dictionary
-             .select(F.col(priority_col).alias("prio"), F.col(label_col).alias("label"),
-                     *[F.col(c).alias(f"carry_{c}") for c in carry_cols],
-                     F.explode(F.array(*[F.col(c) for c in term_cols])).alias("term"))
-             .filter(F.col("term").isNotNull() & (F.length("term") > 0))
-             .dropDuplicates(["prio", "label", "term"]))
-    listed = terms.limit(inline_limit + 1).collect()
-    if len(listed) > inline_limit:
-        found = first_mention(rows, ids, text_col, dictionary, term_cols, priority_col, label_col, carry_cols)
-        return rows.join(found, ids)
-    types = {f.name: f.dataType for f in terms.schema.fields}
-
-    def lit(v, name):
-        return F.lit(v).cast(types[name]).alias(name)
-
-    carried = [f"carry_{c}" for c in carry_cols]
-    ranked = [F.struct(lit(r["prio"], "prio"), lit(r["label"], "label"),
-                       *[lit(r[c], c) for c in carried], lit(r["term"], "term")) for r in listed]
-    if not ranked:
-        ranked = [F.struct(*[F.lit(None).cast(types[n]).alias(n) for n in ("prio", "label", *carried, "term")])]
-    text = F.col(text_col)
-    hits = F.filter(F.array(*ranked), lambda t: F.instr(text, t["term"]) > 0)
-    best = F.array_min(F.transform(hits, lambda t: F.struct(
-        t["prio"].alias("prio"), t["label"].alias("label"), *[t[c].alias(c) for c in carried])))
-    out = rows.withColumn("_best", best).filter(F.col("_best").isNotNull())
-    return out.withColumns({
-        f"mentioned_{label_col}": F.col("_best.label"),
-        "mentioned_priority": F.col("_best.prio").cast("int"),
-        **{f"mentioned_{c}": F.col(f"_best.carry_{c}") for c in carry_cols},
-    }).drop("_best")
+    return rows.join(first_mention(rows, ids, text_col, dictionary, term_cols, priority_col, label_col, carry_cols), ids)
 
 
 TOKEN_PATTERN = r"[#$]?[A-Za-z0-9]+"
@@ -131,9 +85,9 @@ def search_keywords(posts: DataFrame, companies: DataFrame, text_col: str = "tex
     the post, words, hashtags and cashtags alike; n_terms counts distinct
     matching terms. Case never matters; an empty term list matches nothing.
 
-    The terms table is small and joined by broadcast after a size check. Hot
-    terms (one cashtag may carry a large share of posts) therefore cost no
-    shuffle skew; past the size limit adaptive execution splits skewed keys.
+    While the terms table is small, Spark broadcasts it and hot terms (one
+    cashtag may carry a large share of posts) cost no shuffle skew; past that,
+    adaptive execution splits skewed keys.
     ``carry_cols`` (constant per post, and small) ride along as grouping
     keys, so no join back to the posts is needed. ``company_col`` names the
     column that tells companies apart.
@@ -145,7 +99,7 @@ def search_keywords(posts: DataFrame, companies: DataFrame, text_col: str = "tex
     carry = [c for c in carry_cols if c != id_col]
     tokens = (posts.filter(F.col(text_col).isNotNull())
               .select(id_col, *carry, F.explode(search_tokens(F.col(text_col))).alias("term")))
-    pairs = tokens.join(broadcast_if_small(terms), "term")
+    pairs = tokens.join(terms, "term")
     return (pairs.groupBy(id_col, company_col, *carry)
             .agg(F.count_distinct("term").cast("int").alias("n_terms")))
 
@@ -158,23 +112,19 @@ def conditional_dedup(posts: DataFrame, group_cols=("query", "text"), order_col:
 
     Returns the group columns, ``order_col``, ``id_col``, ``keep_col`` and
     ``carry_cols`` of the kept posts. A group of copies can hold a large share
-    of all posts, so no window or join is keyed on it: the first post of each
-    group comes from a partially-aggregated ``min`` (combined map-side before
-    the shuffle), and posts with retweets pass by a plain filter. The two sets
-    are disjoint because the aggregated side only contributes firsts without
-    retweets.
+    of all posts, so no window or join is keyed on it. Every post competes to
+    be the first of its group, and a post with retweets also stands alone,
+    under its own id: one partially-aggregated minimum (combined before the
+    shuffle) over one read of the posts settles both.
     """
     groups = list(group_cols)
     carried = [c for c in carry_cols if c not in groups]
-    cols = groups + [order_col, id_col, keep_col] + carried
-    with_retweets = posts.filter(F.col(keep_col) != 0).select(*cols)
-    firsts = (posts.groupBy(*groups)
-              .agg(F.min(F.struct(F.col(order_col), F.col(id_col), F.col(keep_col),
-                                  *[F.col(c) for c in carried])).alias("_first"))
-              .select(*groups, "_first.*")
-              .filter(F.col(keep_col) == 0)
-              .select(*cols))
-    return with_retweets.unionByName(firsts)
+    own = F.col(id_col)
+    alone = F.explode(F.when(F.col(keep_col) != 0, F.array(own, F.lit(None))).otherwise(F.array(F.lit(None))))
+    post = F.struct(F.col(order_col), own, F.col(keep_col), *[F.col(c) for c in carried])
+    return (posts.select("*", alone.alias("_alone")).groupBy(*groups, "_alone").agg(F.min(post).alias("_first"))
+            .filter(F.col("_alone").isNotNull() | (F.col(f"_first.{keep_col}") == 0))
+            .select(*groups, "_first.*"))
 
 
 def top_per_group(df: DataFrame, group_cols, order_cols, n: int, rank_col: str = "rank") -> DataFrame:

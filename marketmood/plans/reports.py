@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketmood.operators.joins import join_static_sentiment
 from marketmood.operators.sentiment import valence_scores
-from marketmood.operators.sizing import broadcast_if_small
 from marketmood.plans.prices import current_bars, features_from_bars
 from marketmood.plans.social import scan_forum_posts
 from marketmood.tables import read_table
@@ -42,7 +41,7 @@ def latest_report_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.max(F.struct("filed_at", "report_id", "text")).alias("r"))
               .select("symbol", F.col("r.report_id").alias("report_id"), F.col("r.text").alias("text")))
     companies = read_table(spark, tables_dir, "companies").select("symbol", "company").dropDuplicates(["symbol"])
-    listed = latest.join(broadcast_if_small(companies), "symbol")
+    listed = latest.join(companies, "symbol")
     lexicon = read_table(spark, tables_dir, "lexicon")
     scores = valence_scores(listed, lexicon, "report_id", "text", carry_cols=("symbol", "company"))
     return scores.select("symbol", "company", "report_id", *VALENCE_PARTS)

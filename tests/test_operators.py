@@ -8,7 +8,6 @@ import math
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from marketmood.operators import series, text as ops
@@ -112,19 +111,15 @@ def test_first_mention_matches_loop(spark):
     got = {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"])
            for r in ops.first_mention(tdf, "id", "t", cdf).collect()}
     assert got == want
-    # Both ways of attaching mentions to the rows: terms tested inside each
-    # row, and the anchor join joined back on the ids.
-    for limit in (ops.INLINE_TERM_LIMIT, 0):
-        out = ops.attach_first_mention(tdf, "id", "t", cdf, carry_cols=("company",), inline_limit=limit)
-        rows = out.collect()
-        assert {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"]) for r in rows} == want
-        assert all(r["t"] == texts[r["id"]][1] for r in rows)
-        names = {prio: name for prio, _, name in comps}
-        assert all(r["mentioned_company"] == names[r["mentioned_priority"]] for r in rows)
+    rows = ops.attach_first_mention(tdf, "id", "t", cdf, carry_cols=("company",)).collect()
+    assert {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"]) for r in rows} == want
+    assert all(r["t"] == texts[r["id"]][1] for r in rows)
+    names = {prio: name for prio, _, name in comps}
+    assert all(r["mentioned_company"] == names[r["mentioned_priority"]] for r in rows)
 
 
 def test_first_mention_with_a_large_dictionary(spark):
-    # Made-up names, many times more than are tested inside a row.
+    # Made-up names.
     comps = spark.range(5000).select(F.col("id").cast("int").alias("priority"),
                                      F.format_string("S%05d", "id").alias("symbol"),
                                      F.format_string("Company %05d Holdings", "id").alias("company"))
@@ -156,8 +151,7 @@ def test_top_per_group_then_recent(spark):
     assert top.filter(F.col("created_at") >= F.lit("2024-10-01").cast("timestamp")).count() == 0
 
 
-@pytest.mark.parametrize("inline_limit", [512, 0], ids=["in_row", "joined"])
-def test_micropost_polarity_rules(spark, inline_limit):
+def test_micropost_polarity_rules(spark):
     # Made-up lexicon weights for the test.
     lex = spark.createDataFrame([("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", 0.5),
                                  ("not", "negator", -0.74)], "token string, kind string, weight double")
@@ -165,7 +159,7 @@ def test_micropost_polarity_rules(spark, inline_limit):
                                    (5, "nothing here"), (6, ""), (7, "GOOD bad bad"), (8, None)],
                                   "post_id long, clean_text string")
     got = {r["post_id"]: (r["polarity"], r["label"])
-           for r in micropost_polarity(posts, lex, inline_limit=inline_limit).collect()}
+           for r in micropost_polarity(posts, lex).collect()}
     assert got[8] == (0.0, "neutral")
     assert got[1] == (0.5, "positive")
     assert math.isclose(got[2][0], 0.75)
@@ -227,7 +221,8 @@ def test_micropost_polarity_paths_agree_with_loop(spark):
             vals.append(v)
         return max(-1.0, min(1.0, sum(vals) / len(vals) / 4)) if vals else 0.0
 
-    for limit in (512, 0):
-        got = {r["post_id"]: r["polarity"]
-               for r in micropost_polarity(posts, lex, inline_limit=limit).collect()}
+    # Made-up entries that no text holds make the lexicon large; the scores stay the same.
+    more = spark.range(20000).select(F.format_string("w%d", "id"), F.lit("word"), F.lit(1.0))
+    for entries in (lex, lex.union(more)):
+        got = {r["post_id"]: r["polarity"] for r in micropost_polarity(posts, entries).collect()}
         assert all(math.isclose(got[i], score(t), abs_tol=1e-12) for i, t in texts)

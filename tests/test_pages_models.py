@@ -6,7 +6,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -43,21 +42,20 @@ def test_extract_posts_from_pages(spark):
     assert [(r["page_id"], r["article_pos"], r["text"]) for r in rows] == [(1, 0, "Rates & bonds up"), (1, 2, "un")]
 
 
-@pytest.mark.parametrize("inline_limit", [512, 0], ids=["in_row", "joined"])
-def test_valence_scores(spark, inline_limit):
+def test_valence_scores(spark):
     # Made-up lexicon weights for the test.
     lex = spark.createDataFrame([("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", 0.293),
                                  ("not", "negator", -0.74)], "token string, kind string, weight double")
     docs = spark.createDataFrame([(1, "good"), (2, "not good"), (3, None), (4, "very good!"), (5, "plain words")],
                                  "id long, text string")
-    got = {r["id"]: r for r in valence_scores(docs, lex, "id", "text", inline_limit=inline_limit).collect()}
+    got = {r["id"]: r for r in valence_scores(docs, lex, "id", "text").collect()}
     assert got[1]["compound"] > 0 > got[2]["compound"]
     assert got[3]["compound"] == 0.0 and got[5]["compound"] == 0.0 and got[5]["neu"] == 1.0
     assert got[4]["compound"] > got[1]["compound"]
     assert abs(got[1]["compound"] - round(2 / np.sqrt(4 + 15), 4)) < 1e-12
 
 
-def test_valence_paths_agree(spark):
+def test_valence_does_not_depend_on_lexicon_size(spark):
     # Made-up lexicon and texts for the test: capitals, "but", '!' and
     # apostrophes mixed in at random.
     rng = random.Random(3)
@@ -68,13 +66,14 @@ def test_valence_paths_agree(spark):
     words = ["good", "GOOD", "bad", "Bad", "meh", "very", "so", "not", "isn't", "but", "BUT", "x", "yy", "!"]
     texts = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(0, 14)))) for i in range(300)]
     docs = spark.createDataFrame(texts + [(300, None)], "id long, text string")
-    in_row = {r["id"]: r for r in valence_scores(docs, lex, "id", "text", carry_cols=("text",)).collect()}
-    joined = {r["id"]: r for r in valence_scores(docs, lex, "id", "text", inline_limit=0).collect()}
-    assert in_row.keys() == joined.keys()
-    for k, r in in_row.items():
+    more = spark.range(20000).select(F.format_string("w%d", "id"), F.lit("word"), F.lit(1.0))
+    small = {r["id"]: r for r in valence_scores(docs, lex, "id", "text", carry_cols=("text",)).collect()}
+    large = {r["id"]: r for r in valence_scores(docs, lex.union(more), "id", "text").collect()}
+    assert small.keys() == large.keys()
+    for k, r in small.items():
         assert r["text"] == (texts[k][1] if k < 300 else None)
         for part in ("neg", "neu", "pos", "compound"):
-            assert math.isclose(r[part], joined[k][part], abs_tol=1e-9), (k, part)
+            assert r[part] == large[k][part], (k, part)
 
 
 def test_text_classifier_from_saved_model(spark, tmp_path):

@@ -10,7 +10,6 @@ import statistics
 from pyspark.sql import functions as F
 
 from marketmood.operators import aggregates, filters, joins, reshape
-from marketmood.operators.sizing import broadcast_if_small
 
 D = dt.date
 
@@ -27,7 +26,7 @@ def test_filter_symbols_list_and_table(spark):
     assert short == {"ARN", "KEL"}
     table = spark.createDataFrame([("TOR",), ("TOR",), ("NONE",)], "s string")
     assert filters.filter_symbols(bars, table).count() == 2
-    many = [f"X{i}" for i in range(filters.IN_LIST_LIMIT + 5)] + ["arn"]
+    many = [f"X{i}" for i in range(2000)] + ["arn"]
     assert [r["symbol"] for r in filters.filter_symbols(bars, many).collect()] == ["arn"]
 
 
@@ -138,14 +137,3 @@ def test_summary_statistics_matches_python(spark):
     assert math.isclose(r["std"], statistics.stdev(xs))
     assert (r["min"], r["max"]) == (1.0, 9.0)
     assert [r["q25"], r["q50"], r["q75"]] == [quantile(0.25), quantile(0.5), quantile(0.75)]
-
-
-def test_broadcast_only_within_both_bounds(spark):
-    dim = spark.createDataFrame([(i, "x" * 50) for i in range(10)], "k int, v string")
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(broadcast_if_small(dim))
-    assert not hinted(broadcast_if_small(dim, max_rows=5))
-    assert not hinted(broadcast_if_small(dim, max_bytes=100))
