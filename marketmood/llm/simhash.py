@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmood.llm.common import carried, materialise, uncarried
@@ -126,25 +126,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     """
     with_key = docs.columns if carry is None else list(dict.fromkeys([*carry, key]))
     marked = materialise(fingerprints(docs, text, shingle, seed, with_key))
-    groups = marked.groupBy("fingerprint").agg(F.min(F.col("row")[key]).alias("first"))
-    roots = connected_components(near_links(groups, max_bits))
-    rooted = groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(marked, F.col("row")[key], max_bits)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component"))
     named = rooted.join(firsts, "root").select("fingerprint", "component")
     return marked.join(named, "fingerprint").select("row", "fingerprint", "component")
 
 
-def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one of the smallest key."""
+def _rooted(marked: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``fingerprint``, its least ``order`` as ``first``, and ``root``, the smallest fingerprint of its component."""
+    groups = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    roots = connected_components(near_links(groups, max_bits))
+    return groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3,
+                        seed: int = 42) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component: the one of the smallest key.
+
+    Keys may be null or stand for several texts: a document without a key stays
+    only if none of its component has one, and ties go by a hash of the text.
+    """
     keyed = docs.select(carried(docs).alias("row"), docs[key].alias("key"), docs[text].alias("text"),
-                        F.xxhash64(docs[key], docs[text]).alias("row_key"))
-    grouped = near_duplicates(keyed, "key", "text", carry=["row_key", "key"], **options)
-    first = Window.partitionBy("component").orderBy("row.row_key")
-    chosen = (grouped.where(F.col("row.key").eqNullSafe(F.col("component")))
-              .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.row_key"))
-    # Rows equal in key and text share a row key; one of them stays.
+                        F.xxhash64(docs[key].isNull(), docs[key], docs[text]).alias("row_key"))
+    marked = materialise(fingerprints(keyed, "text", shingle, seed, ["key", "row_key"]))
+    order = F.struct(F.col("row.key").isNull().alias("no_key"), "row.key", "row.row_key")
+    chosen = _rooted(marked, order, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row_key")
+    # Rows equal in key and text share a row key; one of them stays. They are cut
+    # before the join, where each task drops its own copies ahead of the shuffle.
     once = Window.partitionBy("row_key").orderBy("row_key")
-    kept = (keyed.join(chosen, "row_key", "left_semi")
-            .withColumn("place", F.row_number().over(once)).where("place = 1"))
-    return uncarried(kept, "row")
+    single = keyed.withColumn("place", F.row_number().over(once)).where("place = 1")
+    return uncarried(single.join(chosen, "row_key"), "row")

@@ -134,6 +134,15 @@ def test_one_document_of_each_group_stays(spark, odd_texts):
     assert kept == groups and 0 in kept and not {1, 2} & kept
 
 
+def test_unrelated_texts_stay_whatever_their_keys(spark):
+    texts = made_up(6, 12)
+    keys = [None] * 6 + [1, 1, 1, 2, 2, 3]
+    rows = [*zip(keys, texts), (None, texts[0]), (None, texts[11]), (7, texts[1]), (1, texts[6])]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    # A copy with a key stands for the one without.
+    assert Counter(map(tuple, kept)) == Counter(zip([None, 7, *keys[2:]], texts))
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(0, 0.2, (300, 12)).astype(np.float32)
