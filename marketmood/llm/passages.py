@@ -10,6 +10,9 @@ subtrees, each over the suffixes that agree in some words:
   corpus cannot repeat and need no tree; most are settled this way.
 * The others are handed out by anchor, neighbours with a common anchor as one
   stretch of text. A task takes whole anchors until its memory share is full.
+* An anchor too frequent for one share is split by the longest prefix there is,
+  the run itself: each block names its distinct runs once, and equal names meet
+  in sorted order, so nothing is held however often a passage stands.
 * In a subtree, suffixes are told apart by prefixes of doubling length. The
   nodes ``LENGTH`` words deep with two or more suffixes are the repeats.
 """
@@ -21,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,12 +94,14 @@ class Stretches:
         new = np.flatnonzero((np.diff(least, prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
         self.first, self.runs = inside[new], np.diff(np.append(new, len(inside)))
         self.anchor = prefix[least[new]]
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(self.names * np.cumprod(np.full(size, BASE)))])
+        self.shift = np.cumprod(np.full(size, np.uint64(pow(int(BASE), -1, 1 << 64))))
+        self.content = self.named(self.first, self.runs + LENGTH - 1) + self.runs.astype(np.uint64)
+
+    def named(self, starts: np.ndarray, sizes: np.ndarray | int = LENGTH) -> np.ndarray:
+        """A 64-bit name for the ``sizes`` words from each start, runs by default."""
         # Sums of names times powers of an odd base, shifted to a common start.
-        powers = np.cumprod(np.full(size, BASE))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(self.names * powers)])
-        back = np.uint64(pow(int(BASE), -1, 1 << 64))
-        shift = np.cumprod(np.full(size, back))[self.first]
-        self.content = scramble((sums[self.first + self.runs + LENGTH - 1] - sums[self.first]) * shift) + self.runs.astype(np.uint64)
+        return scramble((self.sums[starts + sizes] - self.sums[starts]) * self.shift[starts])
 
     def distinct(self, among: np.ndarray) -> np.ndarray:
         """The first stretch of each content among those given."""
@@ -121,45 +127,80 @@ def repeated_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return found
 
 
-def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
-    """``row`` (struct of the carried columns), ``n_words``, ``n_removed`` and ``kept`` per document.
+def handed_out(blocks: DataFrame, lists: int) -> DataFrame:
+    """What may repeat of each block: ``anchor``, ``block``, ``first`` and ``words`` per stretch.
 
-    ``kept`` has the words outside all repeated runs, joined by one blank.
-    Every occurrence of a repeated run goes, the first one too. Null and empty
-    texts have no words; texts shorter than a run lose none. Repeated rows
-    repeat each other, so they lose all runs.
+    No anchor has more than ``TREE_WORDS`` words. Runs of more frequent ones
+    come by themselves, without ``words``: their name stands as ``anchor``, and
+    ``first`` says how often the block holds them.
     """
-    rows = docs.select(carried(docs, carry).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    lists = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // LIST_BYTES))
-    blocks = in_blocks(rows, "text")
-
     def anchors(group: pa.Table) -> pa.Table:
         found, count = np.unique(Stretches(unpack(group["packed"])["text"]).anchor, return_counts=True)
-        found = np.repeat(found, np.minimum(count, 2))
         order = np.argsort(found % np.uint64(lists), kind="stable")
         cuts = np.searchsorted((found % np.uint64(lists))[order], np.arange(lists + 1))
         full = np.flatnonzero(np.diff(cuts))
+        parts = [order[cuts[i]:cuts[i + 1]] for i in full]
         return pa.table({"block": np.full(len(full), group["block"][0].as_py()), "list": full.astype(np.int32),
-                         "anchors": pa.array([found[order[cuts[i]:cuts[i + 1]]].view(np.int64) for i in full], pa.list_(pa.int64()))})
+                         "anchors": pa.array([found[part].view(np.int64) for part in parts], pa.list_(pa.int64())),
+                         "counts": pa.array([count[part].astype(np.int32) for part in parts], pa.list_(pa.int32()))})
 
     def repeated_anchors(group: pa.Table) -> pa.Table:
-        found, count = np.unique(group["anchors"].combine_chunks().flatten().to_numpy(), return_counts=True)
-        often = found[count > 1]
-        return pa.table({"block": group["block"], "anchors": pa.array(
-            [np.intersect1d(one.values.to_numpy(), often) for one in group["anchors"]], pa.list_(pa.int64()))})
+        found, which = np.unique(group["anchors"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        count = np.bincount(which, group["counts"].combine_chunks().flatten().to_numpy())
+        # A stretch has at most 2 * LENGTH - PREFIX words.
+        often, large = found[count > 1], found[count * (2 * LENGTH - PREFIX) > TREE_WORDS]
+        own = [np.intersect1d(one.values.to_numpy(), often) for one in group["anchors"]]
+        return pa.table({"block": group["block"], "anchors": pa.array(own, pa.list_(pa.int64())),
+                         "large": pa.array([one[np.isin(one, large)] for one in own], pa.list_(pa.int64()))})
 
     def stretches(group: pa.Table, often: pa.Table) -> pa.Table:
         all_ = Stretches(unpack(group["packed"])["text"])
-        often = often["anchors"].combine_chunks().flatten().to_numpy().view(np.uint64) if len(often) else []
-        sent = all_.distinct(np.flatnonzero(np.isin(all_.anchor, often)))
+        block = group["block"][0].as_py()
+        often, large = (often[name].combine_chunks().flatten().to_numpy().view(np.uint64) if len(often) else []
+                        for name in ("anchors", "large"))
+        alone = np.isin(all_.anchor, large)
+        sent = all_.distinct(np.flatnonzero(np.isin(all_.anchor, often) & ~alone))
         sizes = all_.runs[sent] + LENGTH - 1
         words = all_.names[ranges(all_.first[sent], sizes)].astype(np.uint32).view(np.int32)
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        return pa.table({"anchor": all_.anchor[sent].view(np.int64), "block": np.full(len(sent), group["block"][0].as_py()),
-                         "first": all_.first[sent], "words": pa.ListArray.from_arrays(ends, pa.array(words))})
+        whole = pa.table({"anchor": all_.anchor[sent].view(np.int64), "block": np.full(len(sent), block),
+                          "first": all_.first[sent], "words": pa.ListArray.from_arrays(ends, pa.array(words))})
+        if not alone.any():
+            return whole
+        run, count = np.unique(all_.named(ranges(all_.first[alone], all_.runs[alone])), return_counts=True)
+        return pa.concat_tables([whole, pa.table({
+            "anchor": run.view(np.int64), "block": np.full(len(run), block), "first": count.astype(np.int64),
+            "words": pa.nulls(len(run), pa.list_(pa.int32()))}).cast(whole.schema)])
+
+    often = (blocks.groupBy("block").applyInArrow(anchors, "block bigint, list int, anchors array<bigint>, counts array<int>")
+             .groupBy("list").applyInArrow(repeated_anchors, "block bigint, anchors array<bigint>, large array<bigint>"))
+    return (blocks.groupBy("block").cogroup(often.groupBy("block"))
+            .applyInArrow(stretches, "anchor bigint, block bigint, first bigint, words array<int>"))
+
+
+def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """``row`` (struct of the carried columns), ``n_words``, ``n_removed`` and ``kept`` per document.
+
+    ``kept`` has the words outside all repeated runs, joined by one blank.
+    Every occurrence of a repeated run goes, the first one too. Null and empty
+    texts have no words; texts shorter than a run lose none. Repeated rows
+    repeat each other, so they lose all runs.
+    """
+    rows = docs.select(carried(docs, carry).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    lists = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // LIST_BYTES))
+    blocks = in_blocks(rows, "text")
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_anchors(batches):
+            if part["words"].null_count:
+                # Single runs, answered by name with no bits.
+                name = part["anchor"].to_numpy()
+                same = name[1:] == name[:-1]
+                again = (part["first"].to_numpy() > 1) | np.append(same, False) | np.append(False, same)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part["block"].to_numpy()[again]), pa.array(name[again]), pa.array(np.zeros(again.sum(), np.int64))],
+                    ["block", "first", "repeats"])
+                continue
             words = part["words"].combine_chunks()
             sizes = words.value_lengths().to_numpy()
             found = repeated_runs(words.flatten().to_numpy().view(np.uint32), sizes)
@@ -179,11 +220,17 @@ def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None
         content, at, count = np.unique(all_.content, return_index=True, return_counts=True)
         # A stretch that the block holds twice repeats as a whole; others as their subtree says.
         bits = np.where(count > 1, -1, 0)
-        if len(repeats):
-            known = np.searchsorted(all_.first, repeats["first"].to_numpy())
-            bits[np.searchsorted(content, all_.content[known])] |= repeats["repeats"].to_numpy()
+        first, found = repeats["first"].to_numpy(), repeats["repeats"].to_numpy()
+        whole = found != 0
+        if whole.any():
+            known = np.searchsorted(all_.first, first[whole])
+            bits[np.searchsorted(content, all_.content[known])] |= found[whole]
         bits = np.repeat(bits[np.searchsorted(content, all_.content)], all_.runs)
-        starts = ranges(all_.first, all_.runs)[bits >> ranges(np.zeros_like(all_.runs), all_.runs) & 1 == 1]
+        starts = ranges(all_.first, all_.runs)
+        again = bits >> ranges(np.zeros_like(all_.runs), all_.runs) & 1 == 1
+        if not whole.all():
+            again |= np.isin(all_.named(starts), first[~whole].view(np.uint64))
+        starts = starts[again]
         edge = np.zeros(len(all_.names) + 1, np.int64)
         np.add.at(edge, starts, 1)
         np.add.at(edge, starts + LENGTH, -1)
@@ -195,11 +242,7 @@ def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None
             "n_removed": np.array([len(p) - np.count_nonzero(p) for p in parts], np.int64),
             "kept": pa.array([b" ".join(compress(t.as_py().encode().split(), p)).decode() for t, p in zip(group["text"], parts)], pa.string())})
 
-    often = (blocks.groupBy("block").applyInArrow(anchors, "block bigint, list int, anchors array<bigint>")
-             .groupBy("list").applyInArrow(repeated_anchors, "block bigint, anchors array<bigint>"))
-    sent = (blocks.groupBy("block").cogroup(often.groupBy("block"))
-            .applyInArrow(stretches, "anchor bigint, block bigint, first bigint, words array<int>"))
-    repeats = (sent.repartition("anchor").sortWithinPartitions("anchor")
+    repeats = (handed_out(blocks, lists).repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(subtrees, "block bigint, first bigint, repeats bigint"))
     row = rows.schema["row"].dataType.simpleString()
     return (blocks.groupBy("block").cogroup(repeats.groupBy("block"))
@@ -207,9 +250,19 @@ def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Stretches of whole anchors, about TREE_WORDS words at a time, from rows sorted by anchor."""
-    held, words = [], 0
+    """Stretches of whole anchors, about TREE_WORDS words at a time, from rows sorted by anchor.
+
+    Single runs come in tables of their own, as they are read; each begins with
+    the last run of the one before.
+    """
+    held, words, last = [], 0, []
     for batch in batches:
+        if batch.column("words").null_count:
+            alone = batch.column("words").is_null()
+            runs = pa.Table.from_batches([*last, batch.filter(alone)]).combine_chunks()
+            yield runs
+            last = runs.slice(len(runs) - 1).to_batches()
+            batch = batch.filter(pc.invert(alone))
         anchor = batch.column("anchor").to_numpy()
         total = np.cumsum(batch.column("words").value_lengths().to_numpy())
         lo = 0

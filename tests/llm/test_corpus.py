@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marketmood.llm import language, lines, mixing, passages, quality, simhash, tokens, topk, vectors, words
+from marketmood.llm.common import in_blocks
 from marketmood.llm.components import connected_components
 from marketmood.llm.gray_index import GrayIndex
 
@@ -172,9 +174,7 @@ def test_near_vectors_match_brute_force(spark):
     assert got[len(unit)] == (0, len(unit)) and got[900] == (0, 900) and got[901] == (0, 901)
 
 
-def test_repeated_passages_match_brute_force(spark, odd_texts):
-    shared = " ".join(made_up(9, 1)[0].split()[:36])
-    texts = [*odd_texts, f"start {shared} end", f"other\n{shared}", " ".join(shared.split()[:34])]
+def check_passages(spark, texts):
     split = [WORDS.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i:i + 35]) for w in split for i in range(len(w) - 34))
     want = {}
@@ -185,6 +185,23 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
     assert got == want
 
 
+def test_repeated_passages_match_brute_force(spark, odd_texts):
+    shared = " ".join(made_up(9, 1)[0].split()[:36])
+    check_passages(spark, [*odd_texts, f"start {shared} end", f"other\n{shared}", " ".join(shared.split()[:34])])
+
+
+def test_a_passage_in_most_texts_fills_no_task(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(passages, "TREE_WORDS", 400)
+    shared = " ".join(made_up(9, 1)[0].split()[:40])
+    texts = [*odd_texts, *[f"{t} {shared} {t[::-1]}" for t in made_up(10, 60)]]
+    check_passages(spark, texts)
+    blocks = in_blocks(documents(spark, texts).select("text").na.fill("").repartition(6), "text")
+    sent = passages.handed_out(blocks, 3).groupBy("anchor").agg(F.sum(F.size("words")).alias("n"), F.count("*").alias("rows"))
+    assert sent.agg(F.max("n")).first()[0] <= 400
+    # A block names a run once, however often it holds it.
+    assert sent.where("n IS NULL").agg(F.max("rows")).first()[0] == blocks.count()
+
+
 def test_encoding_and_counts_match_the_library(spark, tmp_path, tokenizer_file, odd_texts):
     tokenizer = words.load(open(tokenizer_file, "rb").read())
     docs = documents(spark, odd_texts)
