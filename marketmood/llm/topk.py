@@ -1,12 +1,12 @@
-"""Exact top-k search by inner product, reading sorted lists from the top.
-
-For every dimension, a block of candidates is sorted by its component. A query
-reads these lists step by step from the end that raises its score, never out of
-turn. What it has
-read gives every candidate a lower bound (the rest as bad as the list's end)
-and an upper bound (the rest as good as the last entry read). Once few
-candidates can still reach the k-th best lower bound, their scores are
-completed. Unread candidates are bounded too, so the result is exact.
+"""Exact top-k search by inner product, with bounds from sorted lists.
+
+For every dimension, a block of candidates is sorted by its component. The entry
+at a given depth of each list, from the end that raises a query's score, parts
+known components from unknown ones. Every candidate has a lower bound (unknown
+ones as bad as the list's end) and an upper bound (as good as the entry at that
+depth). Both are computed for all candidates at once by matrix products, anew at
+each of a few depths. Once few candidates can still reach the k-th best lower
+bound, their exact scores are computed, so the result is exact.
 """
 
 from __future__ import annotations
@@ -20,18 +20,18 @@ from marketmood.llm.vectors import finite, matrix
 
 # Candidates and queries that meet in one task.
 CANDIDATES, QUERIES = 8192, 2048
-# Queries that read the lists together, and candidates per wanted result whose scores are completed.
+# Queries that are bounded together, and candidates per wanted result whose scores are completed.
 TOGETHER, LEFT = 256, 16
-# Shares of the lists read before bounds are compared.
+# Shares of the lists taken as known when bounds are compared.
 DEPTHS = (0.25, 0.5, 0.625, 0.75, 0.875, 1.0)
 
 
 class SortedLists:
-    """One sorted list per dimension over the integer vectors ``x``, read from both ends.
+    """One sorted list per dimension over the integer vectors ``x``, used from both ends.
 
-    Queries with a positive component read that list from its high end, the
+    Queries with a positive component use that list from its high end, the
     others from its low end. What stands at a given depth is the same for all
-    queries, so they read together; only their weights differ.
+    queries, so they are bounded together; only their weights differ.
     """
 
     def __init__(self, x: np.ndarray):
