@@ -22,19 +22,22 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     stays. Texts of fewer than ``width`` lines have no window and stay whole,
     as do windows of blank lines only. A null text stays null with 0 lines.
     Rows equal in key and text are one document delivered twice: they are
-    treated alike.
+    treated alike. Memory for a text grows in proportion to its length.
     """
-    lines = F.split(F.col("text"), "\n")
     keyed = docs.select(carried(docs).alias("row"), docs[key].alias("key"), docs[text].alias("text"),
                         F.xxhash64(docs[key], docs[text]).alias("row_key"))
-    # Two hashes of the same lines make collisions negligible at any corpus size.
-    window = F.slice("lines", F.col("at") + 1, width)
-    windows = (keyed.select("key", "row_key", lines.alias("lines"))
-               .where(F.size("lines") >= width)
-               .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("lines") - width)))
-               .where(F.exists(window, lambda line: line.rlike(r"\S")))
-               .select("key", "row_key", "at", F.xxhash64(window).alias("h1"),
-                       F.xxhash64(F.lit(1), window).alias("h2")))
+    # Lines become hashes before windows are made, so no row of a window carries text.
+    # Two hashes of the same line make collisions negligible at any corpus size.
+    hashed = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"), line.rlike(r"\S").alias("filled")))
+    lines = [F.col("window")[str(i)] for i in range(width)]
+    windows = (keyed.select("key", "row_key", hashed.alias("lines"))
+               .select("key", "row_key", F.posexplode(F.arrays_zip(*[
+                   F.slice("lines", i + 1, F.greatest(F.size("lines") - (width - 1), F.lit(0))).alias(str(i))
+                   for i in range(width)])).alias("at", "window"))
+               .where(" OR ".join(f"window.`{i}`.filled" for i in range(width)))
+               .select("key", "row_key", "at", F.xxhash64(*[line["h1"] for line in lines]).alias("h1"),
+                       F.xxhash64(*[line["h2"] for line in lines]).alias("h2")))
     place = F.struct("key", "row_key", "at")
     repeated = (windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
                 .where("n > 1").select("h1", "h2", "first"))
@@ -44,9 +47,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                .select("row_key", F.array_distinct(F.flatten(F.transform(
                    "starts", lambda at: F.sequence(at, at + (width - 1))))).alias("covered")))
 
-    joined = keyed.join(covered, "row_key", "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    rest = joined.withColumn("lines", lines)
+    rest = keyed.join(covered, "row_key", "left").withColumn("lines", F.split("text", "\n"))
+    # Both uses of ``lines`` stand in one expression: Spark then splits a text once, not once per line.
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
     kept = F.when(F.col("covered").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(places, lambda at: F.get("lines", at)), "\n"))
     return rest.select("row", kept.alias("kept"),
