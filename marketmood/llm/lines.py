@@ -30,14 +30,15 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Two hashes of the same line make collisions negligible at any corpus size.
     hashed = F.transform(F.split("text", "\n"), lambda line: F.struct(
         F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"), line.rlike(r"\S").alias("filled")))
-    lines = [F.col("window")[str(i)] for i in range(width)]
-    windows = (keyed.select("key", "row_key", hashed.alias("lines"))
-               .select("key", "row_key", F.posexplode(F.arrays_zip(*[
-                   F.slice("lines", i + 1, F.greatest(F.size("lines") - (width - 1), F.lit(0))).alias(str(i))
-                   for i in range(width)])).alias("at", "window"))
-               .where(" OR ".join(f"window.`{i}`.filled" for i in range(width)))
-               .select("key", "row_key", "at", F.xxhash64(*[line["h1"] for line in lines]).alias("h1"),
-                       F.xxhash64(*[line["h2"] for line in lines]).alias("h2")))
+    # A window is hashed inside its text's row: what is exploded are a few numbers per line.
+    after = F.greatest(F.size("lines") - (width - 1), F.lit(0))
+    lines = [str(i) for i in range(width)]
+    hashes = F.transform(F.arrays_zip(*[F.slice("lines", i + 1, after).alias(name) for i, name in enumerate(lines)]), lambda window: F.struct(
+        F.xxhash64(*[window[i]["h1"] for i in lines]).alias("h1"), F.xxhash64(*[window[i]["h2"] for i in lines]).alias("h2"),
+        F.greatest(*[window[i]["filled"] for i in lines]).alias("filled")))
+    windows = (keyed.select("key", "row_key", hashed.alias("lines")).select("key", "row_key", hashes.alias("windows"))
+               .select("key", "row_key", F.posexplode("windows").alias("at", "window"))
+               .where("window.filled").select("key", "row_key", "at", "window.h1", "window.h2"))
     place = F.struct("key", "row_key", "at")
     repeated = (windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
                 .where("n > 1").select("h1", "h2", "first"))
