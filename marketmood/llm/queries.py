@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmood.llm import language, lines, mixing, passages, quality, simhash, tokens, topk, vectors, words
+from marketmood.llm import (contamination, language, lines, mixing, passages, phrases, quality, simhash, tokens, topk,
+                            vectors, words)
 from marketmood.session import checkpoint_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+# Phrases reported per language.
+TOP_PHRASES = 2000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +110,19 @@ def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, and a digest of those outside passages that repeat."""
     cleaned = passages.remove_passages(documents(spark, tables_dir), carry=["doc_id"])
     return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words inside passages of benchmark items, and a digest of the items found."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    found = contamination.find_items(documents(spark, tables_dir), items, carry=["doc_id"])
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collocations of each language that hold together best."""
+    found = phrases.collocations(documents(spark, tables_dir))
+    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_PHRASES)
+            .select(F.col("language").alias("lang"), F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"))
