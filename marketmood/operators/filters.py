@@ -47,10 +47,11 @@ def filter_recent(df: DataFrame, ts_col: str, as_of, days: int) -> DataFrame:
     return df.filter(F.col(ts_col) >= cutoff)
 
 
-def filter_article_entities(df: DataFrame, symbols: Iterable[str], col: str = "entities",
+def filter_article_entities(df: DataFrame, symbols: Iterable[str] | Column, col: str = "entities",
                             field: str = "symbol") -> DataFrame:
-    """Trim each row's array of entity structs to the entities of ``symbols``."""
-    wanted = F.array(*[F.lit(s) for s in dict.fromkeys(symbols)])
+    """Trim each row's array of entity structs to the entities of ``symbols``, a
+    list for all rows or an array column with each row's own."""
+    wanted = symbols if isinstance(symbols, Column) else F.array(*[F.lit(s) for s in dict.fromkeys(symbols)])
     return df.withColumn(col, F.filter(F.col(col), lambda e: F.array_contains(wanted, e[field])))
 
 

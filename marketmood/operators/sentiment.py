@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.functions.text import polarity_to_label
+from marketmood.operators.lookup import with_dictionary
 
 # Polarity rules for short posts: a negator before a word (or before the
 # booster in front of it) multiplies the word's value by this factor, and the
@@ -37,30 +38,10 @@ ENTRY = "struct<kind:string,weight:double>"
 
 
 def _with_entries(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``_ent``: the lexicon entry (kind and weight, or NULL) of each token in ``_tok``.
-
-    A lexicon lists words of a language and does not grow with the texts. It is
-    packed into one hash table, an array of short lists, that every task reads
-    as a constant: a token costs one look into one list, texts stay whole, and
-    nothing is joined or shuffled.
-    """
-    size = max(1, lexicon.count())
-
-    def place(token) -> F.Column:
-        return F.pmod(F.xxhash64(token), F.lit(size)).cast("int")
-
-    entry = F.struct("token", F.struct("kind", "weight").cast(ENTRY).alias("entry"))
-    # Every place has a list, also one without tokens.
-    places = df.sparkSession.range(size).select(F.col("id").cast("int").alias("at"), F.lit(None).alias("e"))
-    lists = (lexicon.select(place(F.col("token")).alias("at"), entry.alias("e")).union(places)
-             .groupBy("at").agg(F.collect_list("e").alias("found")))
-    table = (lists.agg(F.array_sort(F.collect_list(F.struct("at", "found"))).alias("lists"))
-             .select(F.transform("lists", lambda one: one["found"])))
-
-    def look_up(token) -> F.Column:
-        return F.get(F.filter(F.get(F.col("_table"), place(token)), lambda e: e["token"] == token), F.lit(0))["entry"]
-
-    return df.withColumn("_table", table.scalar()).select(*df.columns, F.transform("_tok", look_up).alias("_ent"))
+    """Add ``_ent``: the lexicon entry (kind and weight, or NULL) of each token in ``_tok``."""
+    entries = lexicon.select("token", F.struct("kind", "weight").cast(ENTRY).alias("entry"))
+    packed, look_up = with_dictionary(df, entries, "token", "entry")
+    return packed.select(*df.columns, F.transform("_tok", look_up).alias("_ent"))
 
 
 def _polarity_value(word, before, before2) -> F.Column:

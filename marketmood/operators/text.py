@@ -5,68 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Length of the prefix of each dictionary term used as an equi-join anchor.
-ANCHOR_LENGTH = 3
-
-
-def first_mention(texts: DataFrame, id_cols, text_col: str, dictionary: DataFrame,
-                  term_cols=("symbol", "company"), priority_col: str = "priority",
-                  label_col: str = "symbol", carry_cols=()) -> DataFrame:
-    """For each text, the dictionary entry of lowest priority whose terms occur
-    in it as case-sensitive substrings, also inside longer words.
-
-    Returns ``id_cols`` plus ``mentioned_<label_col>`` and
-    ``mentioned_priority`` (and ``mentioned_<c>`` for each of ``carry_cols``,
-    taken from the winning entry); texts with no match, or empty, give no row.
-
-    Substring matches cannot be found by token equality, and testing every
-    text against every term is quadratic. Instead each place of a text gives
-    its next three characters (its anchor), which are equi-joined to the first
-    three characters of the terms (a broadcast hash join while the dictionary
-    is small, a shuffle join beyond), and a short stretch as long as the
-    longest term, which must start with the term. Work grows with text length
-    and true candidates, not with dictionary size, and texts are never copied.
-    """
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    terms = (dictionary
-             .select(F.col(priority_col).alias("_prio"), F.col(label_col).alias("_label"),
-                     *[F.col(c).alias(f"_carry_{c}") for c in carry_cols],
-                     F.explode(F.array(*[F.col(c) for c in term_cols])).alias("_term"))
-             .filter(F.col("_term").isNotNull() & (F.length("_term") > 0))
-             .withColumn("_glen", F.least(F.length("_term"), F.lit(ANCHOR_LENGTH)))
-             .withColumn("_anchor", F.substring("_term", 1, ANCHOR_LENGTH))
-             .dropDuplicates(["_prio", "_label", "_term"]))
-    lengths = terms.groupBy("_glen").agg(F.max(F.length("_term")).alias("longest")).collect()
-    candidates = None
-    for g, longest in sorted((r["_glen"], r["longest"]) for r in lengths):
-        places = F.sequence(F.lit(1), F.length("_text") - g + 1)
-        stretches = F.array_distinct(F.transform(places, lambda p: F.substring(F.col("_text"), p, F.lit(longest))))
-        rows = (texts.select(*ids, F.col(text_col).alias("_text"))
-                .filter(F.length("_text") >= g)
-                .select(*ids, F.explode(stretches).alias("_stretch"))
-                .withColumns({"_anchor": F.substring("_stretch", 1, g), "_glen": F.lit(g)}))
-        candidates = rows if candidates is None else candidates.unionByName(rows)
-    carried = [f"_carry_{c}" for c in carry_cols]
-    if candidates is None:
-        empty = texts.select(*ids).limit(0).withColumns(
-            {f"mentioned_{label_col}": F.lit(None).cast("string"),
-             "mentioned_priority": F.lit(None).cast("int")})
-        return empty.withColumns({f"mentioned_{c}": F.lit(None).cast("string") for c in carry_cols})
-    hits = (candidates.join(terms, ["_anchor", "_glen"])
-            .filter(F.startswith(F.col("_stretch"), F.col("_term"))))
-    best = hits.groupBy(*ids).agg(F.min(F.struct("_prio", "_label", *carried)).alias("_best"))
-    return best.select(*ids, F.col("_best._label").alias(f"mentioned_{label_col}"),
-                       F.col("_best._prio").cast("int").alias("mentioned_priority"),
-                       *[F.col(f"_best._carry_{c}").alias(f"mentioned_{c}") for c in carry_cols])
-
-
-def attach_first_mention(rows: DataFrame, id_cols, text_col: str, dictionary: DataFrame,
+from marketmood.operators.lookup import with_dictionary
+
+def attach_first_mention(rows: DataFrame, text_col: str, dictionary: DataFrame,
                          term_cols=("symbol", "company"), priority_col: str = "priority",
                          label_col: str = "symbol", carry_cols=()) -> DataFrame:
-    """``rows`` with the ``mentioned_*`` columns of ``first_mention`` added;
-    rows that mention no dictionary entry, or have no text, are dropped."""
-    ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    return rows.join(first_mention(rows, ids, text_col, dictionary, term_cols, priority_col, label_col, carry_cols), ids)
+    """``rows`` with the dictionary entry of lowest priority whose terms occur in the
+    text as case-sensitive substrings, also inside longer words.
+
+    Adds ``mentioned_<label_col>`` and ``mentioned_priority`` (and
+    ``mentioned_<c>`` for each of ``carry_cols``, taken from the winning entry).
+    Rows that mention no entry, or have no text, are dropped. Among entries of
+    equal priority the smaller label wins.
+
+    Each text is read once, inside its row: from every character that some term
+    begins with, a stretch as long as the longest term is cut, and its
+    beginnings, one per length that terms have, are looked up among the terms.
+    """
+    entry = F.struct(F.col(priority_col).cast("int").alias("priority"), F.col(label_col).alias("label"),
+                     *[F.col(c).alias(f"carry_{c}") for c in carry_cols])
+    terms = (dictionary.select(entry.alias("entry"), F.explode(F.array(*[F.col(c) for c in term_cols])).alias("term"))
+             .filter(F.length("term") > 0).groupBy("term").agg(F.min("entry").alias("entry")))
+    shape = terms.agg(F.array_sort(F.collect_set(F.length("term"))).alias("lengths"),
+                      F.collect_set(F.substring("term", 1, 1)).alias("letters")).first()
+    letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in shape["letters"]) or "\\x{0}"
+    stretch = f"(?s)(?=([{letters}].{{0,{max(shape['lengths'], default=1) - 1}}}))"
+    packed, look_up = with_dictionary(rows, terms, "term", "entry", "_terms")
+    stretches = F.array_distinct(F.regexp_extract_all(F.col(text_col), F.lit(stretch), 1))
+    # A stretch shorter than a term is looked up whole, which does no harm.
+    found = F.transform(stretches, lambda s: F.array_min(F.array(
+        *[look_up(F.substring(s, 1, n)) for n in shape["lengths"] or [1]])))
+    best = packed.withColumn("_best", F.array_min(found)).filter(F.col("_best").isNotNull())
+    return best.select(*rows.columns, F.col("_best.label").alias(f"mentioned_{label_col}"),
+                       F.col("_best.priority").alias("mentioned_priority"),
+                       *[F.col(f"_best.carry_{c}").alias(f"mentioned_{c}") for c in carry_cols])
 
 
 TOKEN_PATTERN = r"[#$]?[A-Za-z0-9]+"

@@ -73,8 +73,7 @@ def tag_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
     name it contains (case-sensitive, also inside words); no match, no row."""
     news = scan_company_news(spark, tables_dir).select("news_id", "symbol", "summary")
     companies = read_table(spark, tables_dir, "companies")
-    tagged = attach_first_mention(news.select("news_id", "symbol", "summary"), ["news_id"], "summary",
-                                  companies, ("symbol", "company"))
+    tagged = attach_first_mention(news, "summary", companies)
     return tagged.select("news_id", "symbol", "mentioned_symbol", "mentioned_priority")
 
 

@@ -90,7 +90,7 @@ def test_first_mention_worked_cases(spark):
                                   "priority int, symbol string, company string")
     texts = spark.createDataFrame([(1, "LMT beats RTX"), (2, "PHONE"), (3, "honeywell"), (4, "")],
                                   "id long, t string")
-    got = {r["id"]: r["mentioned_symbol"] for r in ops.first_mention(texts, "id", "t", comps).collect()}
+    got = {r["id"]: r["mentioned_symbol"] for r in ops.attach_first_mention(texts, "t", comps).collect()}
     assert got == {1: "LMT", 2: "HON"}
 
 
@@ -109,9 +109,9 @@ def test_first_mention_matches_loop(spark):
                 want[i] = (sym, prio)
                 break
     got = {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"])
-           for r in ops.first_mention(tdf, "id", "t", cdf).collect()}
+           for r in ops.attach_first_mention(tdf, "t", cdf).collect()}
     assert got == want
-    rows = ops.attach_first_mention(tdf, "id", "t", cdf, carry_cols=("company",)).collect()
+    rows = ops.attach_first_mention(tdf, "t", cdf, carry_cols=("company",)).collect()
     assert {r["id"]: (r["mentioned_symbol"], r["mentioned_priority"]) for r in rows} == want
     assert all(r["t"] == texts[r["id"]][1] for r in rows)
     names = {prio: name for prio, _, name in comps}
@@ -125,14 +125,14 @@ def test_first_mention_with_a_large_dictionary(spark):
                                      F.format_string("Company %05d Holdings", "id").alias("company"))
     texts = spark.createDataFrame([(1, "xS04321x and Company 00017 Holdings"), (2, "Company 00017 Holding"), (3, "S9")],
                                   "id long, t string")
-    got = [tuple(r) for r in ops.attach_first_mention(texts, "id", "t", comps).select("id", "mentioned_symbol").collect()]
+    got = [tuple(r) for r in ops.attach_first_mention(texts, "t", comps).select("id", "mentioned_symbol").collect()]
     assert got == [(1, "S00017")]
 
 
 def test_attach_first_mention_empty_dictionary(spark):
     comps = spark.createDataFrame([], "priority int, symbol string, company string")
     texts = spark.createDataFrame([(1, "LMT")], "id long, t string")
-    assert ops.attach_first_mention(texts, "id", "t", comps).count() == 0
+    assert ops.attach_first_mention(texts, "t", comps).count() == 0
 
 
 def test_search_keywords(spark):
