@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The vectorised helpers below run inside Python workers; shipping this module
-# by value means workers need only numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _col(c) -> Column:
@@ -43,77 +35,58 @@ def pair_count(x, y) -> Column:
     return F.regr_count(_col(y), _col(x))
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300) -> np.ndarray:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """I_x(a, b) for arrays, by the continued fraction on the faster-converging side."""
-    from math import lgamma
-
-    lg = np.vectorize(lgamma, otypes=[float])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        lbt = lg(a + b) - lg(a) - lg(b) + a * np.log(x) + b * np.log1p(-x)
-        front = np.exp(lbt)
-        direct = x < (a + 1.0) / (a + b + 2.0)
-        out = np.where(direct,
-                       front * _betacf(a, b, x) / a,
-                       1.0 - front * _betacf(b, a, 1.0 - x) / b)
-    out = np.where(x <= 0.0, 0.0, np.where(x >= 1.0, 1.0, out))
-    return out
-
-
-@F.pandas_udf(T.DoubleType())
-def _t_two_sided_p(r: pd.Series, n: pd.Series) -> pd.Series:
-    rv = r.to_numpy(dtype=float, na_value=np.nan)
-    nv = n.to_numpy(dtype=float, na_value=np.nan)
-    df = nv - 2.0
-    valid = ~np.isnan(rv) & ~np.isnan(nv) & (nv >= 3)
-    out = np.full(rv.shape, np.nan)
-    if valid.any():
-        rr = np.clip(rv[valid], -1.0, 1.0)
-        dd = df[valid]
-        x = 1.0 - rr * rr
-        p = regularized_incomplete_beta(dd / 2.0, np.full_like(dd, 0.5), x)
-        out[valid] = np.where(np.abs(rr) >= 1.0, 0.0, p)
-    return pd.Series(out).where(~np.isnan(out), None)
+# Steps of the continued fraction; it settles in far fewer for daily series.
+FRACTION_STEPS = 300
+# Factors split off the gamma quotient before its series is used.
+GAMMA_SHIFT = 20
+
+
+def _beta_fraction(a, b, x) -> Column:
+    """Continued fraction of the incomplete beta function, by the modified Lentz method."""
+    def safe(v):
+        return F.when(F.abs(v) < 1e-300, F.lit(1e-300)).otherwise(v)
+
+    def advance(state, term):
+        d, c = F.lit(1.0) / safe(1 + term * state["d"]), safe(1 + term / state["c"])
+        return F.struct(c.alias("c"), d.alias("d"), (state["h"] * c * d).alias("h"))
+
+    def step(state, i):
+        m = i.cast("double")
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return advance(advance(state, even), odd)
+
+    first = F.lit(1.0) / safe(1 - (a + b) * x / (a + 1))
+    start = F.struct(F.lit(1.0).alias("c"), first.alias("d"), first.alias("h"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(FRACTION_STEPS)), start, step, lambda state: state["h"])
+
+
+def _log_gamma_quotient(a) -> Column:
+    """ln(gamma(a + 1/2) / gamma(a)), by Stirling's series after a few exact factors."""
+    z = a + GAMMA_SHIFT
+    series = F.log(z) / 2 - 1 / (8 * z) + 1 / (192 * F.pow(z, 3)) - 1 / (640 * F.pow(z, 5))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(GAMMA_SHIFT - 1)), series,
+                       lambda total, j: total + F.log((a + j) / (a + j + 0.5)))
 
 
 def pearson_p_value(r, n) -> Column:
     """Two-sided p-value of Pearson's r under Student's t with n - 2 degrees of freedom.
 
-    p = I_{1 - r^2}((n - 2) / 2, 1/2). NULL when r is NULL or n < 3; r of 1 or
-    -1 gives 0. Meant for aggregated rows (one per group), where a vectorised
-    Python step costs nothing.
+    p = I_{1 - r^2}((n - 2) / 2, 1/2), the regularised incomplete beta function.
+    NULL when r is NULL or n < 3; r of 1 or -1 gives 0. Meant for aggregated
+    rows, one per group.
     """
-    return _t_two_sided_p(_col(r), _col(n).cast("double"))
+    r, a = _col(r), (_col(n).cast("double") - 2) / 2
+    y = r * r
+    x = 1 - y
+    # The fraction converges fast on one side only; the other one follows by symmetry.
+    direct = x < (a + 1) / (a + 2.5)
+    first, second = F.when(direct, a).otherwise(0.5), F.when(direct, F.lit(0.5)).otherwise(a)
+    fraction = _beta_fraction(first, second, F.when(direct, x).otherwise(y))
+    front = F.exp(_log_gamma_quotient(a) - math.log(math.pi) / 2 + a * F.log(x) + F.log(y) / 2)
+    tail = front * fraction / first
+    return (F.when(r.isNull() | (_col(n) < 3), F.lit(None).cast("double")).when(x <= 0, 0.0).when(y <= 0, 1.0)
+            .when(direct, tail).otherwise(1 - tail))
 
 
 def softmax_probabilities(logits) -> Column:

@@ -28,15 +28,30 @@ def long_to_wide(df: DataFrame, symbols, fields, index: str = "date", key: str =
     return df.filter(F.col(key).isin(symbols)).groupBy(index).agg(*aggs)
 
 
-def wide_to_long(panel: DataFrame, symbols, fields, index: str = "date", key: str = "symbol") -> DataFrame:
+def panel_symbols(panel: DataFrame, fields) -> list[str]:
+    """The symbols of a panel, read from its ``<field>_<symbol>`` columns, in order of name."""
+    return sorted({c[len(f) + 1:] for c in panel.columns for f in fields if c.startswith(f"{f}_")})
+
+
+def wide_to_long(panel: DataFrame, symbols, fields, index: str = "date", key: str = "symbol",
+                 keep_empty: bool = False) -> DataFrame:
     """The inverse of ``long_to_wide``: one row per index and symbol with common
-    field names; a symbol whose fields are all NULL on a date gives no row."""
-    symbols = list(dict.fromkeys(symbols))
-    per_symbol = F.array(*[F.struct(F.lit(s).alias(key), *[F.col(f"{f}_{s}").alias(f) for f in fields])
-                           for s in symbols])
-    rows = panel.select(index, F.inline(per_symbol))
+    field names. Without ``symbols`` they come from the panel's column names.
+
+    A symbol whose fields are all NULL on a date gives no row unless
+    ``keep_empty`` is set; a column that the panel lacks counts as NULL.
+    """
+    symbols = panel_symbols(panel, fields) if symbols is None else list(dict.fromkeys(symbols))
+
+    def value(field, symbol):
+        name = f"{field}_{symbol}"
+        return (panel[f"`{name}`"] if name in panel.columns else F.lit(None)).cast("double").alias(field)
+
+    fields_type = ", ".join(f"`{f}`: double" for f in fields)
+    per_symbol = F.array(*[F.struct(F.lit(s).alias(key), *[value(f, s) for f in fields]) for s in symbols])
+    rows = panel.select(index, F.inline(per_symbol.cast(f"array<struct<`{key}`: string, {fields_type}>>")))
     present = [F.col(f).isNotNull() for f in fields]
-    return rows.filter(present[0] if len(present) == 1 else F.greatest(*present))
+    return rows if keep_empty else rows.filter(present[0] if len(present) == 1 else F.greatest(*present))
 
 
 def expand_scores(df: DataFrame, col: str = "scores") -> DataFrame:

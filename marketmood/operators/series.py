@@ -10,9 +10,17 @@ positions come from ``positions_by_key``, which splits a hot key.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Python workers get the replay below with the task, so they need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def series_window(key="symbol", order="date"):
     keys = [key] if isinstance(key, str) else list(key)
@@ -65,6 +73,47 @@ def price_features(bars: DataFrame, window: int = 50, key="symbol") -> DataFrame
     )
 
 
+def features_as_known(deliveries: DataFrame, window: int = 50) -> DataFrame:
+    """Close, moving average and daily return of every bar, from only those
+    deliveries that had come by the end of its day (UTC).
+
+    A symbol's days are replayed in order: each day's deliveries first replace
+    the bars that they correct, then the day's row is read off. Deliveries of
+    one bar on one day count as the last of them, combined before the shuffle,
+    so a symbol has at most one row per bar and day of delivery.
+    """
+    day = F.greatest(F.to_date("ingested_at"), F.col("date"))
+    daily = (deliveries.groupBy("symbol", "date", day.alias("known"))
+             .agg(F.max_by(F.struct(F.nanvl("close", F.lit(None).cast("double")).alias("close")), "ingested_at").alias("bar"))
+             .select("symbol", F.unix_date("date").alias("date"), F.unix_date("known").alias("known"), F.col("bar.close").alias("close")))
+
+    def replay(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("known", "ascending"), ("date", "ascending")])
+        known, date = rows["known"].to_numpy(), rows["date"].to_numpy()
+        close = rows["close"].to_numpy()
+        days = np.unique(date)
+        place, came = np.searchsorted(days, date), np.searchsorted(known, days, "right")
+        present, value, done, out = np.zeros(len(days), bool), np.full(len(days), np.nan), 0, []
+        for i, day in enumerate(days):
+            value[place[done:came[i]]], present[place[done:came[i]]] = close[done:came[i]], True
+            done = came[i]
+            if present[i]:
+                seen = value[:i + 1][present[:i + 1]]
+                priced = np.flatnonzero(~np.isnan(seen))
+                earlier = priced[priced < len(seen) - 1]
+                last = seen[-window:]
+                base = seen[earlier[-1]] if len(earlier) else 0.0
+                out.append((day, value[i], last.mean() if len(last) == window else np.nan,
+                            100 * (seen[priced[-1]] / base - 1) if base else np.nan))
+        columns = np.array(out, float).reshape(-1, 4).T
+        return pa.table({"symbol": rows["symbol"].slice(0, 1).take(pa.array(np.zeros(len(out), np.int64))),
+                         "date": pa.array(columns[0].astype(np.int32)).cast(pa.date32()),
+                         **{name: pa.array(c, from_pandas=True) for name, c in zip(("close", "moving_avg", "return_pct"), columns[1:])}})
+
+    return daily.groupBy("symbol").applyInArrow(
+        replay, "symbol string, date date, close double, moving_avg double, return_pct double")
+
+
 def interpolate_by_position(df: DataFrame, value: str, out: str, key="symbol",
                             order="date") -> DataFrame:
     """Linear fill of NULLs by row position, ignoring calendar distance.
@@ -102,18 +151,24 @@ def sequence_windows(rows: DataFrame, features, target: str = "close", length: i
 
     A series of n rows gives max(n - length, 0) samples. The output is
     ``length`` times the input by nature, so project and filter before.
+
+    The series is cut into chunks of ``length`` rows. Each chunk is gathered
+    once, behind the chunk before it, and all its windows are slices of that
+    one array.
     """
-    w = series_window(key, order)
-    frame = w.rowsBetween(-length, -1)
-    vec = F.array(*[F.col(c).cast("double") for c in features])
-    staged = rows.select(key, order, target, vec.alias("_vec")).withColumns({
-        "_i": F.row_number().over(w) - 1,
-        "_hist": F.collect_list(F.struct(F.col(order).alias("d"), F.col("_vec").alias("v"))).over(frame),
-    })
-    return (staged.filter(F.col("_i") >= length)
-            .select(key, order,
-                    F.transform(F.array_sort("_hist"), lambda s: s["v"]).alias("window"),
-                    F.col(target).cast("double").alias("target")))
+    keys = [key] if isinstance(key, str) else list(key)
+    row = F.struct(F.col(order).alias("at"), F.array(*[F.col(c).cast("double") for c in features]).alias("v"),
+                   F.col(target).cast("double").alias("target"))
+    chunk = F.floor((F.row_number().over(series_window(key, order)) - 1) / length)
+    gathered = (rows.select(*keys, row.alias("row"), chunk.alias("chunk"))
+                .select(*keys, "row", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1)).alias("chunk"))
+                .groupBy(*keys, "chunk").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+                .filter((F.col("chunk") > 0) & (F.size("rows") > length))
+                .select(*keys, "rows", F.transform("rows", lambda r: r["v"]).alias("vectors")))
+    samples = F.transform(F.sequence(F.lit(0), F.size("rows") - length - 1), lambda i: F.struct(
+        F.get("rows", i + length)["at"].alias(order), F.slice("vectors", i + 1, length).alias("window"),
+        F.get("rows", i + length)["target"].alias("target")))
+    return gathered.select(*keys, F.inline(samples))
 
 
 # A key with at most this many rows is numbered by a plain window (one task

@@ -2,9 +2,8 @@
 
 Daily label sentiment is put on each symbol's trading days (the current
 bars), filled by row position, and compared with closes and returns. All
-series steps share one partitioning by symbol; the statistics are single
-partially-aggregated group-bys, and the only Python step (the t tail) sees
-one row per symbol.
+series steps share one partitioning by symbol, and the statistics are single
+partially-aggregated group-bys.
 """
 
 from __future__ import annotations

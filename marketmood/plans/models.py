@@ -105,17 +105,3 @@ def sentiment_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model
 def sentiment_direction_forest(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Next-day direction of the latest news days, predicted from prices and sentiment."""
     return sentiment_forest(spark, tables_dir, seed)[0]
-
-
-SEQUENCE_FEATURES = ("close", "moving_avg", "return_pct")
-
-
-def scaled_sequence_windows(spark: SparkSession, tables_dir: str, length: int = 130) -> DataFrame:
-    """130-row windows of min-max scaled (close, moving_avg, return_pct), target the scaled close."""
-    from marketmood.operators.series import sequence_windows
-
-    feats = price_features(spark, tables_dir).filter(
-        F.greatest(*[F.col(c).isNull() for c in SEQUENCE_FEATURES]) == F.lit(False))
-    fit = ops.fit_minmax(feats, SEQUENCE_FEATURES)
-    scaled = ops.apply_minmax(feats, fit, SEQUENCE_FEATURES)
-    return sequence_windows(scaled, list(SEQUENCE_FEATURES), "close", length)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from marketmood.operators import series
 from marketmood.operators.filters import filter_dates, filter_symbols
-from marketmood.operators.reshape import long_to_wide
+from marketmood.operators.reshape import long_to_wide, wide_to_long
 from marketmood.sources.prices import ingest_price_bars as _ingest
 from marketmood.tables import read_table
 
 DEFAULT_PANEL_SYMBOLS = ("ARN", "TOR", "KEL")
+PANEL_FIELDS = ("close", "moving_avg", "return_pct")
 MOVING_AVERAGE_ROWS = 50
 SEQUENCE_LENGTH = 130
 
@@ -77,7 +78,26 @@ def price_wide_panel(spark: SparkSession, tables_dir: str, symbols=DEFAULT_PANEL
     Built as conditional aggregation on date (partial aggregation before the
     shuffle); only the listed symbols are read past the filter.
     """
-    return long_to_wide(price_features(spark, tables_dir), symbols, ("close", "moving_avg", "return_pct"))
+    return long_to_wide(price_features(spark, tables_dir), symbols, PANEL_FIELDS)
+
+
+def price_panel_rows(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    """One row per date and symbol of a panel with a column per field and symbol.
+
+    ``panel`` may hold any symbols, in any order of columns; without one it is
+    the panel of the default symbols.
+    """
+    panel = price_wide_panel(spark, tables_dir) if panel is None else panel
+    return wide_to_long(panel, None, PANEL_FIELDS, keep_empty=True)
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close, moving average and return of every bar as known at the end of its day,
+    beside their final values. A bar that came later has no row."""
+    known = series.features_as_known(delivered_bars(spark, tables_dir), MOVING_AVERAGE_ROWS)
+    final = price_features(spark, tables_dir).select(
+        "symbol", "date", *[F.col(c).alias(f"final_{c}") for c in PANEL_FIELDS])
+    return known.join(final, ["symbol", "date"])
 
 
 def sequence_windows(spark: SparkSession, tables_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -162,3 +182,26 @@ SELECT date,
 FROM f WHERE symbol IN ('ARN', 'TOR', 'KEL')
 GROUP BY date
 """
+
+PRICE_PANEL_ROWS_SQL = f"""
+WITH p AS ({PRICE_WIDE_PANEL_SQL})
+SELECT date, 'ARN' AS symbol, close_ARN AS close, moving_avg_ARN AS moving_avg, return_pct_ARN AS return_pct FROM p
+UNION ALL SELECT date, 'TOR', close_TOR, moving_avg_TOR, return_pct_TOR FROM p
+UNION ALL SELECT date, 'KEL', close_KEL, moving_avg_KEL, return_pct_KEL FROM p
+"""
+
+# For each day, the latest delivery of every earlier bar that had come by then.
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH b AS (SELECT symbol, date, ingested_at, CASE WHEN close::VARCHAR ILIKE '%nan%' THEN NULL ELSE close END AS close
+           FROM price_bars),
+k AS (SELECT d.symbol, d.date AS day, b.date, arg_max({{'c': b.close}}, b.ingested_at).c AS close
+      FROM (SELECT DISTINCT symbol, date FROM b) d
+      JOIN b ON b.symbol = d.symbol AND b.date <= d.date AND b.ingested_at < d.date + INTERVAL 1 DAY GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY date DESC) AS back FROM k),
+f AS (SELECT symbol, day AS date, max(close) FILTER (back = 1) AS close,
+             CASE WHEN count(close) FILTER (back <= 50) = 50 THEN avg(close) FILTER (back <= 50) END AS moving_avg,
+             100 * (arg_max(close, date) / nullif(arg_max(close, date) FILTER (back > 1), 0) - 1) AS return_pct
+      FROM n GROUP BY symbol, day HAVING max(date) = day)
+SELECT f.*, p.close AS final_close, p.moving_avg AS final_moving_avg, p.return_pct AS final_return_pct
+FROM f JOIN ({PRICE_FEATURES_SQL}) p USING (symbol, date)
+"""

@@ -32,6 +32,8 @@ JOBS = {
     "price_bar_quality_report": prices.price_bar_quality_report,
     "price_features": prices.price_features,
     "price_wide_panel": prices.price_wide_panel,
+    "price_panel_rows": prices.price_panel_rows,
+    "point_in_time_features": prices.point_in_time_features,
     "sequence_windows": prices.sequence_windows,
     "approx_return_quantiles": prices.approx_return_quantiles,
     "scan_labeled_news": news.scan_labeled_news,
@@ -51,6 +53,7 @@ JOBS = {
     "split_failed_responses": responses.split_failed_responses,
     "response_outcome_daily": responses.response_outcome_daily,
     "scan_entity_news": responses.scan_entity_news,
+    "requested_entity_articles": responses.requested_entity_articles,
     "scan_symbol_news": responses.scan_symbol_news,
     "scan_daily_sentiment": responses.scan_daily_sentiment,
     "daily_sentiment_index": responses.daily_sentiment_index,

@@ -1,16 +1,20 @@
 """Writers: CSV and JSON per company, feature and post files, and tables.
 
-Spark writes folders of part files; a company's rows land under
+Spark writes folders of part files; a company's rows land in one file under
 ``company=<name>/``. CSV quotes are escaped by doubling and empty strings stay
 empty, as spreadsheet tools expect.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import sys
 import uuid
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,12 @@ from marketmood.streaming.ledger import batch_path, finished_batches
 BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, volume bigint, "
                "ingested_at timestamp")
 
+# Bytes copied at once when the parts of a file are joined.
+COPY_BYTES = 8 << 20
+
+# Python workers get the writers below with the task, so they need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": "", "encoding": "UTF-8"}
 
 
@@ -27,9 +37,49 @@ def _dynamic_overwrite(df: DataFrame):
     return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
 
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    """The file system of a local path or URI, and the path there."""
+    fs, base = FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (LocalFileSystem(), root)
+    return fs, base.rstrip("/")
+
+
 def write_company_csv(df: DataFrame, path: str, company_col: str = "company") -> None:
-    """One CSV with header per non-empty company, replacing only the companies written."""
-    _dynamic_overwrite(df).options(**CSV_OPTIONS).partitionBy(company_col).csv(path)
+    """Exactly one CSV with header per company, ``<path>/company=<name>/rows.csv``,
+    replacing only the companies written.
+
+    All tasks write their rows of a company at the same time, as parts without
+    a header. Then one task per company copies its parts, in order, behind a
+    header, so a company of any size passes through a small buffer. A file
+    appears under its name only when it is complete. ``path`` is a local path or
+    any URI that pyarrow can open, and every executor must reach it.
+    """
+    parts = f"{path.rstrip('/')}/.parts-{uuid.uuid4().hex}"
+    df.write.options(**{**CSV_OPTIONS, "header": "false"}).partitionBy(company_col).csv(parts)
+    names = io.StringIO()
+    csv.writer(names, lineterminator="\n").writerow([c for c in df.columns if c != company_col])
+    header = names.getvalue().encode("utf-8")
+
+    def join_parts(rows):
+        fs, base = _file_system(parts)
+        for (folder,) in rows:
+            target = f"{os.path.dirname(base)}/{folder}"
+            fs.create_dir(target, recursive=True)
+            whole = f"{target}/.{uuid.uuid4().hex}.part"
+            files = sorted(f.path for f in fs.get_file_info(FileSelector(f"{base}/{folder}")) if f.base_name.startswith("part-"))
+            with fs.open_output_stream(whole) as out:
+                out.write(header)
+                for file in files:
+                    with fs.open_input_stream(file) as rows_in:
+                        while block := rows_in.read(COPY_BYTES):
+                            out.write(block)
+            fs.move(whole, f"{target}/rows.csv")
+
+    fs, base = _file_system(parts)
+    folders = [(f.base_name,) for f in fs.get_file_info(FileSelector(base)) if "=" in f.base_name]
+    if folders:
+        spark = df.sparkSession
+        spark.createDataFrame(folders, "folder string").repartition(len(folders)).foreachPartition(join_parts)
+    fs.delete_dir(base)
 
 
 def write_article_csv(tagged: DataFrame, path: str) -> None:
@@ -83,9 +133,9 @@ def write_json_arrays(lists: DataFrame, root: str, path_col: str = "path", rows_
     texts = lists.select(path_col, F.to_json(rows_col, {"ignoreNullFields": "false"}).alias("_json"))
 
     def write(rows):
-        fs, base = FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (LocalFileSystem(), root)
+        fs, base = _file_system(root)
         for target, text in rows:
-            path = f"{base.rstrip('/')}/{target}"
+            path = f"{base}/{target}"
             fs.create_dir(os.path.dirname(path), recursive=True)
             part = f"{path}.{uuid.uuid4().hex}.part"
             with fs.open_output_stream(part) as out:

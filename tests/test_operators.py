@@ -8,6 +8,7 @@ import math
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marketmood.operators import series, text as ops
@@ -65,6 +66,13 @@ def test_sequence_windows(spark):
     assert [(r["window"], r["target"]) for r in out] == [([[1.0], [2.0]], 3.0), ([[2.0], [3.0]], 4.0)]
 
 
+@pytest.mark.parametrize("n", [0, 3, 4, 9, 10])
+def test_sequence_windows_across_chunks(spark, n):
+    df = _series(spark, [float(i) for i in range(n)]) if n else _series(spark, [1.0]).limit(0)
+    out = series.sequence_windows(df, ["v"], "v", 3).orderBy("date").collect()
+    assert [([v[0] for v in r["window"]], r["target"]) for r in out] == [([i - 3.0, i - 2.0, i - 1.0], i) for i in range(3, n)]
+
+
 def test_conditional_dedup_worked_case(spark):
     rows = [(1, "q", 1, "a", 0), (2, "q", 2, "a", 0), (3, "q", 3, "a", 2), (4, "q", 4, "b", 1), (5, "q", 5, "b", 0)]
     df = spark.createDataFrame(rows, "post_id long, query string, seq long, text string, retweet_count long")

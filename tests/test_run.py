@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from marketmood import run
+from marketmood import run, sinks
 from marketmood.plans import pages, prices, responses, social
 from marketmood.plans import models
 from marketmood.sinks import merge_bars_table, read_bars_table
@@ -58,6 +58,21 @@ def test_article_csv_per_company(spark, small_dir, tmp_path):
     assert back.count() == tagged.count()
 
 
+def test_one_csv_and_one_header_per_company(spark, tmp_path):
+    # Made-up rows in many partitions, with text that CSV has to quote.
+    rows = spark.range(0, 3000, 1, 7).select(F.when(F.col("id") % 3 == 0, "A/B: c").otherwise("TOR").alias("company"),
+                                             F.col("id").alias("Number"), F.lit('say "hi",\nü').alias("Some Text"))
+    for _ in range(2):  # a second run replaces the files
+        sinks.write_company_csv(rows, str(tmp_path))
+    files = glob.glob(f"{tmp_path}/**/*", recursive=True, include_hidden=True)
+    files = [f for f in files if os.path.isfile(f)]
+    assert len(files) == 2 and all(f.endswith("/rows.csv") for f in files)
+    assert all(open(f).read().count("Number") == 1 for f in files)
+    back = spark.read.options(header="true", multiLine="true", escape='"').csv(str(tmp_path))
+    assert {(r.company, int(r.Number), r["Some Text"]) for r in back.collect()} == {tuple(r) for r in rows.collect()}
+    assert back.count() == 3000
+
+
 def test_posts_csv_reports_rows(spark, small_dir, tmp_path):
     summary = run.run_job(spark, "extract_posts_from_pages", small_dir, str(tmp_path))
     posts = pages.extract_posts_from_pages(spark, small_dir)
