@@ -17,6 +17,7 @@ from marketmood.operators.series import (carried_forward, interpolate_by_positio
                                          relative_change)
 from marketmood.plans.news import scan_company_news
 from marketmood.plans.prices import current_bars
+from marketmood.plans.social import unified_text_corpus
 from marketmood.session import checkpoint_dir
 from marketmood.tables import read_table
 
@@ -72,6 +73,21 @@ def classify_news_summaries(spark: SparkSession, tables_dir: str, model_dir: str
     return news.select("news_id", "symbol", F.col("prediction").alias("label"), "probabilities", "confidence")
 
 
+def corpus_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every news summary, forum post and micropost scored by one freshly trained classifier.
+
+    ``score`` is the share of 'positive' minus that of 'negative'. Texts are read
+    whole; a null text has no result. The classifier is saved and its hold-out
+    accuracy logged.
+    """
+    _, _, path = classified_examples(spark, tables_dir)
+    scored = classify_texts(unified_text_corpus(spark, tables_dir), PipelineModel.load(path))
+    known, shares = F.col("text").isNotNull(), F.col("probabilities")
+    return scored.select("source", "source_key", F.when(known, F.col("prediction")).alias("label"),
+                         F.when(known, F.col("confidence")).alias("confidence"),
+                         F.when(known, shares["positive"] - shares["negative"]).alias("score"))
+
+
 def _with_filled_sentiment(spark, tables_dir, news: DataFrame) -> DataFrame:
     """Current bars with the day's mean ``value`` of dated ``news``, gaps filled by position."""
     daily = (news.filter(F.col("date").isNotNull()).groupBy("symbol", "date")

@@ -170,7 +170,7 @@ def _clip_sql(r: str) -> str:
     return f"CASE WHEN ({r}) IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END"
 
 
-def _r(x, y):
+def pearson_sql(x, y):
     return _clip_sql(f"regr_sxy({y}, {x}) / nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)")
 
 
@@ -186,8 +186,8 @@ d AS (SELECT *,
         cs / nullif(lag(cs) OVER w, 0) - 1 AS ds
       FROM c WINDOW w AS (PARTITION BY symbol ORDER BY date)),
 s AS (SELECT symbol, regr_count(sentiment_filled, close) AS n_levels,
-             {_r('close', 'sentiment_filled')} AS r_levels,
-             regr_count(ds, dc) AS n_changes, {_r('dc', 'ds')} AS r_changes
+             {pearson_sql('close', 'sentiment_filled')} AS r_levels,
+             regr_count(ds, dc) AS n_changes, {pearson_sql('dc', 'ds')} AS r_changes
       FROM d GROUP BY symbol)
 SELECT symbol, n_levels, r_levels,
        {_p_series('r_levels', 'n_levels')} AS p_levels,
@@ -205,7 +205,7 @@ p AS (SELECT symbol, sentiment_filled, k AS lag,
       FROM a, range(0, 6) t(k)
       WINDOW w AS (PARTITION BY symbol, k ORDER BY date))
 SELECT symbol, lag::INTEGER AS lag, regr_count(ret, sentiment_filled) AS n,
-       {_r('sentiment_filled', 'ret')} AS r
+       {pearson_sql('sentiment_filled', 'ret')} AS r
 FROM p GROUP BY symbol, lag
 """
 

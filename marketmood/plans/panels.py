@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from marketmood.functions.dates import utc_day
 from marketmood.functions.text import clean_post
+from marketmood.operators.influence import influence
 from marketmood.operators.sentiment import micropost_polarity
 from marketmood.operators.text import search_keywords
 from marketmood.plans import social
 from marketmood.plans.news import DAILY_LABEL_SENTIMENT_SQL, daily_label_sentiment
 from marketmood.plans.prices import PRICE_FEATURES_SQL, price_features
+from marketmood.session import checkpoint_dir
 from marketmood.tables import read_table
 
 
@@ -50,6 +52,29 @@ def author_call_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("hit_rate", F.col("n_right") / F.col("n_calls"))
 
 
+# A repost names whom it repeats before anything else.
+REPOST_PATTERN = "^RT @([A-Za-z0-9_]+):"
+
+
+def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author and everyone reposted, with the reposts by others and the influence these give."""
+    posts = social.scan_microposts(spark, tables_dir).select(
+        "author", F.regexp_extract("text", REPOST_PATTERN, 1).alias("person"))
+    pairs = posts.groupBy("author", "person").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_dir(spark)
+    pairs = pairs.checkpoint()
+    people = (pairs.select(F.explode(F.array("author", "person")).alias("person"))
+              .filter(F.length("person") > 0).distinct())
+    reposts = pairs.filter((F.length("person") > 0) & (F.col("person") != F.col("author")))
+    made = reposts.groupBy("author").agg(F.sum("n").alias("made"))
+    shares = reposts.join(made, "author").select(F.col("author").alias("reposter"), "person",
+                                                 (F.col("n") / F.col("made")).alias("share"))
+    got = reposts.groupBy("person").agg(F.sum("n").alias("n_reposts"), F.count(F.lit(1)).alias("n_reposters"))
+    return (influence(shares.checkpoint(), people).join(got, "person", "left")
+            .select(F.col("person").alias("author"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_reposts", "n_reposters")],
+                    "influence"))
+
+
 def public_sentiment_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per bar with that day's news, micro-blog and forum sentiment.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketmood import sinks
 from marketmood.plans import (classifier, correlation, events, models, news, pages, panels, prices, reports,
-                              responses, social, streams)
+                              responses, signals, social, streams)
 from marketmood.session import build_session
 
 # Every job the library runs, by name: a function of (spark, tables_dir).
@@ -85,6 +85,10 @@ JOBS = {
     "sentiment_portfolio_backtest": events.sentiment_portfolio_backtest,
     "author_call_record": panels.author_call_record,
     "public_sentiment_panel": panels.public_sentiment_panel,
+    "author_influence_rank": panels.author_influence_rank,
+    "market_lexicon": signals.market_lexicon,
+    "news_source_scorecard": signals.news_source_scorecard,
+    "corpus_sentiment": classifier.corpus_sentiment,
     "scaled_price_features": models.scaled_price_features,
     "train_test_split": models.train_test_split,
     "direction_forest_accuracy": models.direction_forest_accuracy,
