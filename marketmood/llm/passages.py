@@ -111,10 +111,11 @@ class Stretches:
 def repeated_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each word, whether a run starts there that starts elsewhere too.
 
-    ``words`` holds stretches of ``sizes`` words; ties between prefixes are
-    found by doubling their length, each step naming the nodes of one depth.
+    ``words`` holds the names of the words in stretches of ``sizes``; ties
+    between prefixes are found by doubling their length, each step numbering
+    the nodes of one depth.
     """
-    node, depth = words.astype(np.uint64), 1
+    node, depth = np.unique(words, return_inverse=True)[1].astype(np.uint64), 1
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
         node = np.unique(node[:-step] << np.uint64(32) | node[step:], return_inverse=True)[1].astype(np.uint64)
@@ -161,7 +162,7 @@ def handed_out(blocks: DataFrame, lists: int) -> DataFrame:
         alone = np.isin(all_.anchor, large)
         sent = all_.distinct(np.flatnonzero(np.isin(all_.anchor, often) & ~alone))
         sizes = all_.runs[sent] + LENGTH - 1
-        words = all_.names[ranges(all_.first[sent], sizes)].astype(np.uint32).view(np.int32)
+        words = all_.names[ranges(all_.first[sent], sizes)].view(np.int64)
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
         whole = pa.table({"anchor": all_.anchor[sent].view(np.int64), "block": np.full(len(sent), block),
                           "first": all_.first[sent], "words": pa.ListArray.from_arrays(ends, pa.array(words))})
@@ -170,12 +171,12 @@ def handed_out(blocks: DataFrame, lists: int) -> DataFrame:
         run, count = np.unique(all_.named(ranges(all_.first[alone], all_.runs[alone])), return_counts=True)
         return pa.concat_tables([whole, pa.table({
             "anchor": run.view(np.int64), "block": np.full(len(run), block), "first": count.astype(np.int64),
-            "words": pa.nulls(len(run), pa.list_(pa.int32()))}).cast(whole.schema)])
+            "words": pa.nulls(len(run), pa.list_(pa.int64()))}).cast(whole.schema)])
 
     often = (blocks.groupBy("block").applyInArrow(anchors, "block bigint, list int, anchors array<bigint>, counts array<int>")
              .groupBy("list").applyInArrow(repeated_anchors, "block bigint, anchors array<bigint>, large array<bigint>"))
     return (blocks.groupBy("block").cogroup(often.groupBy("block"))
-            .applyInArrow(stretches, "anchor bigint, block bigint, first bigint, words array<int>"))
+            .applyInArrow(stretches, "anchor bigint, block bigint, first bigint, words array<bigint>"))
 
 
 def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -203,7 +204,7 @@ def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None
                 continue
             words = part["words"].combine_chunks()
             sizes = words.value_lengths().to_numpy()
-            found = repeated_runs(words.flatten().to_numpy().view(np.uint32), sizes)
+            found = repeated_runs(words.flatten().to_numpy(), sizes)
             at = np.flatnonzero(found)
             stretch = np.searchsorted(np.cumsum(sizes), at, "right")
             # Bit i stands for the stretch's run i.
