@@ -35,30 +35,30 @@ def pair_count(x, y) -> Column:
     return F.regr_count(_col(y), _col(x))
 
 
-# Steps of the continued fraction; it settles in far fewer for daily series.
-FRACTION_STEPS = 300
+# Terms of the continued fraction; it settles in far fewer for daily series.
+FRACTION_TERMS = 400
 # Factors split off the gamma quotient before its series is used.
 GAMMA_SHIFT = 20
 
 
 def _beta_fraction(a, b, x) -> Column:
-    """Continued fraction of the incomplete beta function, by the modified Lentz method."""
-    def safe(v):
-        return F.when(F.abs(v) < 1e-300, F.lit(1e-300)).otherwise(v)
+    """Continued fraction 1 / (1 + t1 / (1 + t2 / ...)) of the incomplete beta function."""
+    def term(i):
+        m = F.floor(i / 2).cast("double")
+        even = m * (b - m) / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1))
+        return x * F.when(i % 2 == 0, even).otherwise(odd)
 
-    def advance(state, term):
-        d, c = F.lit(1.0) / safe(1 + term * state["d"]), safe(1 + term / state["c"])
-        return F.struct(c.alias("c"), d.alias("d"), (state["h"] * c * d).alias("h"))
+    # Numerators and denominators of successive fractions follow one recurrence,
+    # scaled at every step so that neither runs out of range.
+    def step(s, t):
+        size = F.greatest(F.abs(s["p"]), F.abs(s["q"]))
+        return F.struct(((s["p"] + t * s["p0"]) / size).alias("p"), (s["p"] / size).alias("p0"),
+                        ((s["q"] + t * s["q0"]) / size).alias("q"), (s["q"] / size).alias("q0"))
 
-    def step(state, i):
-        m = i.cast("double")
-        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        return advance(advance(state, even), odd)
-
-    first = F.lit(1.0) / safe(1 - (a + b) * x / (a + 1))
-    start = F.struct(F.lit(1.0).alias("c"), first.alias("d"), first.alias("h"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(FRACTION_STEPS)), start, step, lambda state: state["h"])
+    one, zero = F.lit(1.0), F.lit(0.0)
+    start = F.struct(one.alias("p"), one.alias("p0"), one.alias("q"), zero.alias("q0"))
+    return F.aggregate(F.transform(F.sequence(F.lit(1), F.lit(FRACTION_TERMS)), term), start, step, lambda s: s["q"] / s["p"])
 
 
 def _log_gamma_quotient(a) -> Column:
@@ -76,17 +76,22 @@ def pearson_p_value(r, n) -> Column:
     NULL when r is NULL or n < 3; r of 1 or -1 gives 0. Meant for aggregated
     rows, one per group.
     """
-    r, a = _col(r), (_col(n).cast("double") - 2) / 2
-    y = r * r
-    x = 1 - y
+    r, n = _col(r), _col(n).cast("double")
+    x = 1 - r * r
+    a = (n - 2) / 2
     # The fraction converges fast on one side only; the other one follows by symmetry.
-    direct = x < (a + 1) / (a + 2.5)
-    first, second = F.when(direct, a).otherwise(0.5), F.when(direct, F.lit(0.5)).otherwise(a)
-    fraction = _beta_fraction(first, second, F.when(direct, x).otherwise(y))
-    front = F.exp(_log_gamma_quotient(a) - math.log(math.pi) / 2 + a * F.log(x) + F.log(y) / 2)
-    tail = front * fraction / first
-    return (F.when(r.isNull() | (_col(n) < 3), F.lit(None).cast("double")).when(x <= 0, 0.0).when(y <= 0, 1.0)
-            .when(direct, tail).otherwise(1 - tail))
+    side = F.when(x < (a + 1) / (a + 2.5), F.struct(F.lit(True).alias("direct"), a.alias("a"), F.lit(0.5).alias("b"), x.alias("x"))
+                  ).otherwise(F.struct(F.lit(False).alias("direct"), F.lit(0.5).alias("a"), a.alias("b"), (1 - x).alias("x")))
+
+    def tail(s) -> Column:
+        own = F.when(s["direct"], s["a"]).otherwise(s["b"])
+        front = F.exp(_log_gamma_quotient(own) - math.log(math.pi) / 2 + s["a"] * F.log(s["x"]) + s["b"] * F.log(1 - s["x"]))
+        p = front * _beta_fraction(s["a"], s["b"], s["x"]) / s["a"]
+        return F.when(s["direct"], p).otherwise(1 - p)
+
+    # As an element of an array, ``side`` is worked out once and not in every term.
+    return (F.when(r.isNull() | (n < 3), F.lit(None).cast("double")).when(x <= 0, 0.0).when(x >= 1, 1.0)
+            .otherwise(F.get(F.transform(F.array(side), tail), F.lit(0))))
 
 
 def softmax_probabilities(logits) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,20 @@ def test_p_value_edges(spark):
     assert math.isclose(out[4], 1.0)
 
 
+def test_p_value_equals_numeric_integral(spark):
+    rows = [(r, n) for r in (1e-4, 0.03, -0.2, 0.5, 0.97) for n in (3, 4, 5, 30, 1000, 20000)]
+    df = spark.createDataFrame(rows, "r double, n long")
+    got = [x[0] for x in df.select(stats.pearson_p_value("r", "n")).collect()]
+    for (r, n), p in zip(rows, got):
+        # P(|R| > r) for a density in proportion to (1 - u^2)^(n/2 - 2), with u = sin(angle).
+        steps = (np.arange(400_000) + 0.5) / 400_000
+        low = math.asin(abs(r))
+        above = np.cos(low + (math.pi / 2 - low) * steps) ** (n - 3)
+        whole = np.cos(math.pi / 2 * steps) ** (n - 3)
+        want = above.mean() * (math.pi / 2 - low) / (whole.mean() * math.pi / 2)
+        assert math.isclose(p, want, rel_tol=1e-6, abs_tol=1e-9), (r, n, p, want)
+
+
 def test_softmax_confidence(spark):
     df = spark.createDataFrame([([0.0, 0.0, 0.0],), ([0.0, 1000.0, 0.0],)], "v array<double>")
     out = [r[0] for r in df.select(stats.softmax_confidence("v")).collect()]
