@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketmood import sinks
-from marketmood.plans import (classifier, correlation, events, models, news, pages, panels, prices, reports,
+from marketmood.plans import (classifier, correlation, events, forecasts, models, news, pages, panels, prices, reports,
                               responses, signals, social, streams)
 from marketmood.session import build_session
 
@@ -101,6 +101,8 @@ JOBS = {
     "train_news_classifier": classifier.train_news_classifier,
     "sentiment_price_correlation_published": classifier.sentiment_price_correlation_published,
     "sentiment_direction_forest": models.sentiment_direction_forest,
+    "forecast_next_close": forecasts.forecast_next_close,
+    "forecast_error_report": forecasts.forecast_error_report,
     "stream_price_bar_upsert": streams.stream_price_bar_upsert,
     "stream_price_bar_upsert_restart": streams.stream_price_bar_upsert_restart,
     "stream_entity_news_ingest": streams.stream_entity_news_ingest,
@@ -189,6 +191,12 @@ def _classifier(spark, tables_dir, out):
             **_table(scored, os.path.join(out, "train_news_classifier"))}
 
 
+def _forecasts(spark, tables_dir, out):
+    table = _table(forecasts.forecast_next_close(spark, tables_dir), os.path.join(out, "forecast_next_close"))
+    errors = forecasts.forecast_errors(spark.read.parquet(table["table"])).orderBy("quarter")
+    return {"errors_by_quarter": [r.asDict() for r in errors.collect()], **table}
+
+
 def _rejects(spark, tables_dir, out):
     path = os.path.join(out, "rejected_responses")
     sinks.write_table(responses.rejected_responses(spark, tables_dir), path)
@@ -213,11 +221,12 @@ PUBLISHERS = {
     "direction_forest_accuracy": _forest,
     "sentiment_direction_forest": _sentiment_forest,
     "train_news_classifier": _classifier,
+    "forecast_next_close": _forecasts,
 }
 
 # Jobs whose publisher already writes the result table.
 _WRITES_RESULT = {"ingest_price_bars", "scaled_price_features", "direction_forest_accuracy",
-                  "split_failed_responses", "sentiment_direction_forest", "train_news_classifier"}
+                  "split_failed_responses", "sentiment_direction_forest", "train_news_classifier", "forecast_next_close"}
 
 
 def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> dict:
