@@ -145,7 +145,9 @@ def test_unrelated_texts_stay_whatever_their_keys(spark):
     assert Counter(map(tuple, kept)) == Counter(zip([None, 7, *keys[2:]], texts))
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [1 << 12, 40])
+def test_top_k_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "SMALLEST", block)
     rng = np.random.default_rng(2)
     x = rng.normal(0, 0.2, (300, 12)).astype(np.float32)
     x[10:20] = x[0]  # ties
