@@ -4,9 +4,7 @@ Every source gets a share of all words by weight, at most ``max_repeats``
 times its own size. A document of a source is expected ``target / size``
 times in the mix. Documents of a source stand in one order, these expectations
 are summed along it from one random offset, and a document is emitted once for
-each whole number its stretch of the sum crosses. The offset is the one of a
-few random draws whose mix comes nearest to the target in words, which matters
-for sources of few documents.
+each whole number its stretch of the sum crosses.
 
 The order goes by size class first, so that a source's taken words come near
 its target even when few long documents hold most of its words. The running
@@ -24,8 +22,6 @@ from marketmood.llm.common import WORD_PATTERN, carried, materialise, uncarried
 
 # Slots per source and size class: documents of one size never meet in one task.
 SLOTS = 1024
-# Random offsets tried per source.
-DRAWS = 16
 # Expected copies are whole multiples of 1 / UNIT, so running sums are exact.
 SHIFT = 24
 UNIT = 1 << SHIFT
@@ -94,35 +90,17 @@ def copies_in_mix(docs: DataFrame, carry: list[str] | None = None, text: str = "
               .select("s.source", "s.size_class", "s.slot", "t.source_size", "t.target",
                       (F.col("class_start") + F.col("slot_start")).alias("start")))
 
-    starts = materialise(starts.withColumn("expected", F.when(
-        F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long")))
-
-    draws = [F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), F.col("source")), F.lit(UNIT)) for draw in range(DRAWS)]
-    tried = (_ranked(sized.drop("row"), starts).groupBy("source")
-             .agg(F.first("target").alias("target"), *[F.sum(F.col("size") * _crossed(d)).alias(f"taken_{i}") for i, d in enumerate(draws)]))
-    offset = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")).alias("off"), d.alias("offset"))
-                                   for i, d in enumerate(draws)]))["offset"]
-    offsets = materialise(tried.select("source", offset.alias("offset")))
-    starts = starts.alias("s").join(offsets.alias("o"), F.expr("s.source <=> o.source")).select("s.*", "o.offset")
-    return (_ranked(sized, starts)
-            .select("row", "size", "source_size", "target", _crossed(F.col("offset")).alias("copies")))
-
-
-def _ranked(sized: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each document with its rank in its source and what is known of its slot."""
+    starts = starts.withColumns({
+        "expected": F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long"),
+        "offset": F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT))})
     in_slot = Window.partitionBy("source", "size_class", "slot").orderBy("place", "size")
-    slot = [name for name in starts.columns if name not in sized.columns]
-    return (sized.withColumn("rank", F.row_number().over(in_slot)).alias("d")
-            .join(starts.alias("s"), F.expr(
-                "d.source <=> s.source AND d.size_class = s.size_class AND d.slot = s.slot"))
-            .select("d.*", *[f"s.{name}" for name in slot]).withColumn("rank", F.col("start") + F.col("rank")))
-
-
-def _crossed(offset: Column) -> Column:
-    """Whole numbers that the running sum crosses at a document."""
-    expected, rank = F.col("expected"), F.col("rank")
-    here, before = offset + rank * expected, offset + (rank - 1) * expected
-    return F.shiftright(here, SHIFT) - F.shiftright(before, SHIFT)
+    ranked = (sized.withColumn("rank", F.row_number().over(in_slot)).alias("d")
+              .join(starts.alias("s"), F.expr(
+                  "d.source <=> s.source AND d.size_class = s.size_class AND d.slot = s.slot")))
+    # Whole numbers that the running sum crosses at a document.
+    before = F.col("offset") + (F.col("start") + F.col("rank") - 1) * F.col("expected")
+    crossed = F.shiftright(before + F.col("expected"), SHIFT) - F.shiftright(before, SHIFT)
+    return ranked.select("row", "size", "source_size", "target", crossed.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
