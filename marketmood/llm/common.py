@@ -34,6 +34,20 @@ def uncarried(df: DataFrame, row: str, replaced: dict[str, Column] | None = None
     return df.select(*[replaced.get(name, F.col(row)[name]).alias(name) for name in fields])
 
 
+def nullable(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """``column`` with a type that allows nulls at every level, as columns returned to Spark must have."""
+    def loose(kind: pa.DataType) -> pa.DataType:
+        if pa.types.is_struct(kind):
+            return pa.struct([pa.field(field.name, loose(field.type)) for field in kind])
+        if pa.types.is_list(kind):
+            return pa.list_(pa.field(kind.value_field.name, loose(kind.value_type)))
+        if pa.types.is_map(kind):
+            return pa.map_(loose(kind.key_type), loose(kind.item_type))
+        return kind
+
+    return column.cast(loose(column.type))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmood.llm.common import carried, materialise
+from marketmood.llm.common import carried, materialise, nullable
 from marketmood.llm.passages import ranges
 from marketmood.llm.wordbytes import Words, in_chunks, name_filter, sequence_names
 
@@ -110,7 +110,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key:
                 [pa.array(name.view(np.int64)), pa.array(at - start, pa.int32()), pa.array(lo - start, pa.int32()), cut(words, lo, size)],
                 ["shingle", "at", "begin", "around"])
             yield pa.RecordBatch.from_arrays(
-                [table["row"].combine_chunks(), pa.array(words.counts), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), places)],
+                [nullable(table["row"].combine_chunks()), pa.array(words.counts), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), places)],
                 ["row", "n_words", "places"])
 
     row = texts.schema["row"].dataType.simpleString()

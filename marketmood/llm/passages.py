@@ -29,7 +29,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.common import carried, in_blocks, unpack
+from marketmood.llm.common import carried, in_blocks, nullable, unpack
 
 LENGTH, PREFIX = 35, 8
 # Bytes of text per list of anchors, and words per group of subtrees.
@@ -239,7 +239,7 @@ def remove_passages(docs: DataFrame, text: str = "text", carry: list[str] | None
         ends = np.cumsum(all_.counts)
         parts = [stays[end - n:end] for end, n in zip(ends, all_.counts)]
         return pa.table({
-            "row": group["row"], "n_words": all_.counts.astype(np.int64),
+            "row": nullable(group["row"]), "n_words": all_.counts.astype(np.int64),
             "n_removed": np.array([len(p) - np.count_nonzero(p) for p in parts], np.int64),
             "kept": pa.array([b" ".join(compress(t.as_py().encode().split(), p)).decode() for t, p in zip(group["text"], parts)], pa.string())})
 

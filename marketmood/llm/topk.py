@@ -126,7 +126,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: int = 25
     offered = offered.withColumns({"block": F.pmod(F.xxhash64("key", "x"), F.lit(blocks)).cast("int"), "asks": F.lit(False)})
     asked = usable(queries).distinct().withColumns(
         {"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asks": F.lit(True)})
-    met = (offered.unionByName(asked).repartition(blocks, "size", "block")
+    met = (offered.unionByName(asked).repartitionById(blocks, "block")
            .sortWithinPartitions("size", "block", "asks"))
     found = met.mapInArrow(lambda rows: best_in_blocks(rows, k), "query_id bigint, key bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")

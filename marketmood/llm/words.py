@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.common import carried, in_blocks, unpack
+from marketmood.llm.common import carried, in_blocks, nullable, unpack
 
 # Bytes of text per list of distinct words.
 LIST_BYTES = 8 << 20
@@ -128,7 +128,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text",
             size = sizes[at]
             ends = np.cumsum(size)
             found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-        out = {"row": group["row"], "ids": pa.array(found, pa.list_(pa.int32()))}
+        out = {"row": nullable(group["row"]), "ids": pa.array(found, pa.list_(pa.int32()))}
         return pa.table(out if pieces is None else out | {"decoded": pa.concat_arrays(decoded_texts(out["ids"], pieces))})
 
     encoded = (blocked.groupBy("block").applyInArrow(distinct_words, "block bigint, list int, words string")

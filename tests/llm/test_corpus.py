@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import os
 import re
 from collections import Counter
 
@@ -13,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marketmood.llm import language, lines, mixing, passages, quality, simhash, tokens, topk, vectors, words
+from marketmood.llm import contamination, language, lines, mixing, passages, quality, simhash, tokens, topk, vectors, words
 from marketmood.llm.common import in_blocks
 from marketmood.llm.components import connected_components
 from marketmood.llm.gray_index import GrayIndex
@@ -40,14 +39,6 @@ def odd_texts():
             "a b \u0085c <|endoftext|>d", "don't 12345 ÀÉ 🎉🎉 中文。"]
 
 
-@pytest.fixture
-def tokenizer_file():
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(folder, "word_bpe_49k.json")
-
-
 def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_file):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     assert mixing.mix_sources(docs).count() == 0
@@ -62,6 +53,15 @@ def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_file):
     assert topk.top_k(none, none).count() == 0
 
 
+def test_columns_that_are_never_null_are_carried(spark, tokenizer_file):
+    docs = documents(spark, ["one two", None]).withColumns(
+        {"fixed": F.lit(1), "tags": F.array(F.lit("a")), "facts": F.create_map(F.lit("k"), F.struct(F.lit(2).alias("v")))})
+    want = sorted(docs.collect(), key=lambda r: r.doc_id)
+    for done in (words.encode(docs, tokenizer_file), passages.remove_passages(docs), contamination.find_items(
+            docs, spark.createDataFrame([("i", "one two")], "item_id string, text string"))):
+        assert sorted(done.select("row.*").collect(), key=lambda r: r.doc_id) == want
+
+
 def test_targets_share_all_words_and_stop_at_the_cap(spark):
     sizes = {"a": 10, "b": 1000, "c": 40, None: 5}
     rows = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
