@@ -24,6 +24,9 @@ from marketmood.streaming.ledger import batch_path, finished_batches
 BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, volume bigint, "
                "ingested_at timestamp")
 
+# Folders in a version of the bars table.
+SYMBOL_GROUPS = 32
+
 # Bytes copied at once when the parts of a file are joined.
 COPY_BYTES = 8 << 20
 
@@ -153,36 +156,48 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     w.parquet(path)
 
 
-def read_bars_table(spark: SparkSession, bars_path: str, before: int | None = None) -> DataFrame:
-    """The current bars: each symbol's rows in the newest version that holds it
-    (optionally only versions below ``before``)."""
-    versions = finished_batches(spark, bars_path, before)
-    if not versions:
+def _newest_groups(spark: SparkSession, bars_path: str, before: int | None) -> dict[int, str]:
+    """For each symbol group, its folder in the newest finished version that holds it."""
+    versions = set(finished_batches(spark, bars_path, before))
+    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{bars_path.rstrip('/')}/batch_id=*/symbol_group=*")
+    found = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders) or []
+    places = sorted(tuple(int(p.getName().split("=")[1]) for p in (f.getPath().getParent(), f.getPath())) for f in found)
+    return {group: f"{batch_path(bars_path, version)}/symbol_group={group}"
+            for version, group in places if version in versions}
+
+
+def read_bars_table(spark: SparkSession, bars_path: str, before: int | None = None, groups=None) -> DataFrame:
+    """The current bars: each symbol group's rows in the newest version that holds it
+    (optionally only versions below ``before``, or only the listed ``groups``)."""
+    newest = _newest_groups(spark, bars_path, before)
+    folders = [folder for group, folder in newest.items() if groups is None or group in groups]
+    if not folders:
         return spark.createDataFrame([], BARS_SCHEMA)
-    rows = (spark.read.schema(f"{BARS_SCHEMA}, batch_id bigint").option("basePath", bars_path)
-            .parquet(*[batch_path(bars_path, v) for v in versions]))
-    newest = rows.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["symbol", "batch_id"], "left_semi").select(*BAR_COLUMNS)
+    return spark.read.schema(BARS_SCHEMA).parquet(*folders)
 
 
 def merge_bars_table(deliveries: DataFrame, bars_path: str, version: int | None = None) -> None:
     """Merge delivered bars into the bars table at ``bars_path``.
 
-    The table is a row of versions, each partitioned by symbol. A merge writes
-    a new version with all bars of the symbols it touches: their stored bars
-    and the deliveries go through the same latest-``ingested_at``-wins
-    aggregate as the batch ingest. Stored bars are never overwritten, and a
-    version counts only once it is complete, so a merge stopped part-way loses
-    nothing and is simply run again. ``version`` defaults to the next number.
+    The table is a row of versions. Each is partitioned by symbol group, a hash
+    of the symbol, so the number of files follows the size of the table and not
+    the number of symbols. A merge writes a new version with all bars of the
+    groups it touches: their stored bars and the deliveries go through the same
+    latest-``ingested_at``-wins aggregate as the batch ingest. Stored bars are
+    never overwritten, and a version counts only once it is complete, so a merge
+    stopped part-way loses nothing and is simply run again. ``version`` defaults
+    to the next number.
     """
     spark = deliveries.sparkSession
     if version is None:
         version = max(finished_batches(spark, bars_path), default=-1) + 1
     fresh = nan_to_null(deliveries.select(*BAR_COLUMNS))
-    stored = read_bars_table(spark, bars_path, before=version)
-    touched = stored.join(fresh.select("symbol").distinct(), "symbol", "left_semi")
-    merged = ingest_price_bars(touched.select(*BAR_COLUMNS).unionByName(fresh))
-    (merged.repartition("symbol").write.mode("overwrite").partitionBy("symbol")
+    group = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS)).cast("int")
+    touched = {r[0] for r in fresh.select(group).distinct().collect()}
+    stored = read_bars_table(spark, bars_path, before=version, groups=touched)
+    merged = ingest_price_bars(stored.unionByName(fresh)).withColumn("symbol_group", group)
+    # By range, a large group is written by several tasks and a task writes few groups.
+    (merged.repartitionByRange("symbol_group", "symbol").write.mode("overwrite").partitionBy("symbol_group")
      .parquet(batch_path(bars_path, version)))
 
 

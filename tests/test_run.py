@@ -34,7 +34,22 @@ def test_bars_merge_incremental_and_repeated(spark, small_dir, tmp_path):
     got = read_bars_table(spark, bars).select(*BAR_COLUMNS)
     assert_same_rows(got, duck(small_dir), prices.CURRENT_BARS_SQL, ["symbol", "date"])
     parts = [p for version in glob.glob(f"{bars}/*") for p in os.listdir(version) if not p.startswith(("_", "."))]
-    assert parts and all(p.startswith("symbol=") for p in parts)
+    assert parts and all(p.startswith("symbol_group=") for p in parts)
+
+
+def test_bars_table_files_do_not_follow_the_symbols(spark, tmp_path):
+    bars = str(tmp_path / "bars")
+    days = spark.range(2000).select(F.format_string("S%04d", "id").alias("symbol"), F.lit("2024-01-02").cast("date").alias("date"),
+                                    *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close")],
+                                    F.lit(10).cast("long").alias("volume"), F.lit("2024-01-02 22:00:00").cast("timestamp").alias("ingested_at"))
+    late = days.filter(F.col("symbol") == "S0007").withColumns({
+        "close": F.lit(2.0), "ingested_at": F.lit("2024-01-03 22:00:00").cast("timestamp")})
+    merge_bars_table(days, bars)
+    merge_bars_table(late, bars)
+    assert len(glob.glob(f"{bars}/batch_id=0/*/*.parquet")) < 100
+    assert len(glob.glob(f"{bars}/batch_id=1/*")) == 2  # one group and the marker: the others stay as they are
+    got = read_bars_table(spark, bars)
+    assert got.count() == 2000 and [r["symbol"] for r in got.filter("close = 2").collect()] == ["S0007"]
 
 
 def test_feature_csv_round_trip(spark, small_dir, tmp_path):
