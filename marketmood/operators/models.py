@@ -55,10 +55,15 @@ def seeded_split(df: DataFrame, key_cols, seed: int = 42, test_share: float = 0.
 
 def fit_direction_forest(train: DataFrame, features, label: str = "price_up", num_trees: int = 100,
                          seed: int = 42, max_depth: int = 12) -> PipelineModel:
-    """Assemble the features and fit a random-forest classifier of ``num_trees`` trees."""
+    """Assemble the features and fit a random-forest classifier of ``num_trees`` trees.
+
+    Each row's node in every tree is kept from level to level. Otherwise every
+    level would lead every row down from the root again. The trees are the same.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="skip")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=num_trees,
-                                    seed=seed, maxDepth=max_depth, predictionCol="_prediction",
+                                    seed=seed, maxDepth=max_depth, cacheNodeIds=True,
+                                    checkpointInterval=-1, predictionCol="_prediction",
                                     probabilityCol="_probability", rawPredictionCol="_raw")
     labeled = train.withColumn("_label", F.col(label).cast("double"))
     return Pipeline(stages=[assembler, forest]).fit(labeled)

@@ -23,6 +23,12 @@ log = logging.getLogger(__name__)
 SCALED_COLUMNS = ("close", "volume", "moving_avg", "return_pct")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` kept in the checkpoint folder, for steps that read them several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def complete_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_incomplete_rows(price_features(spark, tables_dir), SCALED_COLUMNS)
 
@@ -81,11 +87,13 @@ def sentiment_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model
     known from a bar on a held-out date is not trained on, so the model never
     sees the future. Without a held-out date there is nothing to judge, and
     without a training row nothing to fit: the result is then empty and the
-    accuracy and path are None.
+    accuracy and path are None. The joined rows and the predictions are read
+    several times, so both are computed once and stored.
     """
     feats = price_features(spark, tables_dir).withColumn("_next", F.lead("date").over(series_window()))
     news = scan_labeled_news(spark, tables_dir).filter(F.col("date").isNotNull())
-    rows = drop_incomplete_rows(join_daily_sentiment(feats, news), SENTIMENT_FEATURES)
+    joined = drop_incomplete_rows(join_daily_sentiment(feats, news), SENTIMENT_FEATURES)
+    rows = stored(joined.select("label_id", "symbol", "date", *SENTIMENT_FEATURES, "price_up", "_next"))
     dates = rows.select("date").distinct()
     first_held_out = dates.orderBy(F.desc("date")).limit(dates.count() // HELD_OUT_SHARE).agg(F.min("date")).first()[0]
     cutoff = F.lit(first_held_out).cast("date")
@@ -96,7 +104,7 @@ def sentiment_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model
         return test.limit(0).withColumn("prediction", F.lit(0)).select(*columns), None, None
     path = model_dir or os.path.join(checkpoint_dir(spark), "models", f"sentiment-forest-{uuid.uuid4().hex}")
     ops.fit_direction_forest(train, SENTIMENT_FEATURES, seed=seed).write().overwrite().save(path)
-    predictions = ops.predict_direction(PipelineModel.load(path), test).select(*columns)
+    predictions = stored(ops.predict_direction(PipelineModel.load(path), test).select(*columns))
     accuracy = ops.holdout_accuracy(predictions)
     log.info("sentiment forest hold-out accuracy %.4f (model saved to %s)", accuracy, path)
     return predictions, accuracy, path

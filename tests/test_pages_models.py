@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -115,6 +116,32 @@ def test_sentiment_forest_never_trains_on_later_dates(spark, mid_dir, monkeypatc
     assert 0 <= accuracy <= 1
 
 
+@pytest.mark.parametrize("forest", ["sentiment_forest"])
+def test_forests_train_and_report_on_stored_rows(spark, tmp_path, monkeypatch, forest):
+    days = spark.range(120).selectExpr("explode(array('A', 'B')) AS symbol", "date_add(DATE'2021-01-01', int(id)) AS date",
+                                       "50 + 10 * sin(id) AS close", "id")
+    days.selectExpr("symbol", "date", "close AS open", "close AS high", "close AS low", "close", "1000 + id AS volume",
+                    "timestamp(date) AS ingested_at").write.parquet(str(tmp_path / "price_bars.parquet"))
+    days.selectExpr("2 * id + int(symbol = 'B') AS label_id", "symbol", "concat(date, 'T12:00:00Z') AS published_at",
+                    "if(id % 3 = 0, 'positive', 'negative') AS sentiment").write.parquet(str(tmp_path / "news_labels.parquet"))
+    seen = {}
+    fit = models.fit_direction_forest
+
+    def recording(train, *args, **kwargs):
+        seen["train"] = train
+        seen["model"] = fit(train, *args, **{**kwargs, "num_trees": 2})
+        return seen["model"]
+
+    monkeypatch.setattr(models, "fit_direction_forest", recording)
+    out = getattr(model_jobs, forest)(spark, str(tmp_path))
+    predictions = out[0] if forest == "sentiment_forest" else out[1]
+    for rows in (seen["train"], predictions):  # reading them again computes no price features again
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "Relation" not in plan
+    assert "UDF" not in predictions._jdf.queryExecution().optimizedPlan().toString()
+    assert seen["model"].stages[-1].getOrDefault("cacheNodeIds")
+
+
 def test_minmax_and_split(spark):
     df = spark.createDataFrame([("A", i, float(i), 5.0) for i in range(100)], "symbol string, d int, x double, c double")
     fit = models.fit_minmax(df, ["x", "c"])
