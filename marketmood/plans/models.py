@@ -40,7 +40,11 @@ def minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete feature rows min-max scaled to [0, 1] with one fit over all rows."""
-    rows = complete_features(spark, tables_dir)
+    return scale_features(complete_features(spark, tables_dir))
+
+
+def scale_features(rows: DataFrame) -> DataFrame:
+    """Feature rows scaled with the minima and maxima of these same rows."""
     fit = ops.fit_minmax(rows, SCALED_COLUMNS)
     scaled = ops.apply_minmax(rows, fit, SCALED_COLUMNS)
     return scaled.select("symbol", "date", *SCALED_COLUMNS, "price_up")
@@ -55,15 +59,20 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42,
 
 def direction_forest(spark: SparkSession, tables_dir: str, seed: int = 42, model_dir: str | None = None):
     """Fit the 100-tree forest on the train rows; return (model, test predictions,
-    accuracy, saved model path)."""
-    scaled = ops.seeded_split(scaled_price_features(spark, tables_dir), ["symbol", "date"], seed)
+    accuracy, saved model path).
+
+    Scaling, training and prediction all read the feature rows, training more
+    than once, so these are computed once and stored; so are the predictions.
+    """
+    rows = stored(complete_features(spark, tables_dir).select("symbol", "date", *SCALED_COLUMNS, "price_up"))
+    scaled = ops.seeded_split(scale_features(rows), ["symbol", "date"], seed)
     train = scaled.filter(F.col("part") == "train")
     test = scaled.filter(F.col("part") == "test")
     model = ops.fit_direction_forest(train, SCALED_COLUMNS, seed=seed)
     path = model_dir or os.path.join(checkpoint_dir(spark), "models", f"direction-forest-{uuid.uuid4().hex}")
     model.write().overwrite().save(path)
     model = PipelineModel.load(path)  # judge what was saved
-    predictions = ops.predict_direction(model, test).select("symbol", "date", "price_up", "prediction")
+    predictions = stored(ops.predict_direction(model, test).select("symbol", "date", "price_up", "prediction"))
     accuracy = ops.holdout_accuracy(predictions)
     log.info("direction forest hold-out accuracy %.4f (model saved to %s)", accuracy, path)
     return model, predictions, accuracy, path

@@ -116,7 +116,7 @@ def test_sentiment_forest_never_trains_on_later_dates(spark, mid_dir, monkeypatc
     assert 0 <= accuracy <= 1
 
 
-@pytest.mark.parametrize("forest", ["sentiment_forest"])
+@pytest.mark.parametrize("forest", ["sentiment_forest", "direction_forest"])
 def test_forests_train_and_report_on_stored_rows(spark, tmp_path, monkeypatch, forest):
     days = spark.range(120).selectExpr("explode(array('A', 'B')) AS symbol", "date_add(DATE'2021-01-01', int(id)) AS date",
                                        "50 + 10 * sin(id) AS close", "id")
